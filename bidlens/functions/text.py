@@ -44,7 +44,7 @@ def is_blank(c: Column | str) -> Column:
 
 def utf16_length(c: Column | str) -> Column:
     """Length in UTF-16 code units, as the JVM counts it (an emoji counts 2)."""
-    return (F.octet_length(F.encode(_col(c), "UTF-16BE")) / 2).cast("int")
+    return F.shiftright(F.octet_length(F.encode(_col(c), "UTF-16BE")), 1)
 
 
 def lenient_int(c: Column | str) -> Column:

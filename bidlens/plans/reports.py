@@ -312,14 +312,6 @@ def funnel_by_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fn.funnel(named, ["app_name"])
 
 
-JOIN_APP_NAME_SQL = f"""
-SELECT b.sessionid, b.appid, b.appname,
-  CASE WHEN {not_blank("b.appname")} THEN b.appname
-       WHEN d.appid IS NOT NULL THEN d.dict_name
-       ELSE 'unknow' END AS app_name
-FROM bid_log b LEFT JOIN ({APP_DICTIONARY}) d ON b.appid = d.appid
-"""
-
 FUNNEL_BY_APP_SQL = f"""
 SELECT app_name, {STANDARD_FUNNEL}
 FROM (
