@@ -46,15 +46,17 @@ def user_key() -> Column:
 
 
 def has_device_id() -> Column:
-    """True when some ID column is neither NULL nor ''.
+    """Filter condition: some ID column is neither NULL nor ''.
 
-    This is the cheap pre-filter of the profile job; it reaches the Parquet reader as
-    pushed-down ``!= ''`` predicates. A row whose only IDs are white space passes it
-    but still has no user key, so callers also drop NULL keys.
+    This is the cheap pre-filter of the profile job. Written as a plain OR of ``!= ''``
+    comparisons it reaches the Parquet reader as a pushed-down filter, which can skip
+    row groups. It is NULL (a failed filter) when every ID is NULL. A row whose only IDs
+    are white space passes it but still has no user key, so callers also drop NULL keys.
     """
-    cond = F.lit(False)
+    cond = None
     for c in ID_COLUMNS:
-        cond = cond | F.coalesce(F.col(c) != "", F.lit(False))
+        cmp = F.col(c) != ""
+        cond = cmp if cond is None else cond | cmp
     return cond
 
 

@@ -68,13 +68,20 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every node has at most one smaller neighbour and that one is a root."""
-    many = edges.groupBy("hi").agg(F.count("*").alias("n")).where(F.col("n") > 1)
-    if not many.isEmpty():
-        return False
-    parents = edges.select(F.col("lo").alias("node")).distinct()
-    children = edges.select(F.col("hi").alias("node"))
-    return parents.join(children, "node", "left_semi").isEmpty()
+    """True when every node has at most one smaller neighbour and that one is a root.
+
+    One aggregation over the node roles answers both questions in a single job.
+    """
+    roles = edges.select(
+        F.col("hi").alias("node"), F.lit(1).alias("parents"), F.lit(0).alias("is_parent")
+    ).unionByName(
+        edges.select(F.col("lo").alias("node"), F.lit(0).alias("parents"), F.lit(1).alias("is_parent"))
+    )
+    per_node = roles.groupBy("node").agg(
+        F.sum("parents").alias("parents"), F.max("is_parent").alias("is_parent")
+    )
+    bad = per_node.where((F.col("parents") > 1) | ((F.col("parents") == 1) & (F.col("is_parent") == 1)))
+    return bad.isEmpty()
 
 
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:

@@ -13,13 +13,16 @@ import tempfile
 import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 OUTPUT_DIR_CONF = "bidlens.output.dir"
 BROADCAST_ROWS_CONF = "bidlens.broadcast.maxRows"
+BROADCAST_BYTES_CONF = "bidlens.broadcast.maxBytes"
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -55,17 +58,30 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Hint a broadcast of ``df`` only after checking it holds at most ``max_rows`` rows.
+def broadcast_if_small(
+    df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None
+) -> DataFrame:
+    """Hint a broadcast of ``df`` only after measuring that it is small.
 
     Side inputs such as the app dictionary or the stop-word list are small in every
-    deployment seen so far, but nothing guarantees it. The check runs a bounded count
-    (it stops reading after ``max_rows + 1`` rows); beyond the bound the join is left
-    to the planner, which shuffles both sides and lets adaptive execution split skew.
+    deployment seen so far, but nothing guarantees it. The side is persisted, then one
+    bounded job (it stops after ``max_rows + 1`` rows) counts its rows and the bytes of
+    their JSON form. Within both bounds the persisted copy is broadcast, so the check
+    and the join compute the side input once. Beyond them the join is left to the
+    planner, which shuffles both sides and lets adaptive execution split skewed keys.
     """
     spark = df.sparkSession
     if max_rows is None:
         max_rows = int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+    if max_bytes is None:
+        max_bytes = int(spark.conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows, size = (
+        kept.limit(max_rows + 1)
+        .agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct(*df.columns)))))
+        .first()
+    )
+    if rows <= max_rows and (size or 0) <= max_bytes:
+        return F.broadcast(kept)
+    kept.unpersist()
     return df
