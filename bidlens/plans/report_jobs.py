@@ -4,7 +4,9 @@ Each job computes its report, writes it, and returns a DataFrame of what it deli
 File outputs go to a fresh folder under the session's output root and are read back,
 so the returned rows are exactly the written ones. JDBC outputs are appended to the
 database configured on the session (``bidlens.jdbc.url`` and friends); when none is
-configured the report is returned without being written anywhere.
+configured the report is returned without being written anywhere. The JDBC jobs also
+take ``url=``, ``properties=`` and ``mode=`` keyword arguments, which win over the
+session settings; the save mode is ``append`` unless the caller picks another.
 """
 
 from __future__ import annotations
@@ -32,11 +34,22 @@ OS_FUNNEL_TABLE = "equipment4"
 REGION_COUNT_SCHEMA = "provincename string, cityname string, cts bigint"
 
 
-def _deliver_jdbc(spark: SparkSession, report: DataFrame, table: str) -> DataFrame:
+def _deliver_jdbc(
+    spark: SparkSession,
+    report: DataFrame,
+    table: str,
+    url: str | None = None,
+    properties: dict | None = None,
+    mode: str | None = None,
+) -> DataFrame:
+    """Append (or write with ``mode``) the report to ``table``; session settings fill the gaps."""
     target = session_jdbc_target(spark)
-    if target is not None:
-        url, props, mode = target
-        write_jdbc(report, url, table, props, mode)
+    if url is None and target is not None:
+        url, session_props, session_mode = target
+        properties = properties if properties is not None else session_props
+        mode = mode or session_mode
+    if url is not None:
+        write_jdbc(report, url, table, properties or {}, mode or "append")
     return report
 
 
@@ -57,39 +70,85 @@ def region_count_json(spark: SparkSession, tables_dir: str, target: str | None =
 REGION_COUNT_JSON_SQL = reports.REGION_COUNT_SQL
 
 
-def region_count_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
+def region_count_jdbc(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    url: str | None = None,
+    properties: dict | None = None,
+    mode: str | None = None,
+) -> DataFrame:
     """Events per province and city, appended to ``rpt_pc_count``."""
     counts = reports.count_by_region(tables.bid_log(spark, tables_dir))
-    return _deliver_jdbc(spark, counts, REGION_COUNT_TABLE)
+    return _deliver_jdbc(spark, counts, REGION_COUNT_TABLE, url, properties, mode)
 
 
 REGION_COUNT_JDBC_SQL = reports.REGION_COUNT_SQL
 
 
-def region_funnel_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
+def region_funnel_jdbc(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    url: str | None = None,
+    properties: dict | None = None,
+    mode: str | None = None,
+) -> DataFrame:
     """Standard funnel per province and city, appended to ``rpt_ll``."""
-    return _deliver_jdbc(spark, reports.funnel_by_region(spark, tables_dir), REGION_FUNNEL_TABLE)
-
-
-def carrier_funnel_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    report = reports.funnel_by_region(spark, tables_dir)
+    return _deliver_jdbc(spark, report, REGION_FUNNEL_TABLE, url, properties, mode)
+
+
+def carrier_funnel_jdbc(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    url: str | None = None,
+    properties: dict | None = None,
+    mode: str | None = None,
+) -> DataFrame:
     """Standard funnel per carrier, appended to ``equipment1``."""
-    return _deliver_jdbc(spark, reports.funnel_by_carrier(spark, tables_dir), CARRIER_FUNNEL_TABLE)
-
-
-def network_funnel_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    report = reports.funnel_by_carrier(spark, tables_dir)
+    return _deliver_jdbc(spark, report, CARRIER_FUNNEL_TABLE, url, properties, mode)
+
+
+def network_funnel_jdbc(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    url: str | None = None,
+    properties: dict | None = None,
+    mode: str | None = None,
+) -> DataFrame:
     """Standard funnel per network type, appended to ``equipment2``."""
-    return _deliver_jdbc(spark, reports.funnel_by_network(spark, tables_dir), NETWORK_FUNNEL_TABLE)
-
-
-def device_type_funnel_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    report = reports.funnel_by_network(spark, tables_dir)
+    return _deliver_jdbc(spark, report, NETWORK_FUNNEL_TABLE, url, properties, mode)
+
+
+def device_type_funnel_jdbc(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    url: str | None = None,
+    properties: dict | None = None,
+    mode: str | None = None,
+) -> DataFrame:
     """Standard funnel per device type, appended to ``equipment3``."""
     report = reports.funnel_by_device_type(spark, tables_dir)
-    return _deliver_jdbc(spark, report, DEVICE_TYPE_FUNNEL_TABLE)
+    return _deliver_jdbc(spark, report, DEVICE_TYPE_FUNNEL_TABLE, url, properties, mode)
 
 
-def os_funnel_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
+def os_funnel_jdbc(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    url: str | None = None,
+    properties: dict | None = None,
+    mode: str | None = None,
+) -> DataFrame:
     """Standard funnel per operating-system code, appended to ``equipment4``."""
-    return _deliver_jdbc(spark, reports.funnel_by_os(spark, tables_dir), OS_FUNNEL_TABLE)
+    report = reports.funnel_by_os(spark, tables_dir)
+    return _deliver_jdbc(spark, report, OS_FUNNEL_TABLE, url, properties, mode)
 
 
 def region_funnel_text(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

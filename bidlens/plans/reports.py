@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 from bidlens.functions.dates import request_day, request_hour
 from bidlens.operators import funnel as fn
-from bidlens.operators.app_names import with_app_name, with_stored_app_name
+from bidlens.operators.app_names import (
+    with_app_name,
+    with_stored_app_name,
+    with_stored_app_name_as_written,
+)
 from bidlens.plans.sql_fragments import (
     APP_DICTIONARY,
     AS_WRITTEN_FUNNEL,
@@ -380,6 +384,47 @@ FROM (
 """
 
 
+def funnel_by_channel_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As-written funnel per channel, as rows (the channel text report before formatting)."""
+    return fn.funnel(_events(spark, tables_dir), ["adplatformproviderid"], fn.AS_WRITTEN)
+
+
+FUNNEL_BY_CHANNEL_AS_WRITTEN_SQL = (
+    f"SELECT adplatformproviderid, {AS_WRITTEN_FUNNEL} FROM bid_log GROUP BY ALL"
+)
+
+
+def funnel_by_app_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As-written funnel per app name under the app report's dictionary rule, as rows."""
+    named = with_app_name(_events(spark, tables_dir), _dictionary(spark, tables_dir), fn.AS_WRITTEN)
+    return fn.funnel(named, ["app_name"], fn.AS_WRITTEN)
+
+
+FUNNEL_BY_APP_AS_WRITTEN_SQL = f"""
+SELECT app_name, {AS_WRITTEN_FUNNEL}
+FROM (
+  SELECT b.*, CASE WHEN NOT {not_blank("b.appname")} THEN b.appname
+                   WHEN d.appid IS NOT NULL THEN d.dict_name ELSE 'unknow' END AS app_name
+  FROM bid_log b LEFT JOIN ({APP_DICTIONARY}) d ON b.appid = d.appid
+) GROUP BY app_name
+"""
+
+
+def funnel_by_app_stored_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As-written funnel per app name looked up in the published store, as rows."""
+    named = with_stored_app_name_as_written(_events(spark, tables_dir), tables.app_store(spark, tables_dir))
+    return fn.funnel(named, ["app_name"], fn.AS_WRITTEN)
+
+
+FUNNEL_BY_APP_STORED_AS_WRITTEN_SQL = f"""
+SELECT app_name, {AS_WRITTEN_FUNNEL}
+FROM (
+  SELECT b.*, CASE WHEN {not_blank("b.appname")} THEN s.app_name ELSE b.appname END AS app_name
+  FROM bid_log b LEFT JOIN app_store s ON b.appid = s.appid
+) GROUP BY app_name
+"""
+
+
 # --- counts, quantiles and ad-hoc SQL -------------------------------------------------
 
 

@@ -17,6 +17,9 @@ CHECKED = [
     (reports.funnel_by_os, reports.FUNNEL_BY_OS_SQL),
     (reports.funnel_by_channel, reports.FUNNEL_BY_CHANNEL_SQL),
     (reports.funnel_by_region_as_written, reports.FUNNEL_BY_REGION_AS_WRITTEN_SQL),
+    (reports.funnel_by_channel_as_written, reports.FUNNEL_BY_CHANNEL_AS_WRITTEN_SQL),
+    (reports.funnel_by_app_as_written, reports.FUNNEL_BY_APP_AS_WRITTEN_SQL),
+    (reports.funnel_by_app_stored_as_written, reports.FUNNEL_BY_APP_STORED_AS_WRITTEN_SQL),
     (reports.funnel_all_dimensions, reports.FUNNEL_ALL_DIMENSIONS_SQL),
     (reports.funnel_region_rollup, reports.FUNNEL_REGION_ROLLUP_SQL),
     (reports.funnel_totals, reports.FUNNEL_TOTALS_SQL),
