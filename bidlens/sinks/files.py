@@ -20,10 +20,12 @@ def write_parquet(df: DataFrame, path: str, mode: str = ERROR_IF_EXISTS) -> str:
 def write_json_single_file(df: DataFrame, path: str, mode: str = ERROR_IF_EXISTS) -> str:
     """JSON Lines in one part file. Fields that are NULL are left out of their line.
 
-    The data is first reduced to one partition. Use it for reports whose size is bounded
-    by their key space (regions, channels), not for event-level data.
+    The finished rows are moved to one partition by a shuffle, so the work before it
+    (a report's aggregation, say) keeps its parallelism; only the write is single. Use it
+    for reports whose size is bounded by their key space (regions, channels), not for
+    event-level data.
     """
-    df.coalesce(1).write.mode(mode).json(path)
+    df.repartition(1).write.mode(mode).json(path)
     return path
 
 
