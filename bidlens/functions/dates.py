@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-REQUEST_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-_LAYOUT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+REQUEST_DATE_FORMAT = "yyyy-MM-dd"
+# The exact layout, with the clock part limited to 00:00:00 - 23:59:59.
+_LAYOUT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -21,10 +22,14 @@ def _col(c: Column | str) -> Column:
 
 
 def is_valid_request_time(c: Column | str) -> Column:
-    """True for text in the exact layout that parses as a real date and time; never NULL."""
+    """True for text in the exact layout that names a real date and time; never NULL.
+
+    The clock part is checked by the layout and the calendar date by a date parse, so
+    no time zone takes part: a local time inside a daylight-saving gap is still valid.
+    """
     s = _col(c)
-    parsed = F.try_to_timestamp(s, F.lit(REQUEST_TIME_FORMAT))
-    return F.coalesce(s.rlike(_LAYOUT) & parsed.isNotNull(), F.lit(False))
+    date = F.try_to_date(F.substring(s, 1, 10), REQUEST_DATE_FORMAT)
+    return F.coalesce(s.rlike(_LAYOUT) & date.isNotNull(), F.lit(False))
 
 
 def request_hour(c: Column | str) -> Column:

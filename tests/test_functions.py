@@ -88,3 +88,14 @@ def test_request_time_buckets(spark):
     got = {r.r: (r.ok, r.h, r.d) for r in rows}
     for text, hour, day in cases:
         assert got[text] == (hour is not None, hour, day), text
+
+
+def test_request_time_ignores_session_time_zone(spark):
+    # 02:30 on this day does not exist on Los Angeles clocks; as request text it is valid.
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([("2026-03-08 02:30:00",)], "r string")
+        assert df.select(request_hour("r")).first()[0] == "2026-03-08 02:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
