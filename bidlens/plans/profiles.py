@@ -114,7 +114,7 @@ def linked_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linking.linked_profiles(user_profiles(spark, tables_dir), links)
 
 
-# --- reference SQL for the tag and profile jobs ---------------------------------------
+# --- expected-result SQL for the tag and profile jobs ---------------------------------------
 
 _UTF16_LEN = "(length({0}) + length(regexp_replace({0}, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')))"
 

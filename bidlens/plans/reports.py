@@ -1,7 +1,7 @@
 """Funnel reports over the ad-event table, each a job of ``(spark, tables_dir)``.
 
 Every report is one scan of ``bid_log`` (pruned to the columns it needs), a partial
-aggregate in each task and one shuffle on the report key. The reference SQL beside
+aggregate in each task and one shuffle on the report key. The expected-result SQL beside
 each job restates its result for DuckDB over the same stored tables.
 """
 
@@ -462,7 +462,7 @@ def approx_win_price_quantiles_by_channel(spark: SparkSession, tables_dir: str)
 
 LOG_VIEW = "log"
 
-# The reference report as an example of caller SQL over the ``log`` view.
+# The region request report, as an example of caller SQL over the ``log`` view.
 DEFAULT_LOG_SQL = """
 SELECT provincename, cityname,
   sum(CASE WHEN requestmode = 1 AND processnode >= 1 THEN 1 ELSE 0 END) AS raw_requests,

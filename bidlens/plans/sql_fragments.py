@@ -1,4 +1,4 @@
-"""Pieces of the DuckDB reference SQL that the plan modules check their queries against.
+"""Pieces of the DuckDB expected-result SQL that the plan modules check their queries against.
 
 They restate the report rules in plain SQL, written independently of the DataFrame
 code, over views named after the stored tables (``bid_log``, ``app_dict_lines``,

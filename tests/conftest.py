@@ -84,7 +84,7 @@ def as_bag(rows) -> Counter:
 
 
 def assert_same_rows(df, sql: str, tables_dir: str) -> None:
-    """The DataFrame holds exactly the rows (as a multiset) the reference SQL returns."""
+    """The DataFrame holds exactly the rows (as a multiset) the expected-result SQL returns."""
     got = as_bag(df.collect())
     want = as_bag(duck(tables_dir).execute(sql).fetchall())
     missing = want - got

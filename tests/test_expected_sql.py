@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows DuckDB computes from the same tables."""
+"""Every job with expected-result SQL returns exactly the rows DuckDB computes from the same tables."""
 
 from __future__ import annotations
 
@@ -72,7 +72,7 @@ CHECKED = [
 
 
 @pytest.mark.parametrize("job,sql", CHECKED, ids=[job.__name__ for job, _ in CHECKED])
-def test_matches_reference_sql(spark, sf01, job, sql):
+def test_matches_expected_sql(spark, sf01, job, sql):
     assert_same_rows(job(spark, sf01), sql, sf01)
 
 
@@ -93,5 +93,5 @@ ODD_CHECKED = [
 
 
 @pytest.mark.parametrize("job,sql", ODD_CHECKED, ids=[job.__name__ for job, _ in ODD_CHECKED])
-def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
+def test_matches_expected_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), sql, odd)
