@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from bidlens.plans import audience, dictionaries, ingest, profiles, report_jobs, reports
+from bidlens.plans import audience, dictionaries, ingest, profiles, quality, report_jobs, reports
 from bidlens.streaming import jobs as streams
 
 from .conftest import assert_same_rows
@@ -68,6 +68,9 @@ CHECKED = [
     (profiles.user_top_tags, profiles.USER_TOP_TAGS_SQL),
     (profiles.tag_audience_sizes, profiles.TAG_AUDIENCE_SIZES_SQL),
     (streams.stream_region_funnel, reports.FUNNEL_BY_REGION_SQL),
+    (quality.log_lateness_by_hour, quality.LOG_LATENESS_BY_HOUR_SQL),
+    (quality.app_name_conflicts, quality.APP_NAME_CONFLICTS_SQL),
+    (quality.app_store_publish_diff, quality.APP_STORE_PUBLISH_DIFF_SQL),
 ]
 
 
@@ -89,6 +92,8 @@ ODD_CHECKED = [
     (profiles.keyword_words, profiles.KEYWORD_WORDS_SQL),
     (profiles.user_profiles, profiles.USER_PROFILES_SQL),
     (profiles.user_top_tags, profiles.USER_TOP_TAGS_SQL),
+    (quality.log_lateness_by_hour, quality.LOG_LATENESS_BY_HOUR_SQL),
+    (quality.app_name_conflicts, quality.APP_NAME_CONFLICTS_SQL),
 ]
 
 
