@@ -31,14 +31,14 @@ def id_nodes(events: DataFrame) -> DataFrame:
     return events.select(F.array_distinct(ids).alias("ids"))
 
 
-def _star_edges(nodes: DataFrame) -> DataFrame:
-    """Undirected edges ``(hi, lo)`` with ``lo`` the event's smallest ID, hi > lo."""
-    with_min = nodes.where(F.size("ids") > 1).select(
-        "ids", F.array_min("ids").alias("lo")
-    )
+def _star_pairs(nodes: DataFrame) -> DataFrame:
+    """``(hi, lo)`` for every ID of an event with ``lo`` the event's smallest ID, deduplicated.
+
+    Pairs with ``hi == lo`` keep IDs that occur alone; the others are the star edges.
+    """
     return (
-        with_min.select(F.explode("ids").alias("hi"), "lo")
-        .where(F.col("hi") != F.col("lo"))
+        nodes.where(F.size("ids") > 0)
+        .select(F.explode("ids").alias("hi"), F.array_min("ids").alias("lo"))
         .distinct()
     )
 
@@ -84,14 +84,17 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.isEmpty()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(
+    edges: DataFrame, max_rounds: int = MAX_ROUNDS, checkpointed: bool = False
+) -> DataFrame:
     """``(node, root)`` for every node of an undirected edge list ``(hi, lo)``, hi > lo.
 
     ``root`` is the smallest node of the component. Nodes without edges are not listed.
+    Pass ``checkpointed=True`` when ``edges`` already reads from a checkpoint.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    current = edges.checkpoint()
+    current = edges if checkpointed else edges.checkpoint()
     for _ in range(max_rounds):
         current = _small_star(_large_star(current)).checkpoint()
         if _is_star_forest(current):
@@ -103,9 +106,10 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
 
 def linked_user_keys(events: DataFrame) -> DataFrame:
     """``(user_key, person_key)`` for every prefixed device ID seen on any event."""
-    nodes = id_nodes(events)
-    all_keys = nodes.select(F.explode("ids").alias("user_key")).distinct()
-    roots = connected_components(_star_edges(nodes))
+    ensure_checkpoint_dir(events.sparkSession)
+    pairs = _star_pairs(id_nodes(events)).checkpoint()
+    all_keys = pairs.select(F.col("hi").alias("user_key")).distinct()
+    roots = connected_components(pairs.where(F.col("hi") != F.col("lo")), checkpointed=True)
     return all_keys.join(roots, all_keys["user_key"] == roots["node"], "left").select(
         "user_key", F.coalesce(F.col("root"), F.col("user_key")).alias("person_key")
     )
