@@ -15,10 +15,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bidlens.functions.dates import request_hour
 from bidlens.operators import funnel as fn
 from bidlens.operators import tags
+from bidlens.schema import EVENT_SCHEMA
 from bidlens.session import new_output_path
 from bidlens.sources import side_inputs, tables
 from bidlens.streaming.updates import current_result, run_updates
@@ -35,13 +37,18 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def event_stream(
+    spark: SparkSession,
+    source: str,
+    max_files_per_trigger: int | None = None,
+    schema: StructType = EVENT_SCHEMA,
+) -> DataFrame:
     """The ad events under ``source`` (a Parquet folder, or a single Parquet file) as a stream.
 
-    A folder is watched for new files. A single file is read through its folder with a
-    file-name filter, since the file source watches folders.
+    A folder is watched for new files; it may still be empty when the stream starts,
+    since the schema is the fixed event layout. A single file is read through its folder
+    with a file-name filter, since the file source watches folders.
     """
-    schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

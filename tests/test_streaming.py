@@ -72,3 +72,14 @@ def test_user_profiles_stream(spark, sf01, tmp_path):
     )
     batch = profiles.user_profiles(tags.event_tags(tables.bid_log(spark, sf01), dictionary, stop))
     assert as_bag(result.collect()) == as_bag(batch.collect())
+
+
+def test_stream_starts_on_empty_folder(spark, sf01, tmp_path):
+    source = tmp_path / "incoming"
+    source.mkdir()
+    checkpoint, output = str(tmp_path / "ckpt"), str(tmp_path / "out")
+    assert jobs.region_funnel_stream(spark, str(source), checkpoint, output).count() == 0
+    _split_source(sf01, str(source), 2)
+    result = jobs.region_funnel_stream(spark, str(source), checkpoint, output)
+    batch = fn.funnel(tables.bid_log(spark, sf01), ["provincename", "cityname"])
+    assert as_bag(result.collect()) == as_bag(batch.collect())
