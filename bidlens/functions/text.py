@@ -33,8 +33,13 @@ def _col(c: Column | str) -> Column:
 
 
 def not_blank(c: Column | str) -> Column:
-    """True when the string holds a character other than Java white space; never NULL."""
-    return F.coalesce(_col(c).rlike(_NON_BLANK_CHAR), F.lit(False))
+    """True when the string holds a character other than Java white space; never NULL.
+
+    The empty string, the most common blank, is ruled out by a plain comparison before
+    the regular expression runs.
+    """
+    s = _col(c)
+    return F.coalesce((s != "") & s.rlike(_NON_BLANK_CHAR), F.lit(False))
 
 
 def is_blank(c: Column | str) -> Column:
