@@ -1,4 +1,4 @@
-"""Command-line runner for the batch jobs, for ``spark-submit`` or ``python -m bidlens``.
+"""Command-line runner for the batch jobs: ``python -m bidlens`` or ``spark-submit``.
 
 Every job reads a folder of stored tables (``bid_log.parquet``, ``app_dict_lines.parquet``,
 ...) and writes its result to the path given with ``--out`` (a new folder), or to the
@@ -7,10 +7,11 @@ instead of the stored ones with ``--dictionary-text`` and ``--stop-words-text``.
 
 Examples::
 
-    spark-submit -m bidlens ingest --raw /logs/2026-11-05/*.log.bz2 --out /tables/bid_log
-    spark-submit -m bidlens region-funnel-text --tables /tables --out /reports/region
-    spark-submit -m bidlens region-funnel-jdbc --tables /tables --jdbc-url jdbc:mysql://db/ads \\
-        --jdbc-user reporter --jdbc-password-env ADS_DB_PASSWORD
+    python -m bidlens ingest --raw '/logs/dt=2026-11-05/*/*.log.bz2' --out /tables/bid_log
+    python -m bidlens region-funnel-text --tables /tables --out /reports/region
+    spark-submit --py-files bidlens.zip bidlens/__main__.py region-funnel-jdbc \\
+        --tables /tables --jdbc-url jdbc:mysql://db/ads --jdbc-user reporter \\
+        --jdbc-password-env ADS_DB_PASSWORD
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from bidlens.operators import funnel as fn
 from bidlens.operators import profiles, tags
 from bidlens.operators.app_names import with_app_name, with_stored_app_name_as_written
 from bidlens.plans import dictionaries, reports
+from bidlens.schema import FIELD_COUNT
 from bidlens.sinks.files import write_json_single_file, write_parquet, write_text
 from bidlens.sinks.jdbc import APPEND, write_jdbc
 from bidlens.sinks.report_text import funnel_lines
@@ -69,7 +71,7 @@ def run(spark: SparkSession, args) -> None:
         lines = raw_log.read_log_text(spark, args.raw)
         write_parquet(raw_log.typed_events(lines), args.out)
         if args.rejected_out:
-            quarantined = raw_log.with_fields(lines).where(F.col("field_count") < 85)
+            quarantined = raw_log.with_fields(lines).where(F.col("field_count") < FIELD_COUNT)
             write_parquet(quarantined.select("file_name", "value", "field_count"), args.rejected_out)
         return
     events = tables.bid_log(spark, args.tables)
