@@ -9,10 +9,24 @@ one row; their size is bounded by the tag vocabulary, not by the event count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TOP_TAGS = 5
+# log2 of the HLL sketch size: relative standard error about 1.04 / sqrt(2^14) = 0.8%.
+HLL_LG_K = 14
+
+
+def distinct_estimate(c: str, lg_k: int = HLL_LG_K) -> Column:
+    """Estimated number of distinct non-NULL values of ``c`` in a group, as a double.
+
+    Uses the DataSketches HLL sketch: a group with few values keeps a short list of
+    hashes (nearly exact and a few bytes), and only groups with many values grow to the
+    full ``2^lg_k`` registers. That keeps the per-task partial state small when there are
+    millions of groups, such as keyword tags, where a fixed-size sketch per group would
+    outweigh the rows it summarizes. Sketches of the same column merge across tasks.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)).cast("double")
 
 
 def user_profiles(tag_rows: DataFrame) -> DataFrame:
@@ -70,13 +84,11 @@ def tag_audience_sizes(profiles: DataFrame) -> DataFrame:
     )
 
 
-def approx_tag_audience_sizes(tag_rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per tag: a HyperLogLog++ estimate of the number of users carrying it.
+def approx_tag_audience_sizes(tag_rows: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Per tag: an HLL sketch estimate of the number of users carrying it.
 
     Works on the raw ``(user_key, tag, ...)`` tag rows, so no per-user profile has to be
-    built first: each task folds its rows into one small sketch per tag before the
-    shuffle, and a hot tag costs one sketch per task.
+    built first: each task folds its rows into one sketch per tag before the shuffle,
+    and a hot tag costs one sketch per task. See ``distinct_estimate`` for the sketch.
     """
-    return tag_rows.groupBy("tag").agg(
-        F.approx_count_distinct("user_key", rsd).cast("double").alias("users_estimate")
-    )
+    return tag_rows.groupBy("tag").agg(distinct_estimate("user_key", lg_k).alias("users_estimate"))

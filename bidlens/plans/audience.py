@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.operators import identity
+from bidlens.operators.profiles import distinct_estimate
 from bidlens.plans.sql_fragments import USER_KEY
 from bidlens.schema import EVENT_COLUMN_NAMES
 from bidlens.sources import tables
 
-HLL_RSD = 0.01
 
 
 def user_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,20 +41,20 @@ FROM bid_log GROUP BY provincename, cityname
 
 
 def approx_distinct_users_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per province and city: exact events and a HyperLogLog++ estimate of distinct users."""
+    """Per province and city: exact events and a sketch estimate of distinct users."""
     events = tables.bid_log(spark, tables_dir).withColumn("user_key", identity.user_key())
     return events.groupBy("provincename", "cityname").agg(
         F.count("*").alias("events"),
-        F.approx_count_distinct("user_key", HLL_RSD).cast("double").alias("users_estimate"),
+        distinct_estimate("user_key").alias("users_estimate"),
     )
 
 
 def approx_distinct_users_by_app(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per app ID: exact events and a HyperLogLog++ estimate of distinct users."""
+    """Per app ID: exact events and a sketch estimate of distinct users."""
     events = tables.bid_log(spark, tables_dir).withColumn("user_key", identity.user_key())
     return events.groupBy("appid").agg(
         F.count("*").alias("events"),
-        F.approx_count_distinct("user_key", HLL_RSD).cast("double").alias("users_estimate"),
+        distinct_estimate("user_key").alias("users_estimate"),
     )
 
 

@@ -3,25 +3,49 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
+from bidlens.operators import identity
 from bidlens.plans import audience, profiles, reports
 from bidlens.sources import tables
 
 
-def test_distinct_user_estimates_within_five_percent(spark, sf01):
-    exact = {(r.provincename, r.cityname): r.users for r in audience.distinct_users_by_region(spark, sf01).collect()}
-    approx = audience.approx_distinct_users_by_region(spark, sf01).collect()
+@pytest.fixture(params=["sf0.01", "sf0.1", "odd"])
+def tables_dir(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
+def test_distinct_user_estimates_within_five_percent(spark, tables_dir):
+    exact = {(r.provincename, r.cityname): (r.events, r.users) for r in audience.distinct_users_by_region(spark, tables_dir).collect()}
+    approx = audience.approx_distinct_users_by_region(spark, tables_dir).collect()
+    assert len(approx) == len(exact)
+    for r in approx:
+        events, users = exact[(r.provincename, r.cityname)]
+        assert r.events == events
+        assert abs(r.users_estimate - users) <= 0.05 * users
+
+
+def test_app_user_estimates_within_five_percent(spark, tables_dir):
+    events = tables.bid_log(spark, tables_dir).withColumn("user_key", identity.user_key())
+    exact = {
+        r.appid: (r.events, r.users)
+        for r in events.groupBy("appid").agg(F.count("*").alias("events"), F.count_distinct("user_key").alias("users")).collect()
+    }
+    approx = audience.approx_distinct_users_by_app(spark, tables_dir).collect()
     assert len(approx) == len(exact)
     for r in approx:
-        users = exact[(r.provincename, r.cityname)]
+        events_n, users = exact[r.appid]
+        assert r.events == events_n
         assert abs(r.users_estimate - users) <= 0.05 * users
 
 
-def test_tag_audience_estimates_within_five_percent(spark, sf01):
-    exact = {r.tag: r.users for r in profiles.tag_audience_sizes(spark, sf01).collect()}
-    approx = {r.tag: r.users_estimate for r in profiles.approx_tag_audience_sizes(spark, sf01).collect()}
+def test_tag_audience_estimates_within_five_percent(spark, tables_dir):
+    exact = {r.tag: r.users for r in profiles.tag_audience_sizes(spark, tables_dir).collect()}
+    approx = {r.tag: r.users_estimate for r in profiles.approx_tag_audience_sizes(spark, tables_dir).collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[t] - exact[t]) <= 0.05 * exact[t] for t in exact)
 
