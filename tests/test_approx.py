@@ -50,13 +50,15 @@ def test_tag_audience_estimates_within_five_percent(spark, tables_dir):
     assert all(abs(approx[t] - exact[t]) <= 0.05 * exact[t] for t in exact)
 
 
-def test_win_price_quantile_ranks(spark, sf01):
-    rows = pq.read_table(tables.table_path(sf01, tables.BID_LOG), columns=["adplatformproviderid", "iswin", "winprice"]).to_pylist()
+def test_win_price_quantile_ranks(spark, tables_dir):
+    rows = pq.read_table(
+        tables.table_path(tables_dir, tables.BID_LOG), columns=["adplatformproviderid", "iswin", "winprice"]
+    ).to_pylist()
     won: dict = {}
     for r in rows:
         if r["iswin"] == 1 and r["winprice"] is not None and not math.isnan(r["winprice"]):
             won.setdefault(r["adplatformproviderid"], []).append(r["winprice"])
-    got = reports.approx_win_price_quantiles_by_channel(spark, sf01).collect()
+    got = reports.approx_win_price_quantiles_by_channel(spark, tables_dir).collect()
     assert {r.adplatformproviderid for r in got} == set(won)
     for r in got:
         prices = sorted(won[r.adplatformproviderid])

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from bidlens.operators import linking
@@ -41,9 +44,11 @@ def brute_force_persons(path: str) -> dict[str, str]:
     return {k: min(members) for members in groups.values() for k in members}
 
 
-def test_linked_keys_match_union_find(spark, sf01):
-    got = {r.user_key: r.person_key for r in linking.linked_user_keys(tables.bid_log(spark, sf01)).collect()}
-    assert got == brute_force_persons(tables.table_path(sf01, tables.BID_LOG))
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_linked_keys_match_union_find(spark, data_root, scale):
+    tables_dir = os.path.join(data_root, scale)
+    got = {r.user_key: r.person_key for r in linking.linked_user_keys(tables.bid_log(spark, tables_dir)).collect()}
+    assert got == brute_force_persons(tables.table_path(tables_dir, tables.BID_LOG))
 
 
 def test_long_chain_and_hot_node(spark):
