@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: funnel, app-name lookups, user keys, tags, profiles, linking."""
