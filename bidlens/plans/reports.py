@@ -425,6 +425,49 @@ FROM (
 """
 
 
+def session_conversion_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel, how many ad sessions got a request, an effective impression and click.
+
+    ``sessionid`` ties the request, impression and click rows of one ad session. Each
+    session is reduced to flags first (one partial aggregate, one shuffle on the session
+    ID), then counted per channel - the smallest channel ID among its rows. Orphan
+    sessions have an impression or click row but no request row.
+    """
+    events = _events(spark, tables_dir)
+    mode, eff = F.col("requestmode"), F.col("iseffective")
+    per_session = events.groupBy("sessionid").agg(
+        F.min("adplatformproviderid").alias("adplatformproviderid"),
+        F.bool_or(F.coalesce(mode == 1, F.lit(False))).alias("requested"),
+        F.bool_or(F.coalesce((mode == 2) & (eff == 1), F.lit(False))).alias("shown"),
+        F.bool_or(F.coalesce((mode == 3) & (eff == 1), F.lit(False))).alias("clicked"),
+        F.bool_or(F.coalesce(mode.isin(2, 3), F.lit(False))).alias("followed"),
+    )
+    return per_session.groupBy("adplatformproviderid").agg(
+        F.count("*").alias("sessions"),
+        F.count_if("requested").alias("requested_sessions"),
+        F.count_if("shown").alias("shown_sessions"),
+        F.count_if("clicked").alias("clicked_sessions"),
+        F.count_if(F.col("followed") & ~F.col("requested")).alias("orphan_sessions"),
+    )
+
+
+SESSION_CONVERSION_BY_CHANNEL_SQL = """
+SELECT adplatformproviderid, CAST(count(*) AS BIGINT) AS sessions,
+  CAST(count_if(requested) AS BIGINT) AS requested_sessions,
+  CAST(count_if(shown) AS BIGINT) AS shown_sessions,
+  CAST(count_if(clicked) AS BIGINT) AS clicked_sessions,
+  CAST(count_if(followed AND NOT requested) AS BIGINT) AS orphan_sessions
+FROM (
+  SELECT sessionid, min(adplatformproviderid) AS adplatformproviderid,
+    bool_or(coalesce(requestmode = 1, false)) AS requested,
+    bool_or(coalesce(requestmode = 2 AND iseffective = 1, false)) AS shown,
+    bool_or(coalesce(requestmode = 3 AND iseffective = 1, false)) AS clicked,
+    bool_or(coalesce(requestmode IN (2, 3), false)) AS followed
+  FROM bid_log GROUP BY sessionid
+) GROUP BY adplatformproviderid
+"""
+
+
 # --- counts, quantiles and ad-hoc SQL -------------------------------------------------
 
 

@@ -70,6 +70,7 @@ CHECKED = [
     (streams.stream_region_funnel, reports.FUNNEL_BY_REGION_SQL),
     (quality.log_lateness_by_hour, quality.LOG_LATENESS_BY_HOUR_SQL),
     (quality.app_name_conflicts, quality.APP_NAME_CONFLICTS_SQL),
+    (reports.session_conversion_by_channel, reports.SESSION_CONVERSION_BY_CHANNEL_SQL),
     (quality.app_store_publish_diff, quality.APP_STORE_PUBLISH_DIFF_SQL),
 ]
 
@@ -94,6 +95,7 @@ ODD_CHECKED = [
     (profiles.user_top_tags, profiles.USER_TOP_TAGS_SQL),
     (quality.log_lateness_by_hour, quality.LOG_LATENESS_BY_HOUR_SQL),
     (quality.app_name_conflicts, quality.APP_NAME_CONFLICTS_SQL),
+    (reports.session_conversion_by_channel, reports.SESSION_CONVERSION_BY_CHANNEL_SQL),
 ]
 
 
