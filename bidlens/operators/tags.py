@@ -152,21 +152,21 @@ def rules_for(rules: str) -> list[str]:
     raise ValueError(f"unknown rules {rules!r}")
 
 
-def _tag_rows(events: DataFrame, key: str, rule_names: Sequence[str]) -> DataFrame:
-    """``(key, tag, weight, word)`` per tag; ``word`` is the keyword, NULL for other tags."""
+def _tag_rows(events: DataFrame, keys: Sequence[str], rule_names: Sequence[str]) -> DataFrame:
+    """``(*keys, tag, weight, word)`` per tag; ``word`` is the keyword, NULL for other tags."""
     single = [SINGLE_TAG_RULES[r]() for r in rule_names if r != "keywords"]
     items = F.array(*single) if single else F.array().cast("array<string>")
     if "keywords" in rule_names:
         items = F.concat(items, keyword_segments())
     n_single = len(single)
-    exploded = events.select(key, F.posexplode(items).alias("pos", "item")).where(
+    exploded = events.select(*keys, F.posexplode(items).alias("pos", "item")).where(
         F.col("item").isNotNull()
     )
     is_word = F.col("pos") >= n_single
     length = utf16_length("item")
     qualifies = ~is_word | length.between(KEYWORD_MIN_LENGTH, KEYWORD_MAX_LENGTH)
     return exploded.where(qualifies).select(
-        key,
+        *keys,
         F.when(is_word, F.concat(F.lit("K"), F.col("item"))).otherwise(F.col("item")).alias("tag"),
         F.when(is_word, F.lit(1)).otherwise(tag_weight(F.col("item"))).alias("weight"),
         F.when(is_word, F.col("item")).alias("word"),
@@ -192,7 +192,7 @@ def tags_by_rule(
         if dictionary is None:
             raise ValueError("the app rule needs the app dictionary")
         events = with_app_name_or_id(events, dictionary)
-    rows = _tag_rows(events, "sessionid", [rule])
+    rows = _tag_rows(events, ["sessionid"], [rule])
     if rule == "keywords":
         if stop_words is None:
             raise ValueError("the keyword rule needs the stop words")
@@ -209,10 +209,15 @@ def event_tags(
     """``(user_key, tag, weight)`` for every tag of every identified event, repeats kept."""
     keyed = identified_events(events)
     named = with_app_name_or_id(keyed, dictionary)
-    rows = _tag_rows(named, "user_key", rules_for(rules))
+    rows = _tag_rows(named, ["user_key"], rules_for(rules))
     return _drop_stop_words(rows, stop_words)
 
 
+def keyword_tags(events: DataFrame, stop_words: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(*keys, tag, weight)`` for every keyword tag of every event, repeats kept."""
+    return _drop_stop_words(_tag_rows(events, list(keys), ["keywords"]), stop_words)
+
+
 def keyword_words(events: DataFrame, stop_words: DataFrame) -> DataFrame:
     """``(sessionid, word)`` per keyword segment that is not a stop word, repeats kept.
 

@@ -74,6 +74,37 @@ FROM (SELECT {USER_KEY} AS k FROM bid_log) GROUP BY 1
 """
 
 
+def impression_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often users saw ads: per impression count ``k``, the users with exactly ``k``.
+
+    An impression is a standard one (``requestmode`` 2 and ``iseffective`` 1) on an
+    event with a user key. Users without impressions are not listed. The first
+    aggregation runs per user with partial counts, so a heavy user costs one row per
+    task; the second works on one row per user.
+    """
+    events = tables.bid_log(spark, tables_dir)
+    shown = events.where((F.col("requestmode") == 2) & (F.col("iseffective") == 1))
+    per_user = (
+        shown.select(identity.user_key().alias("user_key"))
+        .where(F.col("user_key").isNotNull())
+        .groupBy("user_key")
+        .agg(F.count("*").alias("impressions"))
+    )
+    return per_user.groupBy("impressions").agg(
+        F.count("*").alias("users"), F.sum("impressions").cast("bigint").alias("total_impressions")
+    )
+
+
+IMPRESSION_FREQUENCY_SQL = f"""
+SELECT impressions, CAST(count(*) AS BIGINT) AS users, CAST(sum(impressions) AS BIGINT) AS total_impressions
+FROM (
+  SELECT k, count(*) AS impressions FROM (
+    SELECT {USER_KEY} AS k FROM bid_log WHERE requestmode = 2 AND iseffective = 1
+  ) WHERE k IS NOT NULL GROUP BY k
+) GROUP BY impressions
+"""
+
+
 def bid_log_repeat_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: total rows, distinct rows over all 85 columns, and the repeats between them.
 

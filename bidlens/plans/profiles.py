@@ -7,11 +7,19 @@ the stop-word file. Tagging is one pass over the events; profiles are one aggreg
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bidlens.functions.dates import request_day
+
 from bidlens.operators import linking, profiles, tags
-from bidlens.plans.sql_fragments import APP_DICTIONARY, ID_PREFIXES, USER_KEY, not_blank
+from bidlens.plans.sql_fragments import (
+    APP_DICTIONARY,
+    ID_PREFIXES,
+    USER_KEY,
+    VALID_REQUEST_TIME,
+    not_blank,
+)
 from bidlens.session import new_output_path
 from bidlens.sinks.files import write_text
 from bidlens.sources import side_inputs, tables
@@ -58,6 +66,30 @@ WHERE word NOT IN (SELECT word FROM stop_words)
 """
 
 
+def top_keywords_by_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent keyword tags per request day: ``(day, rank, keyword, events)``.
+
+    Keywords are those the keyword tag keeps (3 to 7 UTF-16 units, not a stop word),
+    counted once per occurrence on every event with a valid request time; ties go to the
+    keyword in code-point order. Counts are partial per ``(day, keyword)``, and the
+    ``row_number() <= k`` filter trims each day to ``k`` rows inside every task before
+    the shuffle on the day.
+    """
+    events, _, stop = _inputs(spark, tables_dir)
+    dated = events.select(request_day("requestdate").alias("day"), "keywords").where(
+        F.col("day").isNotNull()
+    )
+    tagged = tags.keyword_tags(dated, stop, ["day"])
+    keyword = F.expr("substring(tag, 2)").alias("keyword")
+    counts = tagged.groupBy("day", keyword).agg(F.count("*").alias("events"))
+    w = Window.partitionBy("day").orderBy(F.col("events").desc(), F.col("keyword"))
+    return (
+        counts.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= k)
+        .select("day", F.col("rank").cast("int").alias("rank"), "keyword", "events")
+    )
+
+
 def event_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(user_key, tag, weight)`` for every tag of every identified event."""
     events, dictionary, stop = _inputs(spark, tables_dir)
@@ -201,6 +233,22 @@ TAG_CARRIER_SQL = _rule_sql(
 )
 TAG_PROVINCE_SQL = _rule_sql(f"CASE WHEN {not_blank('provincename')} THEN 'ZP' || provincename END")
 TAG_CITY_SQL = _rule_sql(f"CASE WHEN {not_blank('cityname')} THEN 'ZC' || cityname END")
+TOP_KEYWORDS_BY_DAY_SQL = f"""
+SELECT day, CAST(rank AS INTEGER) AS rank, keyword, events FROM (
+  SELECT day, keyword, events,
+    row_number() OVER (PARTITION BY day ORDER BY events DESC, keyword) AS rank
+  FROM (
+    SELECT day, w AS keyword, CAST(count(*) AS BIGINT) AS events
+    FROM (
+      SELECT substr(requestdate, 1, 10) AS day, unnest(string_split(keywords, '|')) AS w
+      FROM bid_log WHERE {VALID_REQUEST_TIME}
+    )
+    WHERE {_UTF16_LEN.format("w")} BETWEEN 3 AND 7 AND w NOT IN (SELECT word FROM stop_words)
+    GROUP BY day, w
+  )
+) WHERE rank <= 10
+"""
+
 TAG_KEYWORDS_SQL = f"""
 SELECT sessionid, 'K' || w AS tag, CAST(1 AS INTEGER) AS weight
 FROM (SELECT sessionid, unnest(string_split(keywords, '|')) AS w FROM bid_log)
