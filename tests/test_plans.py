@@ -37,6 +37,9 @@ def read_schemas(plan: str) -> list[str]:
         profiles.event_tags,
         profiles.user_profiles,
         profiles.user_top_tags,
+        profiles.top_keywords_by_day,
+        audience.impression_frequency,
+        reports.session_conversion_by_channel,
     ],
     ids=lambda j: j.__name__,
 )
@@ -75,6 +78,8 @@ def test_tagging_scans_events_once(spark, sf001):
     assert pushed and "Or(" in pushed[0]
 
 
-def test_top_tags_limit_before_shuffle(spark, sf001):
-    plan = physical(profiles.user_top_tags(spark, sf001))
-    assert "WindowGroupLimit" in plan
+@pytest.mark.parametrize("job", [profiles.user_top_tags, profiles.top_keywords_by_day], ids=lambda j: j.__name__)
+def test_top_k_limits_before_shuffle(spark, sf001, job):
+    tree = physical(job(spark, sf001)).split("\n\n")[0]
+    limit_below_exchange = re.search(r"Exchange[^\n]*\n(?:[^\n]*\n)*?[^\n]*WindowGroupLimit", tree)
+    assert tree.count("WindowGroupLimit") == 2 and limit_below_exchange
