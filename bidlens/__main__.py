@@ -44,7 +44,8 @@ FUNNEL_TABLES = {
 
 def _dictionary(spark: SparkSession, args) -> DataFrame:
     if args.dictionary_text:
-        return side_inputs.app_dictionary(side_inputs.read_text_lines(spark, args.dictionary_text), "line_order")
+        lines = side_inputs.read_text_lines(spark, args.dictionary_text)
+        return side_inputs.app_dictionary(lines, "line_order")
     return side_inputs.app_dictionary(tables.app_dict_lines(spark, args.tables))
 
 

@@ -12,7 +12,6 @@ from bidlens.schema import EVENT_COLUMN_NAMES
 from bidlens.sources import tables
 
 
-
 def user_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event: ``sessionid`` and its prefixed ``user_key`` (NULL without a device ID)."""
     return identity.user_keys(tables.bid_log(spark, tables_dir))

@@ -154,7 +154,8 @@ def os_funnel_jdbc(
 def region_funnel_text(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """As-written funnel per province and city as ``province , city , m1,...,m9`` lines."""
     report = fn.funnel(tables.bid_log(spark, tables_dir), ["provincename", "cityname"], fn.AS_WRITTEN)
-    return _deliver_text(spark, funnel_lines(report, ["provincename", "cityname"]), "region_funnel_text", target)
+    lines = funnel_lines(report, ["provincename", "cityname"])
+    return _deliver_text(spark, lines, "region_funnel_text", target)
 
 
 def channel_funnel_text(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -40,7 +40,8 @@ def session_jdbc_target(spark: SparkSession) -> tuple[str, dict[str, str], str]
     if not url:
         return None
     props = {}
-    for key, conf in (("user", JDBC_USER_CONF), ("password", JDBC_PASSWORD_CONF), ("driver", JDBC_DRIVER_CONF)):
+    settings = (("user", JDBC_USER_CONF), ("password", JDBC_PASSWORD_CONF), ("driver", JDBC_DRIVER_CONF))
+    for key, conf in settings:
         value = spark.conf.get(conf, None)
         if value:
             props[key] = value
