@@ -8,6 +8,8 @@ import pytest
 
 from bidlens.plans import audience, dictionaries, profiles, reports
 
+from .conftest import as_bag
+
 
 def physical(df) -> str:
     """The formatted physical plan, as ``explain("formatted")`` prints it."""
@@ -83,3 +85,20 @@ def test_top_k_limits_before_shuffle(spark, sf001, job):
     tree = physical(job(spark, sf001)).split("\n\n")[0]
     limit_below_exchange = re.search(r"Exchange[^\n]*\n(?:[^\n]*\n)*?[^\n]*WindowGroupLimit", tree)
     assert tree.count("WindowGroupLimit") == 2 and limit_below_exchange
+
+
+def test_large_side_inputs_fall_back_to_shuffle_join(spark, sf001):
+    from bidlens.session import BROADCAST_ROWS_CONF
+
+    small = as_bag(dictionaries.join_app_name(spark, sf001).collect())
+    previous_threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set(BROADCAST_ROWS_CONF, "10")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = dictionaries.join_app_name(spark, sf001)
+        plan = physical(df)
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+        assert as_bag(df.collect()) == small
+    finally:
+        spark.conf.unset(BROADCAST_ROWS_CONF)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous_threshold)
