@@ -65,10 +65,11 @@ def broadcast_if_small(
 
     Side inputs such as the app dictionary or the stop-word list are small in every
     deployment seen so far, but nothing guarantees it. The side is persisted, then one
-    bounded job (it stops after ``max_rows + 1`` rows) counts its rows and the bytes of
-    their JSON form. Within both bounds the persisted copy is broadcast, so the check
-    and the join compute the side input once. Beyond them the join is left to the
-    planner, which shuffles both sides and lets adaptive execution split skewed keys.
+    job counts its rows and the bytes of their JSON form with a parallel partial
+    aggregate (one row reaches the driver). Within both bounds the persisted copy is
+    broadcast, so the check and the join compute the side input once. Beyond them the
+    copy is released and the join is left to the planner, which shuffles both sides and
+    lets adaptive execution split skewed keys.
     """
     spark = df.sparkSession
     if max_rows is None:
@@ -76,11 +77,9 @@ def broadcast_if_small(
     if max_bytes is None:
         max_bytes = int(spark.conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows, size = (
-        kept.limit(max_rows + 1)
-        .agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct(*df.columns)))))
-        .first()
-    )
+    rows, size = kept.agg(
+        F.count("*"), F.sum(F.octet_length(F.to_json(F.struct(*df.columns))))
+    ).first()
     if rows <= max_rows and (size or 0) <= max_bytes:
         return F.broadcast(kept)
     kept.unpersist()
