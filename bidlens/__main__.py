@@ -3,7 +3,8 @@
 Every job reads a folder of stored tables (``bid_log.parquet``, ``app_dict_lines.parquet``,
 ...) and writes its result to the path given with ``--out`` (a new folder), or to the
 configured JDBC database for the ``*-jdbc`` jobs. Raw text side inputs can be used
-instead of the stored ones with ``--dictionary-text`` and ``--stop-words-text``.
+instead of the stored ones with ``--dictionary-text`` and ``--stop-words-text``. The
+``sql`` job runs caller SQL over the event table registered as the view ``log``.
 
 Examples::
 
@@ -101,6 +102,12 @@ def run(spark: SparkSession, args) -> None:
     elif job == "user-profile-text":
         tag_rows = tags.event_tags(events, _dictionary(spark, args), _stop_words(spark, args))
         write_text(profiles.profile_lines(profiles.user_profiles(tag_rows)), args.out)
+    elif job == "sql":
+        result = reports.sql_over_log(events, args.query)
+        if args.format == "json":
+            write_json_single_file(result, args.out)
+        else:
+            write_parquet(result, args.out)
     elif job == "user-profiles":
         tag_rows = tags.event_tags(events, _dictionary(spark, args), _stop_words(spark, args))
         write_parquet(profiles.user_profiles(tag_rows), args.out)
@@ -120,6 +127,7 @@ JOBS = [
     "publish-app-dictionary",
     "user-profile-text",
     "user-profiles",
+    "sql",
 ]
 
 
@@ -137,11 +145,15 @@ def parse(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--jdbc-password-env", help="environment variable holding the password")
     parser.add_argument("--jdbc-driver")
     parser.add_argument("--mode", default=APPEND, help="JDBC save mode (default append)")
+    parser.add_argument("--query", help="SQL over the event table, registered as the view log (sql job)")
+    parser.add_argument("--format", choices=["parquet", "json"], default="parquet", help="output of the sql job")
     args = parser.parse_args(argv)
     if args.job == "ingest" and not (args.raw and args.out):
         parser.error("ingest needs --raw and --out")
     if args.job != "ingest" and not args.tables:
         parser.error("this job needs --tables")
+    if args.job == "sql" and not args.query:
+        parser.error("the sql job needs --query")
     if args.job.endswith("-jdbc") and not args.jdbc_url:
         parser.error("JDBC jobs need --jdbc-url")
     if not args.job.endswith("-jdbc") and not args.out:

@@ -38,3 +38,12 @@ def test_argument_checks():
         parse(["region-funnel-jdbc", "--tables", "/x"])
     with pytest.raises(SystemExit):
         parse(["ingest", "--out", "/x"])
+
+
+def test_sql_job_over_log_view(spark, sf01, tmp_path):
+    out = str(tmp_path / "sql")
+    query = "SELECT client, count(*) AS events FROM log GROUP BY client"
+    run(spark, parse(["sql", "--tables", sf01, "--query", query, "--format", "json", "--out", out]))
+    got = {(r.client, r.events) for r in spark.read.schema("client int, events long").json(out).collect()}
+    want = {(r.client, r["count"]) for r in spark.read.parquet(f"{sf01}/bid_log.parquet").groupBy("client").count().collect()}
+    assert got == want
