@@ -6,6 +6,9 @@ the same ``checkpoint`` and ``output`` folders to a later call to resume: it rea
 the files that arrived since. Without them, each call starts a fresh stream in new
 folders under the session's shared checkpoint folder.
 
+Pass ``compact=True`` to write a snapshot of the result after a run, so later reads
+skip the update batches it covers (see ``bidlens.streaming.updates``).
+
 No watermark is set: a late row always updates its own group (the hourly funnel counts
 a late row in the hour of its request time), which keeps the state as large as the
 number of groups - hours, regions or (user, tag) pairs.
@@ -23,7 +26,7 @@ from bidlens.operators import tags
 from bidlens.schema import EVENT_SCHEMA
 from bidlens.session import new_output_path
 from bidlens.sources import side_inputs, tables
-from bidlens.streaming.updates import current_result, run_updates
+from bidlens.streaming.updates import compact_updates, current_result, run_updates
 
 FUNNEL_TYPES = ", ".join(
     [f"{m} bigint" for m in fn.COUNT_METRICS] + [f"{m} double" for m in fn.MONEY_METRICS]
@@ -71,15 +74,17 @@ def region_funnel_stream(
     checkpoint: str | None = None,
     output: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Standard funnel per province and city over the events streamed from ``source``."""
     checkpoint, output = _folders(spark, "stream_region_funnel", checkpoint, output)
     events = event_stream(spark, source, max_files_per_trigger)
     keys = ["provincename", "cityname"]
+    schema = f"provincename string, cityname string, {FUNNEL_TYPES}"
     run_updates(fn.funnel(events, keys), checkpoint, output)
-    return current_result(
-        spark, output, keys, fn.METRICS, f"provincename string, cityname string, {FUNNEL_TYPES}"
-    )
+    if compact:
+        compact_updates(spark, output, keys, fn.METRICS, schema)
+    return current_result(spark, output, keys, fn.METRICS, schema)
 
 
 def hourly_funnel_stream(
@@ -88,13 +93,17 @@ def hourly_funnel_stream(
     checkpoint: str | None = None,
     output: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Standard funnel per request hour over streamed events; late rows join their own hour."""
     checkpoint, output = _folders(spark, "stream_hourly_funnel", checkpoint, output)
     events = event_stream(spark, source, max_files_per_trigger)
     report = fn.funnel(events, [request_hour("requestdate").alias("hour")])
+    schema = f"hour string, {FUNNEL_TYPES}"
     run_updates(report, checkpoint, output)
-    return current_result(spark, output, ["hour"], fn.METRICS, f"hour string, {FUNNEL_TYPES}")
+    if compact:
+        compact_updates(spark, output, ["hour"], fn.METRICS, schema)
+    return current_result(spark, output, ["hour"], fn.METRICS, schema)
 
 
 def user_profiles_stream(
@@ -105,16 +114,18 @@ def user_profiles_stream(
     checkpoint: str | None = None,
     output: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """``(user_key, tag, weight)`` profiles over streamed events with fixed side inputs."""
     checkpoint, output = _folders(spark, "stream_user_profiles", checkpoint, output)
     events = event_stream(spark, source, max_files_per_trigger)
     tag_rows = tags.event_tags(events, dictionary, stop_words)
     profiles = tag_rows.groupBy("user_key", "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
+    keys, schema = ["user_key", "tag"], "user_key string, tag string, weight bigint"
     run_updates(profiles, checkpoint, output)
-    return current_result(
-        spark, output, ["user_key", "tag"], ["weight"], "user_key string, tag string, weight bigint"
-    )
+    if compact:
+        compact_updates(spark, output, keys, ["weight"], schema)
+    return current_result(spark, output, keys, ["weight"], schema)
 
 
 def stream_region_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:

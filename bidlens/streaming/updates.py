@@ -7,6 +7,12 @@ only the keys it changed (update mode). ``foreachBatch`` appends those rows unde
 ``<output>/batch=<id>/run=<attempt>``; a replayed batch writes the same values again
 under a new attempt, so nothing is ever overwritten or deleted. The current result is
 the newest row of every key, read with one aggregation over the update log.
+
+A long-running stream can be compacted between runs: ``compact_updates`` writes the
+current result as a snapshot under ``<output>.snapshots/upto=<batch>/run=<attempt>``.
+Later reads start from the newest complete snapshot and only read the batches after
+it (the batch number is a partition column, so older batches are pruned, not listed
+row by row). Older snapshots and batches stay where they are.
 """
 
 from __future__ import annotations
@@ -18,15 +24,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch"
+SNAPSHOT_SUFFIX = ".snapshots"
+SUCCESS_MARKER = "_SUCCESS"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
     return fs.exists(hpath)
 
 
+def _latest_snapshot(spark: SparkSession, output: str) -> tuple[int, str] | None:
+    """``(batch, folder)`` of the newest snapshot whose write committed, if any."""
+    root = output + SNAPSHOT_SUFFIX
+    if not _exists(spark, root):
+        return None
+    fs, hpath = _fs(spark, root)
+    best = None
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("upto=")):
+            continue
+        upto = int(name.split("=", 1)[1])
+        for run in fs.listStatus(status.getPath()):
+            done = run.getPath().toString() + "/" + SUCCESS_MARKER
+            if run.isDirectory() and _exists(spark, done) and (best is None or upto > best[0]):
+                best = (upto, run.getPath().toString())
+    return best
+
+
 def _writer(output: str):
     def write_batch(updates: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex[:12]
@@ -64,14 +95,67 @@ def run_updates(
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
+def _versions(spark: SparkSession, output: str, keys, values, upto: int | None = None) -> DataFrame | None:
+    """Rows ``(keys, values, batch)`` from the newest snapshot and the batches after it."""
+    parts = []
+    snapshot = _latest_snapshot(spark, output)
+    start = -1
+    if snapshot is not None:
+        start, folder = snapshot
+        parts.append(
+            spark.read.parquet(folder).select(*keys, *values, F.lit(start).cast("long").alias(BATCH_COLUMN))
+        )
+    if _exists(spark, output):
+        log = spark.read.option("basePath", output).parquet(output)
+        newer = log.where(F.col(BATCH_COLUMN) > start)
+        if upto is not None:
+            newer = newer.where(F.col(BATCH_COLUMN) <= upto)
+        parts.append(newer.select(*keys, *values, F.col(BATCH_COLUMN).cast("long")))
+    if not parts:
+        return None
+    rows = parts[0]
+    for extra in parts[1:]:
+        rows = rows.unionByName(extra)
+    return rows
+
+
 def current_result(
-    spark: SparkSession, output: str, keys: Sequence[str], values: Sequence[str], schema: str
+    spark: SparkSession,
+    output: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    schema: str,
+    upto: int | None = None,
 ) -> DataFrame:
-    """The newest logged row of every key; ``schema`` (keys then values) when nothing ran yet."""
-    if not _exists(spark, output):
+    """The newest row of every key; ``schema`` (keys then values) when nothing ran yet."""
+    rows = _versions(spark, output, list(keys), list(values), upto)
+    if rows is None:
         return spark.createDataFrame([], schema)
-    log = spark.read.option("basePath", output).parquet(output)
-    latest = log.groupBy(*keys).agg(
+    latest = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest")
     )
     return latest.select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
+
+
+def compact_updates(
+    spark: SparkSession, output: str, keys: Sequence[str], values: Sequence[str], schema: str
+) -> int | None:
+    """Write the current result as a snapshot; returns the last batch it covers.
+
+    Run it while no stream writes to ``output`` (for example right after a run that
+    processed all available input). Returns None when there is nothing to compact.
+    """
+    if not _exists(spark, output):
+        return None
+    last = (
+        spark.read.option("basePath", output).parquet(output).agg(F.max(BATCH_COLUMN)).first()[0]
+    )
+    if last is None:
+        return None
+    snapshot = _latest_snapshot(spark, output)
+    if snapshot is not None and snapshot[0] >= last:
+        return snapshot[0]
+    result = current_result(spark, output, keys, values, schema, upto=last)
+    attempt = uuid.uuid4().hex[:12]
+    result.write.parquet(f"{output}{SNAPSHOT_SUFFIX}/upto={last}/run={attempt}")
+    return int(last)

@@ -83,3 +83,27 @@ def test_stream_starts_on_empty_folder(spark, sf01, tmp_path):
     result = jobs.region_funnel_stream(spark, str(source), checkpoint, output)
     batch = fn.funnel(tables.bid_log(spark, sf01), ["provincename", "cityname"])
     assert as_bag(result.collect()) == as_bag(batch.collect())
+
+
+def test_compacted_stream_reads_only_newer_batches(spark, sf01, tmp_path):
+    from bidlens.streaming.updates import SNAPSHOT_SUFFIX
+
+    source, staging = tmp_path / "incoming", tmp_path / "staging"
+    source.mkdir()
+    staging.mkdir()
+    files = _split_source(sf01, str(staging), 4)
+    checkpoint, output = str(tmp_path / "ckpt"), str(tmp_path / "out")
+    for f in files[:2]:
+        os.link(f, source / os.path.basename(f))
+    jobs.region_funnel_stream(spark, str(source), checkpoint, output, max_files_per_trigger=1, compact=True)
+    assert os.path.isdir(output + SNAPSHOT_SUFFIX)
+    for f in files[2:]:
+        os.link(f, source / os.path.basename(f))
+    result = jobs.region_funnel_stream(spark, str(source), checkpoint, output, max_files_per_trigger=1)
+    batch = fn.funnel(tables.bid_log(spark, sf01), ["provincename", "cityname"])
+    assert as_bag(result.collect()) == as_bag(batch.collect())
+    jvm = spark.sparkContext._jvm
+    mode = jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = result._jdf.queryExecution().explainString(mode)
+    pruned = [line for line in plan.splitlines() if line.startswith("PartitionFilters") and "batch" in line]
+    assert pruned and ">" in pruned[0]
