@@ -107,3 +107,26 @@ def test_compacted_stream_reads_only_newer_batches(spark, sf01, tmp_path):
     plan = result._jdf.queryExecution().explainString(mode)
     pruned = [line for line in plan.splitlines() if line.startswith("PartitionFilters") and "batch" in line]
     assert pruned and ">" in pruned[0]
+
+
+def test_profiles_stream_on_rocksdb_state(spark, sf01, tmp_path):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        source = tmp_path / "incoming"
+        source.mkdir()
+        _split_source(sf01, str(source), 2)
+        dictionary = side_inputs.app_dictionary(tables.app_dict_lines(spark, sf01))
+        stop = tables.stop_words(spark, sf01)
+        result = jobs.user_profiles_stream(
+            spark, str(source), dictionary, stop, str(tmp_path / "ckpt"), str(tmp_path / "out"),
+            max_files_per_trigger=1,
+        )
+        batch = profiles.user_profiles(tags.event_tags(tables.bid_log(spark, sf01), dictionary, stop))
+        assert as_bag(result.collect()) == as_bag(batch.collect())
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
