@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bidlens.operators import identity
 from bidlens.operators.profiles import distinct_estimate
 from bidlens.plans.sql_fragments import USER_KEY
-from bidlens.schema import EVENT_COLUMN_NAMES
+from bidlens.session import broadcast_if_small
 from bidlens.sources import tables
 
 
@@ -104,25 +105,51 @@ FROM (
 """
 
 
-def bid_log_repeat_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row: total rows, distinct rows over all 85 columns, and the repeats between them.
+def _row_fingerprint(events: DataFrame) -> Column:
+    """A 64-bit hash of all columns; equal rows (NULL = NULL, NaN = NaN, -0.0 = 0.0) hash equally."""
+    cols = []
+    for field in events.schema.fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        cols.append(c)
+    return F.xxhash64(*cols)
+
 
-    Grouping treats NULL as equal to NULL and NaN as equal to NaN. Each task drops its
-    local repeats before the shuffle; the exact distinct count needs one shuffle of the
-    remaining rows.
+def repeat_summary(events: DataFrame) -> DataFrame:
+    """``(total_rows, distinct_rows, repeated_rows)`` of a table, exactly.
+
+    Rows are first counted per 64-bit fingerprint, which shuffles 8 bytes a row. A
+    fingerprint seen once belongs to a row with no copy, so only rows whose fingerprint
+    repeats (true copies and hash collisions) are compared on all their columns; those
+    candidates reach the events through a size-checked broadcast semi-join, or a
+    shuffle join beyond the bound. NULL equals NULL and NaN equals NaN throughout.
     """
-    events = tables.bid_log(spark, tables_dir)
-    per_row = events.groupBy(*EVENT_COLUMN_NAMES).agg(F.count("*").alias("n"))
-    return per_row.agg(
-        F.coalesce(F.sum("n"), F.lit(0).cast("bigint")).alias("total_rows"),
-        F.count("*").alias("distinct_rows"),
-    ).select(
+    with_fp = events.withColumn("_fp", _row_fingerprint(events))
+    per_fp = with_fp.groupBy("_fp").agg(F.count("*").alias("n"))
+    repeated_fps = broadcast_if_small(per_fp.where(F.col("n") > 1).select("_fp"))
+    candidates = with_fp.join(repeated_fps, "_fp", "left_semi")
+    distinct_candidates = candidates.groupBy(*events.columns).agg(F.count("*").alias("n"))
+    zero = F.lit(0).cast("bigint")
+    parts = per_fp.agg(
+        F.sum("n").alias("rows"), F.count_if(F.col("n") == 1).alias("distinct")
+    ).unionByName(distinct_candidates.agg(zero.alias("rows"), F.count("*").alias("distinct")))
+    totals = parts.agg(
+        F.coalesce(F.sum("rows"), zero).cast("bigint").alias("total_rows"),
+        F.coalesce(F.sum("distinct"), zero).cast("bigint").alias("distinct_rows"),
+    )
+    return totals.select(
         "total_rows",
         "distinct_rows",
         (F.col("total_rows") - F.col("distinct_rows")).alias("repeated_rows"),
     )
 
 
+def bid_log_repeat_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: total rows, distinct rows over all 85 columns, and the repeats between them."""
+    return repeat_summary(tables.bid_log(spark, tables_dir))
+
+
 BID_LOG_REPEAT_SUMMARY_SQL = """
 SELECT total_rows, distinct_rows, total_rows - distinct_rows AS repeated_rows
 FROM (SELECT CAST(count(*) AS BIGINT) AS total_rows FROM bid_log),

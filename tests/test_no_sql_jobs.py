@@ -128,3 +128,25 @@ def test_log_sql_matches_duckdb(spark, sf01):
 def test_nan_money_in_flags(spark, odd):
     rows = reports.bid_outcome_flags(spark, odd).collect()
     assert all(not math.isnan(r.win_spend) and not math.isnan(r.ad_payment) for r in rows)
+
+
+def test_repeat_summary_counts_exactly_with_fingerprint_clashes(spark):
+    from bidlens.plans.audience import repeat_summary
+
+    nan = float("nan")
+    rows = [
+        ("a", None, 1.0),
+        (None, "a", 1.0),  # hashes like the row above when NULLs are skipped, yet differs
+        ("a", None, 1.0),
+        ("b", "c", nan),
+        ("b", "c", nan),
+        ("b", "c", 0.0),
+        ("b", "c", -0.0),
+        (None, None, None),
+        (None, None, None),
+        ("d", "e", 2.5),
+    ]
+    df = spark.createDataFrame(rows, "x string, y string, z double")
+    got = repeat_summary(df).first()
+    # Distinct: (a,NULL,1), (NULL,a,1), (b,c,NaN), (b,c,0.0), (NULL,NULL,NULL), (d,e,2.5).
+    assert tuple(got) == (10, 6, 4)
