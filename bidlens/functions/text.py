@@ -62,11 +62,12 @@ def lenient_double(c: Column | str) -> Column:
     """Parse text as a double; anything ``Double.parseDouble`` rejects gives 0.0."""
     s = F.regexp_replace(_col(c), _JAVA_TRIM, "")
     digits = F.regexp_replace(s, r"[fFdD]\z", "")
+    # The patterns exclude each other; the common decimal form is tested first.
     parsed = (
-        F.when(s.rlike(_JAVA_NAN), F.lit(float("nan")))
+        F.when(s.rlike(_JAVA_DECIMAL), digits.try_cast("double"))
+        .when(s.rlike(_JAVA_NAN), F.lit(float("nan")))
         .when(s.rlike(_JAVA_POS_INF), F.lit(float("inf")))
         .when(s.rlike(_JAVA_NEG_INF), F.lit(float("-inf")))
-        .when(s.rlike(_JAVA_DECIMAL), digits.try_cast("double"))
     )
     return F.coalesce(parsed, F.lit(0.0))
 
