@@ -17,6 +17,7 @@ def test_text_job_writes_lines(spark, sf01, tmp_path):
 
 
 def test_ingest_job_with_quarantine(spark, tmp_path):
+    # Two made-up raw lines: one empty event and one deliberately cut short.
     raw = tmp_path / "raw.log"
     raw.write_text("," * 84 + "\nshort,line\n", encoding="utf-8")
     out, rejected = str(tmp_path / "events"), str(tmp_path / "rejected")

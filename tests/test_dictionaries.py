@@ -10,7 +10,8 @@ from bidlens.operators import app_names
 from bidlens.plans.dictionaries import merge_app_store
 from bidlens.sources.side_inputs import app_dictionary, read_text_lines, stop_word_set
 
-# Dictionary export lines: number, name, category, package, appid, ...
+# Made-up dictionary export lines (number, name, category, package, appid, ...), some
+# deliberately short or repeated.
 DICT_LINES = [
     "x\tNews\tx\tx\ta1",
     "x\tGame\tx\tx\ta2\textra",

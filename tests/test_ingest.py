@@ -25,6 +25,7 @@ def _lines_df(spark, lines):
 
 
 def test_field_counts(spark):
+    # Made-up log lines, several deliberately malformed, for the test.
     full = _line({"sessionid": "s1"})
     lines = [
         "",                                   # one field: dropped
@@ -56,6 +57,7 @@ def test_every_line_accounted_for_once(spark, sf01):
 
 
 def test_lenient_fields(spark):
+    # A made-up line whose numbers are written in odd ways on purpose.
     line = _line({"adorderid": "+7", "requestmode": "007", "client": " 7", "winprice": " 7",
                   "adpayment": "1.5f", "bidprice": "nan", "adprice": "NaN", "rate": "1e3"})
     row = typed_events(_lines_df(spark, [line])).first()

@@ -9,6 +9,7 @@ from bidlens.operators import profiles, tags
 from bidlens.schema import EVENT_SCHEMA
 from bidlens.sources.side_inputs import app_dictionary
 
+# Made-up dictionary export lines for the test.
 DICT_LINES = [
     "x\tNews\tx\tx\ta1",
     "x\tGame\tx\tx\ta2\textra",
