@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bidlens.functions.dates import request_day
 from bidlens.operators import identity
 from bidlens.operators.profiles import distinct_estimate
-from bidlens.plans.sql_fragments import USER_KEY
+from bidlens.plans.sql_fragments import USER_KEY, VALID_REQUEST_TIME
 from bidlens.session import broadcast_if_small
 from bidlens.sources import tables
 
@@ -105,6 +106,30 @@ FROM (
 """
 
 
+def user_activity_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user key: distinct valid request days, and the first and last of them.
+
+    Events without a user key or with an invalid request time are left out. The days
+    are reduced per ``(user, day)`` before the per-user step, so a heavy user costs one
+    row per day and task.
+    """
+    events = tables.bid_log(spark, tables_dir).select(
+        identity.user_key().alias("user_key"), request_day("requestdate").alias("day")
+    )
+    per_day = events.where(F.col("user_key").isNotNull() & F.col("day").isNotNull()).distinct()
+    return per_day.groupBy("user_key").agg(
+        F.count("*").alias("active_days"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
+    )
+
+
+USER_ACTIVITY_DAYS_SQL = f"""
+SELECT k AS user_key, CAST(count(DISTINCT d) AS BIGINT) AS active_days, min(d) AS first_day, max(d) AS last_day
+FROM (
+  SELECT {USER_KEY} AS k, substr(requestdate, 1, 10) AS d FROM bid_log WHERE {VALID_REQUEST_TIME}
+) WHERE k IS NOT NULL GROUP BY k
+"""
+
+
 def _row_fingerprint(events: DataFrame) -> Column:
     """A 64-bit hash of all columns; equal rows (NULL = NULL, NaN = NaN, -0.0 = 0.0) hash equally."""
     cols = []
