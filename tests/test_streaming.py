@@ -130,3 +130,27 @@ def test_profiles_stream_on_rocksdb_state(spark, sf01, tmp_path):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, previous)
+
+
+def test_streaming_ingest_equals_batch_and_resumes(spark, sf01, tmp_path):
+    from bidlens.sources import raw_log
+    from bidlens.streaming.ingest import ingest_stream
+
+    lines = pq.read_table(tables.table_path(sf01, tables.LOG_LINES))
+    source = tmp_path / "lines"
+    source.mkdir()
+    half = lines.num_rows // 2
+    pq.write_table(lines.slice(0, half), str(source / "part-000.parquet"))
+    folders = dict(
+        events_out=str(tmp_path / "events"),
+        rejected_out=str(tmp_path / "rejected"),
+        checkpoint=str(tmp_path / "ckpt"),
+    )
+    ingest_stream(spark, str(source), **folders)
+    pq.write_table(lines.slice(half), str(source / "part-001.parquet"))
+    events, rejected = ingest_stream(spark, str(source), **folders)
+    # A run with nothing new adds nothing.
+    events, rejected = ingest_stream(spark, str(source), **folders)
+    stored = tables.log_lines(spark, sf01)
+    assert as_bag(events.collect()) == as_bag(raw_log.typed_events(stored).collect())
+    assert as_bag(rejected.collect()) == as_bag(raw_log.rejected_lines(stored).collect())
