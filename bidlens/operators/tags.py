@@ -223,6 +223,7 @@ def keyword_words(events: DataFrame, stop_words: DataFrame) -> DataFrame:
 
     Segments are not length-filtered here; NULL keyword lists give no rows.
     """
-    words = events.select("sessionid", F.explode(F.split("keywords", "\\|", -1)).alias("word"))
+    segments = F.split(F.col("keywords"), "\\" + KEYWORD_SEPARATOR, -1)
+    words = events.select("sessionid", F.explode(segments).alias("word"))
     stop = broadcast_if_small(stop_words.select(F.col("word").alias("_stop")).distinct())
     return words.join(stop, words["word"] == stop["_stop"], "left_anti")
