@@ -48,3 +48,52 @@ def test_sql_job_over_log_view(spark, sf01, tmp_path):
     got = {(r.client, r.events) for r in spark.read.schema("client int, events long").json(out).collect()}
     want = {(r.client, r["count"]) for r in spark.read.parquet(f"{sf01}/bid_log.parquet").groupBy("client").count().collect()}
     assert got == want
+
+
+FILE_JOBS = [
+    "region-count-json",
+    "region-funnel-text",
+    "channel-funnel-text",
+    "app-funnel-text",
+    "app-funnel-stored-text",
+    "publish-app-dictionary",
+    "user-profile-text",
+    "user-profiles",
+]
+
+
+@pytest.mark.parametrize("job", FILE_JOBS)
+def test_every_file_job_writes_output(spark, sf001, tmp_path, job):
+    out = str(tmp_path / "out")
+    run(spark, parse([job, "--tables", sf001, "--out", out]))
+    if job in ("region-count-json",):
+        assert spark.read.json(out).count() > 0
+    elif job in ("publish-app-dictionary", "user-profiles"):
+        assert spark.read.parquet(out).count() > 0
+    else:
+        assert spark.read.text(out).count() > 0
+
+
+@pytest.mark.parametrize(
+    "job,table",
+    [
+        ("region-count-jdbc", "rpt_pc_count"),
+        ("region-funnel-jdbc", "rpt_ll"),
+        ("carrier-funnel-jdbc", "equipment1"),
+        ("network-funnel-jdbc", "equipment2"),
+        ("device-type-funnel-jdbc", "equipment3"),
+        ("os-funnel-jdbc", "equipment4"),
+    ],
+)
+def test_every_jdbc_job_targets_its_table(spark, sf001, monkeypatch, job, table):
+    import bidlens.__main__ as cli
+
+    seen = []
+    monkeypatch.setattr(cli, "write_jdbc", lambda df, url, tbl, props, mode: seen.append((url, tbl, props, mode)))
+    monkeypatch.setenv("BIDLENS_TEST_PASSWORD", "not-a-real-password")  # made up for the test
+    run(
+        spark,
+        parse([job, "--tables", sf001, "--jdbc-url", "jdbc:example://db/ads", "--jdbc-user", "reporter",
+               "--jdbc-password-env", "BIDLENS_TEST_PASSWORD"]),
+    )
+    assert seen == [("jdbc:example://db/ads", table, {"user": "reporter", "password": "not-a-real-password"}, "append")]
