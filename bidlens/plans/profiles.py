@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidlens.functions.dates import request_day
-
 from bidlens.operators import linking, profiles, tags
 from bidlens.plans.sql_fragments import (
     APP_DICTIONARY,
@@ -37,7 +36,7 @@ def _rule_job(rule: str):
         events, dictionary, stop = _inputs(spark, tables_dir)
         return tags.tags_by_rule(events, rule, dictionary, stop)
 
-    job.__name__ = f"tag_{rule}"
+    job.__name__ = job.__qualname__ = f"tag_{rule}"
     job.__doc__ = f"``(sessionid, tag, weight)`` of the {rule.replace('_', ' ')} rule for every event."
     return job
 
