@@ -95,7 +95,15 @@ def run_updates(
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
-def _versions(spark: SparkSession, output: str, keys, values, upto: int | None = None) -> DataFrame | None:
+def _log(spark: SparkSession, output: str, schema: str) -> DataFrame:
+    """The update log, read with its known layout so empty attempt folders cannot upset it."""
+    layout = f"{schema}, {BATCH_COLUMN} int, run string"
+    return spark.read.schema(layout).option("basePath", output).parquet(output)
+
+
+def _versions(
+    spark: SparkSession, output: str, keys, values, schema: str, upto: int | None = None
+) -> DataFrame | None:
     """Rows ``(keys, values, batch)`` from the newest snapshot and the batches after it."""
     parts = []
     snapshot = _latest_snapshot(spark, output)
@@ -103,10 +111,12 @@ def _versions(spark: SparkSession, output: str, keys, values, upto: int | None =
     if snapshot is not None:
         start, folder = snapshot
         parts.append(
-            spark.read.parquet(folder).select(*keys, *values, F.lit(start).cast("long").alias(BATCH_COLUMN))
+            spark.read.schema(schema)
+            .parquet(folder)
+            .select(*keys, *values, F.lit(start).cast("long").alias(BATCH_COLUMN))
         )
     if _exists(spark, output):
-        log = spark.read.option("basePath", output).parquet(output)
+        log = _log(spark, output, schema)
         newer = log.where(F.col(BATCH_COLUMN) > start)
         if upto is not None:
             newer = newer.where(F.col(BATCH_COLUMN) <= upto)
@@ -128,7 +138,7 @@ def current_result(
     upto: int | None = None,
 ) -> DataFrame:
     """The newest row of every key; ``schema`` (keys then values) when nothing ran yet."""
-    rows = _versions(spark, output, list(keys), list(values), upto)
+    rows = _versions(spark, output, list(keys), list(values), schema, upto)
     if rows is None:
         return spark.createDataFrame([], schema)
     latest = rows.groupBy(*keys).agg(
@@ -147,9 +157,7 @@ def compact_updates(
     """
     if not _exists(spark, output):
         return None
-    last = (
-        spark.read.option("basePath", output).parquet(output).agg(F.max(BATCH_COLUMN)).first()[0]
-    )
+    last = _log(spark, output, schema).agg(F.max(BATCH_COLUMN)).first()[0]
     if last is None:
         return None
     snapshot = _latest_snapshot(spark, output)

@@ -154,3 +154,15 @@ def test_streaming_ingest_equals_batch_and_resumes(spark, sf01, tmp_path):
     stored = tables.log_lines(spark, sf01)
     assert as_bag(events.collect()) == as_bag(raw_log.typed_events(stored).collect())
     assert as_bag(rejected.collect()) == as_bag(raw_log.rejected_lines(stored).collect())
+
+
+def test_result_reader_ignores_interrupted_attempts(spark, sf01, tmp_path):
+    source = tmp_path / "incoming"
+    source.mkdir()
+    _split_source(sf01, str(source), 2)
+    checkpoint, output = str(tmp_path / "ckpt"), str(tmp_path / "out")
+    first = jobs.region_funnel_stream(spark, str(source), checkpoint, output)
+    # An attempt that died before committing leaves only a temporary folder behind.
+    (tmp_path / "out" / "batch=99" / "run=interrupted" / "_temporary" / "0").mkdir(parents=True)
+    again = jobs.region_funnel_stream(spark, str(source), checkpoint, output)
+    assert as_bag(again.collect()) == as_bag(first.collect())
