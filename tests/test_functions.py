@@ -51,9 +51,9 @@ def test_lenient_numbers(spark):
         ("", False),
         (" ", False),
         ("\t", False),
-        ("　", False),
-        (" 　\t", False),
-        (" ", True),  # Java does not count the no-break space as white space
+        ("\u3000", False),
+        (" \u3000\t", False),
+        ("\u00a0", True),  # Java does not count the no-break space as white space
         ("a", True),
         (" a ", True),
     ],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import unicodedata
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,10 +15,17 @@ from bidlens.sources import tables
 
 
 def _java_blank(text) -> bool:
+    """NULL, or only characters the JVM counts as white space (no-break spaces are not)."""
     if text is None:
         return True
-    spaces = set("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f               　")
-    return all(ch in spaces for ch in text)
+    controls = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f"
+
+    def space(ch):
+        if ch in "\u00a0\u2007\u202f":
+            return False
+        return ch in controls or unicodedata.category(ch) in ("Zs", "Zl", "Zp")
+
+    return all(space(ch) for ch in text)
 
 
 def brute_force_persons(path: str) -> dict[str, str]:
@@ -68,7 +76,7 @@ def test_long_chain_and_hot_node(spark):
 
 
 def test_blank_ids_are_not_nodes(spark):
-    df = spark.createDataFrame([(" ", "　", "z")], "imei string, mac string, idfa string")
+    df = spark.createDataFrame([(" ", "\u3000", "z")], "imei string, mac string, idfa string")
     for c, _ in ID_PREFIXES:
         if c not in ("imei", "mac", "idfa"):
             df = df.withColumn(c, F.lit(None).cast("string"))
