@@ -141,11 +141,9 @@ FUNNEL_ALL_DIMENSIONS_SQL = " UNION ALL ".join(
 )
 
 
-def funnel_region_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Standard funnel per city, with province subtotals and a grand total (``level``)."""
-    events = _events(spark, tables_dir)
+def _region_rollup(events: DataFrame, rules: str) -> DataFrame:
     grouped = events.rollup("provincename", "cityname").agg(
-        F.grouping_id().alias("_gid"), *fn.funnel_aggregates()
+        F.grouping_id().alias("_gid"), *fn.funnel_aggregates(rules)
     )
     level = (
         F.when(F.col("_gid") == 0, F.lit("city"))
@@ -155,6 +153,25 @@ def funnel_region_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grouped.select(level.alias("level"), "provincename", "cityname", *fn.METRICS)
 
 
+def funnel_region_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standard funnel per city, with province subtotals and a grand total (``level``)."""
+    return _region_rollup(_events(spark, tables_dir), fn.STANDARD)
+
+
+def funnel_region_rollup_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As-written funnel per city, with province subtotals and a grand total (``level``)."""
+    return _region_rollup(_events(spark, tables_dir), fn.AS_WRITTEN)
+
+
+FUNNEL_REGION_ROLLUP_AS_WRITTEN_SQL = f"""
+SELECT 'city' AS level, provincename, cityname, {AS_WRITTEN_FUNNEL} FROM bid_log GROUP BY provincename, cityname
+UNION ALL
+SELECT 'province', provincename, NULL, {AS_WRITTEN_FUNNEL} FROM bid_log GROUP BY provincename
+UNION ALL
+SELECT 'total', NULL, NULL, {AS_WRITTEN_FUNNEL} FROM bid_log
+"""
+
+
 FUNNEL_REGION_ROLLUP_SQL = f"""
 SELECT 'city' AS level, provincename, cityname, {STANDARD_FUNNEL} FROM bid_log GROUP BY provincename, cityname
 UNION ALL

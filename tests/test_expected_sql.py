@@ -22,6 +22,7 @@ CHECKED = [
     (reports.funnel_by_app_stored_as_written, reports.FUNNEL_BY_APP_STORED_AS_WRITTEN_SQL),
     (reports.funnel_all_dimensions, reports.FUNNEL_ALL_DIMENSIONS_SQL),
     (reports.funnel_region_rollup, reports.FUNNEL_REGION_ROLLUP_SQL),
+    (reports.funnel_region_rollup_as_written, reports.FUNNEL_REGION_ROLLUP_AS_WRITTEN_SQL),
     (reports.funnel_totals, reports.FUNNEL_TOTALS_SQL),
     (reports.funnel_rates_by_channel, reports.FUNNEL_RATES_BY_CHANNEL_SQL),
     (reports.funnel_by_hour, reports.FUNNEL_BY_HOUR_SQL),
