@@ -68,6 +68,7 @@ def _jdbc(df: DataFrame, table: str, args) -> None:
 
 
 def run(spark: SparkSession, args) -> None:
+    """Run the job named in ``args`` in ``spark``."""
     job = args.job
     if job == "ingest":
         lines = raw_log.read_log_text(spark, args.raw)
@@ -132,6 +133,7 @@ JOBS = [
 
 
 def parse(argv: list[str]) -> argparse.Namespace:
+    """Parse and check command-line arguments."""
     parser = argparse.ArgumentParser(prog="bidlens", description="Run one bidlens batch job.")
     parser.add_argument("job", choices=JOBS)
     parser.add_argument("--tables", help="folder of stored tables")
@@ -162,6 +164,7 @@ def parse(argv: list[str]) -> argparse.Namespace:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Entry point: parse arguments, get a session and run the job."""
     args = parse(sys.argv[1:] if argv is None else argv)
     spark = SparkSession.builder.appName(f"bidlens {args.job}").getOrCreate()
     run(spark, args)

@@ -95,22 +95,27 @@ def app_tag() -> Column:
 
 
 def os_tag() -> Column:
+    """OS code 1, 2 or 3 to its tag; every other code, NULL included, to the fallback tag."""
     return _code_table("client", OS_TAGS, OS_OTHER)
 
 
 def network_tag() -> Column:
+    """Network type name to its tag, case-sensitively; anything else to the fallback tag."""
     return _code_table("networkmannername", NETWORK_TAGS, NETWORK_OTHER)
 
 
 def carrier_tag() -> Column:
+    """Carrier name to its tag; anything else, '' and NULL included, to the fallback tag."""
     return _code_table("ispname", CARRIER_TAGS, CARRIER_OTHER)
 
 
 def province_tag() -> Column:
+    """``ZP`` + the province name when it is not blank."""
     return _prefixed_if_not_blank("ZP", "provincename")
 
 
 def city_tag() -> Column:
+    """``ZC`` + the city name when it is not blank."""
     return _prefixed_if_not_blank("ZC", "cityname")
 
 

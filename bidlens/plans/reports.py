@@ -242,6 +242,7 @@ FROM bid_log GROUP BY 1, 2
 
 
 def request_stage_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event: raw, valid and ad request as 0/1 under the standard rules."""
     return fn.request_stage_flags(_events(spark, tables_dir), fn.STANDARD)
 
 
@@ -255,6 +256,7 @@ FROM bid_log
 
 
 def request_stage_flags_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event: raw, valid and ad request as 0/1 the way the text reports count them."""
     return fn.request_stage_flags(_events(spark, tables_dir), fn.AS_WRITTEN)
 
 
@@ -268,6 +270,7 @@ FROM bid_log
 
 
 def bid_outcome_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event: bid and win as 0/1 and the scaled win price and payment (standard rules)."""
     return fn.bid_outcome_flags(_events(spark, tables_dir), fn.STANDARD)
 
 
@@ -284,6 +287,7 @@ FROM bid_log
 
 
 def bid_outcome_flags_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event: bid and win as 0/1 and the scaled prices the way the text reports count them."""
     return fn.bid_outcome_flags(_events(spark, tables_dir), fn.AS_WRITTEN)
 
 
@@ -301,6 +305,7 @@ FROM bid_log
 
 
 def impression_click_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event: effective impression and click as 0/1 under the standard rules."""
     return fn.impression_click_flags(_events(spark, tables_dir), fn.STANDARD)
 
 
@@ -313,6 +318,7 @@ FROM bid_log
 
 
 def impression_click_flags_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event: impression and click as 0/1 the way the text reports count them."""
     return fn.impression_click_flags(_events(spark, tables_dir), fn.AS_WRITTEN)
 
 

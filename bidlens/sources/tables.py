@@ -17,6 +17,7 @@ STOP_WORDS = "stop_words"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of the stored table ``name`` inside ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
