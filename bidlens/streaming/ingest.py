@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from bidlens.session import new_output_path
 from bidlens.sources import raw_log, tables
+from bidlens.streaming.jobs import FILES_PER_TRIGGER
 
 # Layout of a stored table of raw log lines.
 LOG_LINE_SCHEMA = StructType(
@@ -59,7 +60,7 @@ def ingest_stream(
     events_out: str,
     rejected_out: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> tuple[DataFrame, DataFrame]:
     """Ingest every line available under ``source``; returns (events, rejected) as written.
 

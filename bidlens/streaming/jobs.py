@@ -28,6 +28,10 @@ from bidlens.session import new_output_path
 from bidlens.sources import side_inputs, tables
 from bidlens.streaming.updates import compact_updates, current_result, run_updates
 
+# Files read per micro-batch, so a first run over a large folder is split into batches
+# of bounded size instead of one batch holding everything.
+FILES_PER_TRIGGER = 1000
+
 FUNNEL_TYPES = ", ".join(
     [f"{m} bigint" for m in fn.COUNT_METRICS] + [f"{m} double" for m in fn.MONEY_METRICS]
 )
@@ -73,7 +77,7 @@ def region_funnel_stream(
     source: str,
     checkpoint: str | None = None,
     output: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
     compact: bool = False,
 ) -> DataFrame:
     """Standard funnel per province and city over the events streamed from ``source``."""
@@ -92,7 +96,7 @@ def hourly_funnel_stream(
     source: str,
     checkpoint: str | None = None,
     output: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
     compact: bool = False,
 ) -> DataFrame:
     """Standard funnel per request hour over streamed events; late rows join their own hour."""
@@ -113,7 +117,7 @@ def user_profiles_stream(
     stop_words: DataFrame,
     checkpoint: str | None = None,
     output: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
     compact: bool = False,
 ) -> DataFrame:
     """``(user_key, tag, weight)`` profiles over streamed events with fixed side inputs."""
