@@ -29,21 +29,33 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def _configured_dir(spark: SparkSession) -> str | None:
+    return spark.conf.get(CHECKPOINT_DIR_CONF, None) or None
+
+
+def _context_dir(spark: SparkSession) -> str | None:
+    return spark.sparkContext.getCheckpointDir()
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, made and registered if missing in local mode."""
-    configured = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    """The session's shared checkpoint folder.
+
+    Taken from ``spark.checkpoint.dir``, else from a folder already given to
+    ``SparkContext.setCheckpointDir``. A local session with neither gets a fresh private
+    folder; a cluster session with neither is refused.
+    """
+    configured = _configured_dir(spark)
     if configured:
-        if spark.sparkContext.getCheckpointDir() is None:
+        if _context_dir(spark) is None:
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    existing = _context_dir(spark)
+    if existing:
+        return existing.rstrip("/")
     if not _is_local(spark):
-        raise ValueError(
-            f"set {CHECKPOINT_DIR_CONF} to a folder that all executors share"
-        )
-    made = tempfile.mkdtemp(prefix="bidlens-")
-    spark.conf.set(CHECKPOINT_DIR_CONF, made)
-    spark.sparkContext.setCheckpointDir(made)
-    return made
+        raise ValueError(f"set {CHECKPOINT_DIR_CONF} to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="bidlens-"))
+    return _context_dir(spark).rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
