@@ -42,3 +42,33 @@ def test_broadcast_bounds(spark):
     assert "broadcast" not in refused._jdf.queryExecution().analyzed().toString().lower()
     refused_bytes = session.broadcast_if_small(spark.range(1000), max_rows=10_000, max_bytes=100)
     assert "broadcast" not in refused_bytes._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_local_session_without_any_checkpoint_setting(sf001, tmp_path):
+    """A fresh local session with no shared folder configured still checkpoints and writes."""
+    import os
+    import subprocess
+    import sys
+
+    conf_dir = tmp_path / "conf"
+    conf_dir.mkdir()
+    (conf_dir / "spark-defaults.conf").write_text("spark.ui.enabled false\n")
+    script = (
+        "import sys\n"
+        "from pyspark.sql import SparkSession\n"
+        "from bidlens import session\n"
+        "from bidlens.plans import profiles, report_jobs\n"
+        "spark = SparkSession.builder.master('local[2]').getOrCreate()\n"
+        "assert spark.conf.get('spark.checkpoint.dir', None) is None\n"
+        "print(session.shared_dir(spark))\n"
+        "print(profiles.linked_user_keys(spark, sys.argv[1]).count())\n"
+        "print(report_jobs.region_count_json(spark, sys.argv[1]).count())\n"
+    )
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, SPARK_CONF_DIR=str(conf_dir), PYTHONPATH=repo)
+    done = subprocess.run(
+        [sys.executable, "-c", script, sf001], env=env, capture_output=True, text=True, timeout=600
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    folder, links, regions = done.stdout.split()
+    assert "bidlens-" in folder and int(links) > 0 and int(regions) > 0
