@@ -10,7 +10,7 @@ from bidlens.functions.dates import request_day
 from bidlens.operators import identity
 from bidlens.operators.profiles import distinct_estimate
 from bidlens.plans.sql_fragments import USER_KEY, VALID_REQUEST_TIME
-from bidlens.session import broadcast_if_small
+from bidlens.session import fits_broadcast
 from bidlens.sources import tables
 
 
@@ -141,19 +141,37 @@ def _row_fingerprint(events: DataFrame) -> Column:
     return F.xxhash64(*cols)
 
 
+def _plain_repeat_summary(events: DataFrame) -> DataFrame:
+    per_row = events.groupBy(*events.columns).agg(F.count("*").alias("n"))
+    totals = per_row.agg(
+        F.coalesce(F.sum("n"), F.lit(0).cast("bigint")).cast("bigint").alias("total_rows"),
+        F.count("*").alias("distinct_rows"),
+    )
+    return totals.select(
+        "total_rows",
+        "distinct_rows",
+        (F.col("total_rows") - F.col("distinct_rows")).alias("repeated_rows"),
+    )
+
+
 def repeat_summary(events: DataFrame) -> DataFrame:
     """``(total_rows, distinct_rows, repeated_rows)`` of a table, exactly.
 
     Rows are first counted per 64-bit fingerprint, which shuffles 8 bytes a row. A
     fingerprint seen once belongs to a row with no copy, so only rows whose fingerprint
     repeats (true copies and hash collisions) are compared on all their columns; those
-    candidates reach the events through a size-checked broadcast semi-join, or a
-    shuffle join beyond the bound. NULL equals NULL and NaN equals NaN throughout.
+    candidates reach the events through a size-checked broadcast semi-join. When the
+    repeating fingerprints are too many to broadcast, copies are common and a single
+    exact distinct over all columns is cheaper, so that is used instead. NULL equals
+    NULL and NaN equals NaN throughout.
     """
     with_fp = events.withColumn("_fp", _row_fingerprint(events))
     per_fp = with_fp.groupBy("_fp").agg(F.count("*").alias("n"))
-    repeated_fps = broadcast_if_small(per_fp.where(F.col("n") > 1).select("_fp"))
-    candidates = with_fp.join(repeated_fps, "_fp", "left_semi")
+    repeated_fps = fits_broadcast(per_fp.where(F.col("n") > 1).select("_fp"))
+    if repeated_fps is None:
+        # Copies are too common for the two phases to pay off: one exact distinct instead.
+        return _plain_repeat_summary(events)
+    candidates = with_fp.join(F.broadcast(repeated_fps), "_fp", "left_semi")
     distinct_candidates = candidates.groupBy(*events.columns).agg(F.count("*").alias("n"))
     zero = F.lit(0).cast("bigint")
     parts = per_fp.agg(

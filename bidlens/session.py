@@ -70,18 +70,14 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(
+def fits_broadcast(
     df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None
-) -> DataFrame:
-    """Hint a broadcast of ``df`` only after measuring that it is small.
+) -> DataFrame | None:
+    """The persisted ``df`` when it is within the broadcast bounds, else None.
 
-    Side inputs such as the app dictionary or the stop-word list are small in every
-    deployment seen so far, but nothing guarantees it. The side is persisted, then one
-    job counts its rows and the bytes of their JSON form with a parallel partial
-    aggregate (one row reaches the driver). Within both bounds the persisted copy is
-    broadcast, so the check and the join compute the side input once. Beyond them the
-    copy is released and the join is left to the planner, which shuffles both sides and
-    lets adaptive execution split skewed keys.
+    One job counts the rows and the bytes of their JSON form with a parallel partial
+    aggregate (one row reaches the driver). Beyond the bounds the persisted copy is
+    released again.
     """
     spark = df.sparkSession
     if max_rows is None:
@@ -93,6 +89,21 @@ def broadcast_if_small(
         F.count("*"), F.sum(F.octet_length(F.to_json(F.struct(*df.columns))))
     ).first()
     if rows <= max_rows and (size or 0) <= max_bytes:
-        return F.broadcast(kept)
+        return kept
     kept.unpersist()
-    return df
+    return None
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None
+) -> DataFrame:
+    """Hint a broadcast of ``df`` only after measuring that it is small.
+
+    Side inputs such as the app dictionary or the stop-word list are small in every
+    deployment seen so far, but nothing guarantees it. Within the bounds of
+    ``fits_broadcast`` the persisted copy is broadcast, so the check and the join compute
+    the side input once. Beyond them the join is left to the planner, which shuffles
+    both sides and lets adaptive execution split skewed keys.
+    """
+    small = fits_broadcast(df, max_rows, max_bytes)
+    return df if small is None else F.broadcast(small)
