@@ -4,7 +4,9 @@ Every job reads a folder of stored tables (``bid_log.parquet``, ``app_dict_lines
 ...) and writes its result to the path given with ``--out`` (a new folder), or to the
 configured JDBC database for the ``*-jdbc`` jobs. Raw text side inputs can be used
 instead of the stored ones with ``--dictionary-text`` and ``--stop-words-text``. The
-``sql`` job runs caller SQL over the event table registered as the view ``log``.
+``sql`` job runs caller SQL over the event table registered as the view ``log``; the
+``funnel`` job reports the nine metrics by any event columns (``--keys``) under either
+rule set (``--rules``).
 
 Examples::
 
@@ -103,6 +105,15 @@ def run(spark: SparkSession, args) -> None:
     elif job == "user-profile-text":
         tag_rows = tags.event_tags(events, _dictionary(spark, args), _stop_words(spark, args))
         write_text(profiles.profile_lines(profiles.user_profiles(tag_rows)), args.out)
+    elif job == "funnel":
+        keys = [k.strip() for k in args.keys.split(",") if k.strip()]
+        report = fn.funnel(events, keys, args.rules)
+        if args.format == "text":
+            write_text(funnel_lines(report, keys), args.out)
+        elif args.format == "json":
+            write_json_single_file(report, args.out)
+        else:
+            write_parquet(report, args.out)
     elif job == "sql":
         result = reports.sql_over_log(events, args.query)
         if args.format == "json":
@@ -129,6 +140,7 @@ JOBS = [
     "user-profile-text",
     "user-profiles",
     "sql",
+    "funnel",
 ]
 
 
@@ -148,7 +160,11 @@ def parse(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--jdbc-driver")
     parser.add_argument("--mode", default=APPEND, help="JDBC save mode (default append)")
     parser.add_argument("--query", help="SQL over the event table, registered as the view log (sql job)")
-    parser.add_argument("--format", choices=["parquet", "json"], default="parquet", help="output of the sql job")
+    parser.add_argument(
+        "--format", choices=["parquet", "json", "text"], default="parquet", help="output of the sql and funnel jobs"
+    )
+    parser.add_argument("--keys", help="comma-separated event columns to group the funnel job by")
+    parser.add_argument("--rules", choices=list(fn.RULE_SETS), default=fn.STANDARD, help="funnel rule set")
     args = parser.parse_args(argv)
     if args.job == "ingest" and not (args.raw and args.out):
         parser.error("ingest needs --raw and --out")
@@ -156,6 +172,10 @@ def parse(argv: list[str]) -> argparse.Namespace:
         parser.error("this job needs --tables")
     if args.job == "sql" and not args.query:
         parser.error("the sql job needs --query")
+    if args.job == "sql" and args.format == "text":
+        parser.error("the sql job writes parquet or json")
+    if args.job == "funnel" and not args.keys:
+        parser.error("the funnel job needs --keys")
     if args.job.endswith("-jdbc") and not args.jdbc_url:
         parser.error("JDBC jobs need --jdbc-url")
     if not args.job.endswith("-jdbc") and not args.out:

@@ -97,3 +97,17 @@ def test_every_jdbc_job_targets_its_table(spark, sf001, monkeypatch, job, table)
                "--jdbc-password-env", "BIDLENS_TEST_PASSWORD"]),
     )
     assert seen == [("jdbc:example://db/ads", table, {"user": "reporter", "password": "not-a-real-password"}, "append")]
+
+
+def test_funnel_job_by_any_keys(spark, sf01, tmp_path):
+    from bidlens.operators import funnel as fn
+    from bidlens.sources import tables
+
+    out = str(tmp_path / "funnel")
+    run(spark, parse(["funnel", "--tables", sf01, "--keys", "client,devicetype", "--rules", "as_written", "--out", out]))
+    got = {tuple(r) for r in spark.read.parquet(out).collect()}
+    want = {tuple(r) for r in fn.funnel(tables.bid_log(spark, sf01), ["client", "devicetype"], fn.AS_WRITTEN).collect()}
+    assert got == want
+    text_out = str(tmp_path / "text")
+    run(spark, parse(["funnel", "--tables", sf01, "--keys", "client", "--format", "text", "--out", text_out]))
+    assert spark.read.text(text_out).count() == len({r[0] for r in want})
