@@ -16,13 +16,14 @@ lets a lost executor recompute one round, not the whole history.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.operators.identity import ID_PREFIXES, prefixed_id
 from bidlens.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 64
 
 
 def id_nodes(events: DataFrame) -> DataFrame:
@@ -84,17 +85,28 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.isEmpty()
 
 
+def round_limit(edge_count: int) -> int:
+    """A safety bound on rounds: the alternating stars settle in O(log^2 n) rounds.
+
+    Real graphs settle in a handful; the bound only stops a run that makes no progress.
+    """
+    return 4 * math.ceil(math.log2(edge_count + 2)) ** 2 + 8
+
+
 def connected_components(
-    edges: DataFrame, max_rounds: int = MAX_ROUNDS, checkpointed: bool = False
+    edges: DataFrame, max_rounds: int | None = None, checkpointed: bool = False
 ) -> DataFrame:
     """``(node, root)`` for every node of an undirected edge list ``(hi, lo)``, hi > lo.
 
     ``root`` is the smallest node of the component. Nodes without edges are not listed.
-    Pass ``checkpointed=True`` when ``edges`` already reads from a checkpoint.
+    Pass ``checkpointed=True`` when ``edges`` already reads from a checkpoint. Without
+    ``max_rounds`` the bound grows with the number of edges (``round_limit``).
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     current = edges if checkpointed else edges.checkpoint()
+    if max_rounds is None:
+        max_rounds = round_limit(current.count())
     for _ in range(max_rounds):
         current = _small_star(_large_star(current)).checkpoint()
         if _is_star_forest(current):
