@@ -58,6 +58,33 @@ def shared_dir(spark: SparkSession) -> str:
     return _context_dir(spark).rstrip("/")
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    fs, hpath = _hadoop_path(spark, path)
+    return fs.exists(hpath)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a single file rather than a folder."""
+    fs, hpath = _hadoop_path(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
+def list_folder(spark: SparkSession, path: str) -> list[tuple[str, str, bool]]:
+    """``(name, full path, is folder)`` of the entries directly inside ``path``."""
+    fs, hpath = _hadoop_path(spark, path)
+    return [
+        (st.getPath().getName(), st.getPath().toString(), st.isDirectory())
+        for st in fs.listStatus(hpath)
+    ]
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable in this session."""
     shared_dir(spark)

@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from bidlens.session import new_output_path
 from bidlens.sources import raw_log, tables
-from bidlens.streaming.jobs import FILES_PER_TRIGGER
+from bidlens.streaming.jobs import FILES_PER_TRIGGER, parquet_stream
 
 # Layout of a stored table of raw log lines.
 LOG_LINE_SCHEMA = StructType(
@@ -29,16 +29,7 @@ LOG_LINE_SCHEMA = StructType(
 
 def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stored raw log lines (``file_name, line_no, value`` Parquet) under ``source`` as a stream."""
-    reader = spark.readStream.schema(LOG_LINE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(source)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
-        folder, _, name = source.rstrip("/").rpartition("/")
-        return reader.option("pathGlobFilter", name).parquet(folder or "/")
-    return reader.parquet(source)
+    return parquet_stream(spark, source, LOG_LINE_SCHEMA, max_files_per_trigger)
 
 
 def _run(frame: DataFrame, out: str, checkpoint: str) -> None:

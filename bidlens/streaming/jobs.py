@@ -24,7 +24,7 @@ from bidlens.functions.dates import request_hour
 from bidlens.operators import funnel as fn
 from bidlens.operators import tags
 from bidlens.schema import EVENT_SCHEMA
-from bidlens.session import new_output_path
+from bidlens.session import is_file, new_output_path
 from bidlens.sources import side_inputs, tables
 from bidlens.streaming.updates import compact_updates, current_result, run_updates
 
@@ -37,11 +37,21 @@ FUNNEL_TYPES = ", ".join(
 )
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+def parquet_stream(
+    spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None
+) -> DataFrame:
+    """Parquet files under ``source`` as a stream; a single file is read through its folder.
+
+    The file source watches folders, so a single file is read from its folder with a
+    file-name filter.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if is_file(spark, source):
+        folder, _, name = source.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder or "/")
+    return reader.parquet(source)
 
 
 def event_stream(
@@ -53,16 +63,9 @@ def event_stream(
     """The ad events under ``source`` (a Parquet folder, or a single Parquet file) as a stream.
 
     A folder is watched for new files; it may still be empty when the stream starts,
-    since the schema is the fixed event layout. A single file is read through its folder
-    with a file-name filter, since the file source watches folders.
+    since the schema is the fixed event layout.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_file(spark, source):
-        folder, _, name = source.rstrip("/").rpartition("/")
-        return reader.option("pathGlobFilter", name).parquet(folder or "/")
-    return reader.parquet(source)
+    return parquet_stream(spark, source, schema, max_files_per_trigger)
 
 
 def _folders(spark: SparkSession, name: str, checkpoint: str | None, output: str | None) -> tuple[str, str]:

@@ -23,38 +23,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidlens.session import list_folder, path_exists
+
 BATCH_COLUMN = "batch"
 SNAPSHOT_SUFFIX = ".snapshots"
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return fs.exists(hpath)
-
-
 def _latest_snapshot(spark: SparkSession, output: str) -> tuple[int, str] | None:
     """``(batch, folder)`` of the newest snapshot whose write committed, if any."""
     root = output + SNAPSHOT_SUFFIX
-    if not _exists(spark, root):
+    if not path_exists(spark, root):
         return None
-    fs, hpath = _fs(spark, root)
     best = None
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith("upto=")):
+    for name, full, is_folder in list_folder(spark, root):
+        if not (is_folder and name.startswith("upto=")):
             continue
         upto = int(name.split("=", 1)[1])
-        for run in fs.listStatus(status.getPath()):
-            done = run.getPath().toString() + "/" + SUCCESS_MARKER
-            if run.isDirectory() and _exists(spark, done) and (best is None or upto > best[0]):
-                best = (upto, run.getPath().toString())
+        for _, run, run_is_folder in list_folder(spark, full):
+            done = f"{run}/{SUCCESS_MARKER}"
+            if run_is_folder and path_exists(spark, done) and (best is None or upto > best[0]):
+                best = (upto, run)
     return best
 
 
@@ -115,7 +104,7 @@ def _versions(
             .parquet(folder)
             .select(*keys, *values, F.lit(start).cast("long").alias(BATCH_COLUMN))
         )
-    if _exists(spark, output):
+    if path_exists(spark, output):
         log = _log(spark, output, schema)
         newer = log.where(F.col(BATCH_COLUMN) > start)
         if upto is not None:
@@ -155,7 +144,7 @@ def compact_updates(
     Run it while no stream writes to ``output`` (for example right after a run that
     processed all available input). Returns None when there is nothing to compact.
     """
-    if not _exists(spark, output):
+    if not path_exists(spark, output):
         return None
     last = _log(spark, output, schema).agg(F.max(BATCH_COLUMN)).first()[0]
     if last is None:
