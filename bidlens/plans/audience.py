@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -130,6 +130,62 @@ FROM (
 """
 
 
+def user_retention_by_first_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-cohort retention: users first seen on a day, and how many are active ``k`` days later.
+
+    A user key belongs to the cohort of its first valid request day. For every day the
+    user is active, ``days_since_first`` is the distance to that first day, so offset 0
+    holds the whole cohort (``cohort_users``) and ``retained_share`` is
+    ``users / cohort_users``. Events without a user key or with an invalid request time
+    are left out.
+
+    Each user's distinct days are gathered with a map-side partial set, so one shuffle
+    on the user key moves at most one row per user and task. A heavy user's set holds no
+    more than the calendar days covered. The cohort step runs on one row per
+    (user, active day), and the final table has at most days x days rows.
+    """
+    events = tables.bid_log(spark, tables_dir).select(
+        identity.user_key().alias("user_key"), request_day("requestdate").alias("day")
+    )
+    per_user = (
+        events.where(F.col("user_key").isNotNull() & F.col("day").isNotNull())
+        .groupBy("user_key")
+        .agg(F.array_sort(F.collect_set("day")).alias("days"))
+    )
+    first = F.element_at("days", 1)
+    active = per_user.select(first.alias("first_day"), F.explode("days").alias("day")).select(
+        "first_day", F.datediff(F.to_date("day"), F.to_date("first_day")).alias("days_since_first")
+    )
+    cohorts = active.groupBy("first_day", "days_since_first").agg(F.count("*").alias("users"))
+    cohort_size = F.max("users").over(Window.partitionBy("first_day"))
+    return cohorts.select(
+        "first_day",
+        "days_since_first",
+        "users",
+        cohort_size.alias("cohort_users"),
+        (F.col("users") / cohort_size).alias("retained_share"),
+    )
+
+
+USER_RETENTION_BY_FIRST_DAY_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT k, dd FROM (
+    SELECT {USER_KEY} AS k, substr(requestdate, 1, 10) AS dd FROM bid_log WHERE {VALID_REQUEST_TIME}
+  ) WHERE k IS NOT NULL
+),
+f AS (SELECT k, min(dd) AS first_day FROM d GROUP BY k),
+c AS (
+  SELECT f.first_day, CAST(date_diff('day', CAST(f.first_day AS DATE), CAST(d.dd AS DATE)) AS INT) AS days_since_first,
+    CAST(count(*) AS BIGINT) AS users
+  FROM d JOIN f USING (k) GROUP BY 1, 2
+)
+SELECT first_day, days_since_first, users,
+  CAST(max(users) OVER (PARTITION BY first_day) AS BIGINT) AS cohort_users,
+  users / max(users) OVER (PARTITION BY first_day) AS retained_share
+FROM c
+"""
+
+
 def _row_fingerprint(events: DataFrame) -> Column:
     """A 64-bit hash of all columns; equal rows (NULL = NULL, NaN = NaN, -0.0 = 0.0) hash equally."""
     cols = []

@@ -74,6 +74,7 @@ CHECKED = [
     (reports.session_conversion_by_channel, reports.SESSION_CONVERSION_BY_CHANNEL_SQL),
     (audience.impression_frequency, audience.IMPRESSION_FREQUENCY_SQL),
     (audience.user_activity_days, audience.USER_ACTIVITY_DAYS_SQL),
+    (audience.user_retention_by_first_day, audience.USER_RETENTION_BY_FIRST_DAY_SQL),
     (profiles.top_keywords_by_day, profiles.TOP_KEYWORDS_BY_DAY_SQL),
     (quality.app_store_publish_diff, quality.APP_STORE_PUBLISH_DIFF_SQL),
 ]
