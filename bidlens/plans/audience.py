@@ -130,6 +130,22 @@ FROM (
 """
 
 
+def _active_days_with_first(events: DataFrame) -> DataFrame:
+    """One row per (user key, valid request day) the user is active, with the user's first day.
+
+    Each user's distinct days are gathered with a map-side partial set, so the one
+    shuffle on the user key moves at most one row per user and task, and a heavy user's
+    set holds no more than the calendar days covered.
+    """
+    keyed = events.select(identity.user_key().alias("user_key"), request_day("requestdate").alias("day"))
+    per_user = (
+        keyed.where(F.col("user_key").isNotNull() & F.col("day").isNotNull())
+        .groupBy("user_key")
+        .agg(F.array_sort(F.collect_set("day")).alias("days"))
+    )
+    return per_user.select(F.element_at("days", 1).alias("first_day"), F.explode("days").alias("day"))
+
+
 def user_retention_by_first_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day-cohort retention: users first seen on a day, and how many are active ``k`` days later.
 
@@ -139,21 +155,10 @@ def user_retention_by_first_day(spark: SparkSession, tables_dir: str) -> DataFra
     ``users / cohort_users``. Events without a user key or with an invalid request time
     are left out.
 
-    Each user's distinct days are gathered with a map-side partial set, so one shuffle
-    on the user key moves at most one row per user and task. A heavy user's set holds no
-    more than the calendar days covered. The cohort step runs on one row per
-    (user, active day), and the final table has at most days x days rows.
+    One shuffle on the user key builds each user's day set; the cohort step runs on one
+    row per (user, active day), and the final table has at most days x days rows.
     """
-    events = tables.bid_log(spark, tables_dir).select(
-        identity.user_key().alias("user_key"), request_day("requestdate").alias("day")
-    )
-    per_user = (
-        events.where(F.col("user_key").isNotNull() & F.col("day").isNotNull())
-        .groupBy("user_key")
-        .agg(F.array_sort(F.collect_set("day")).alias("days"))
-    )
-    first = F.element_at("days", 1)
-    active = per_user.select(first.alias("first_day"), F.explode("days").alias("day")).select(
+    active = _active_days_with_first(tables.bid_log(spark, tables_dir)).select(
         "first_day", F.datediff(F.to_date("day"), F.to_date("first_day")).alias("days_since_first")
     )
     cohorts = active.groupBy("first_day", "days_since_first").agg(F.count("*").alias("users"))
@@ -186,6 +191,37 @@ FROM c
 """
 
 
+def daily_new_and_returning_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid request day: active user keys, those seen for the first time, and returning ones.
+
+    A user is new on its first valid request day and returning on every later day it is
+    active; ``active_users = new_users + returning_users``. Events without a user key or
+    with an invalid request time are left out. Same single user-key shuffle as the
+    retention report, then a partial count per day.
+    """
+    active = _active_days_with_first(tables.bid_log(spark, tables_dir))
+    is_new = (F.col("day") == F.col("first_day")).cast("bigint")
+    return active.groupBy("day").agg(
+        F.count("*").alias("active_users"),
+        F.sum(is_new).alias("new_users"),
+        F.sum(1 - is_new).alias("returning_users"),
+    )
+
+
+DAILY_NEW_AND_RETURNING_USERS_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT k, dd FROM (
+    SELECT {USER_KEY} AS k, substr(requestdate, 1, 10) AS dd FROM bid_log WHERE {VALID_REQUEST_TIME}
+  ) WHERE k IS NOT NULL
+),
+f AS (SELECT k, min(dd) AS first_day FROM d GROUP BY k)
+SELECT d.dd AS day, CAST(count(*) AS BIGINT) AS active_users,
+  CAST(count(*) FILTER (WHERE d.dd = f.first_day) AS BIGINT) AS new_users,
+  CAST(count(*) FILTER (WHERE d.dd > f.first_day) AS BIGINT) AS returning_users
+FROM d JOIN f USING (k) GROUP BY d.dd
+"""
+
+
 def _row_fingerprint(events: DataFrame) -> Column:
     """A 64-bit hash of all columns; equal rows (NULL = NULL, NaN = NaN, -0.0 = 0.0) hash equally."""
     cols = []

@@ -75,6 +75,7 @@ CHECKED = [
     (audience.impression_frequency, audience.IMPRESSION_FREQUENCY_SQL),
     (audience.user_activity_days, audience.USER_ACTIVITY_DAYS_SQL),
     (audience.user_retention_by_first_day, audience.USER_RETENTION_BY_FIRST_DAY_SQL),
+    (audience.daily_new_and_returning_users, audience.DAILY_NEW_AND_RETURNING_USERS_SQL),
     (profiles.top_keywords_by_day, profiles.TOP_KEYWORDS_BY_DAY_SQL),
     (quality.app_store_publish_diff, quality.APP_STORE_PUBLISH_DIFF_SQL),
 ]

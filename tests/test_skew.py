@@ -38,6 +38,8 @@ def skewed(spark, sf01, scratch):
     [
         (reports.funnel_by_app, reports.FUNNEL_BY_APP_SQL),
         (audience.distinct_users_by_region, audience.DISTINCT_USERS_BY_REGION_SQL),
+        (audience.user_retention_by_first_day, audience.USER_RETENTION_BY_FIRST_DAY_SQL),
+        (audience.daily_new_and_returning_users, audience.DAILY_NEW_AND_RETURNING_USERS_SQL),
         (profiles.user_profiles, profiles.USER_PROFILES_SQL),
         (profiles.user_top_tags, profiles.USER_TOP_TAGS_SQL),
         (profiles.tag_audience_sizes, profiles.TAG_AUDIENCE_SIZES_SQL),
