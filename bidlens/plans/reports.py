@@ -89,6 +89,27 @@ def funnel_by_os(spark: SparkSession, tables_dir: str) -> DataFrame:
 FUNNEL_BY_OS_SQL = f"SELECT client, {STANDARD_FUNNEL} FROM bid_log GROUP BY ALL"
 
 
+def funnel_by_advertiser(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standard funnel per advertiser ID: what each advertiser bought, was shown and paid.
+
+    A billing view of the same nine metrics; the aggregate is partial before the one
+    shuffle on the advertiser ID, so a house advertiser with most of the traffic costs
+    one row per task.
+    """
+    return fn.funnel(_events(spark, tables_dir), ["advertisersid"])
+
+
+FUNNEL_BY_ADVERTISER_SQL = f"SELECT advertisersid, {STANDARD_FUNNEL} FROM bid_log GROUP BY ALL"
+
+
+def funnel_by_ad_space_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standard funnel per ad-space type name (banner, interstitial, ...) for placement analysis."""
+    return fn.funnel(_events(spark, tables_dir), ["adspacetypename"])
+
+
+FUNNEL_BY_AD_SPACE_TYPE_SQL = f"SELECT adspacetypename, {STANDARD_FUNNEL} FROM bid_log GROUP BY ALL"
+
+
 def funnel_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standard funnel per channel (``adplatformproviderid``)."""
     return fn.funnel(_events(spark, tables_dir), ["adplatformproviderid"])

@@ -15,6 +15,8 @@ CHECKED = [
     (reports.funnel_by_network, reports.FUNNEL_BY_NETWORK_SQL),
     (reports.funnel_by_device_type, reports.FUNNEL_BY_DEVICE_TYPE_SQL),
     (reports.funnel_by_os, reports.FUNNEL_BY_OS_SQL),
+    (reports.funnel_by_advertiser, reports.FUNNEL_BY_ADVERTISER_SQL),
+    (reports.funnel_by_ad_space_type, reports.FUNNEL_BY_AD_SPACE_TYPE_SQL),
     (reports.funnel_by_channel, reports.FUNNEL_BY_CHANNEL_SQL),
     (reports.funnel_by_region_as_written, reports.FUNNEL_BY_REGION_AS_WRITTEN_SQL),
     (reports.funnel_by_channel_as_written, reports.FUNNEL_BY_CHANNEL_AS_WRITTEN_SQL),
