@@ -385,6 +385,44 @@ FROM (
 """
 
 
+def bid_landscape(spark: SparkSession, tables_dir: str, band_width: int = 1000) -> DataFrame:
+    """Win rate per bid-price band: how often bids at each price level won, and what wins cost.
+
+    Only standard bids count. A bid falls into the band ``[low, low + band_width)`` of its
+    exact bid price; a NULL, NaN, infinite or oversized bid price forms the NULL band.
+    ``wins`` are the bids that also count as standard wins, ``win_rate`` is
+    ``wins / bids`` and ``win_spend`` is the exact win-price total of those wins divided
+    by 1000, as in the funnel. One partial aggregate before the shuffle on the band, so
+    a crowded price level costs one row per task.
+    """
+    p = fn.predicates()
+    bids = _events(spark, tables_dir).where(p.bid)
+    price = fn.exact_price("bidprice")
+    band = (F.floor(price / band_width) * band_width).cast("double")
+    won = p.win
+    per_band = bids.groupBy(band.alias("bid_price_band")).agg(
+        F.count("*").alias("bids"),
+        F.count_if(won).alias("wins"),
+        fn.money_total(F.sum(F.when(won, fn.exact_price("winprice")))).alias("win_spend"),
+    )
+    return per_band.select(
+        "bid_price_band", "bids", "wins", (F.col("wins") / F.col("bids")).alias("win_rate"), "win_spend"
+    )
+
+
+_STANDARD_WIN = "coalesce(iseffective = 1 AND isbilling = 1 AND iswin = 1 AND adorderid <> 0, false)"
+BID_LANDSCAPE_SQL = f"""
+SELECT CAST(floor(TRY_CAST(bidprice AS DECIMAL(28,6)) / 1000) * 1000 AS DOUBLE) AS bid_price_band,
+  CAST(count(*) AS BIGINT) AS bids,
+  CAST(count_if({_STANDARD_WIN}) AS BIGINT) AS wins,
+  count_if({_STANDARD_WIN}) / count(*) AS win_rate,
+  {money(_STANDARD_WIN, "winprice")} AS win_spend
+FROM bid_log
+WHERE coalesce(iseffective = 1 AND isbilling = 1 AND isbid = 1, false)
+GROUP BY 1
+"""
+
+
 def top_apps_by_win_spend(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` apps with the highest standard win spend, ties by name: ``(rank, app_name, win_spend, wins)``.
 

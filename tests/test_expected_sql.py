@@ -38,6 +38,7 @@ CHECKED = [
     (reports.funnel_by_app, reports.FUNNEL_BY_APP_SQL),
     (reports.funnel_by_app_stored, reports.FUNNEL_BY_APP_STORED_SQL),
     (reports.top_apps_by_win_spend, reports.TOP_APPS_BY_WIN_SPEND_SQL),
+    (reports.bid_landscape, reports.BID_LANDSCAPE_SQL),
     (report_jobs.region_count_json, report_jobs.REGION_COUNT_JSON_SQL),
     (report_jobs.region_count_jdbc, report_jobs.REGION_COUNT_JDBC_SQL),
     (report_jobs.region_funnel_jdbc, reports.FUNNEL_BY_REGION_SQL),
