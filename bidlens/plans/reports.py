@@ -396,7 +396,10 @@ def bid_landscape(spark: SparkSession, tables_dir: str, band_width: int = 1000)
     a crowded price level costs one row per task.
     """
     p = fn.predicates()
-    bids = _events(spark, tables_dir).where(p.bid)
+    # The standard bid predicate without its NULL guard (a filter drops NULL itself),
+    # so the comparisons reach the Parquet scan.
+    plain_bid = (F.col("iseffective") == 1) & (F.col("isbilling") == 1) & (F.col("isbid") == 1)
+    bids = _events(spark, tables_dir).where(plain_bid)
     price = fn.exact_price("bidprice")
     band = (F.floor(price / band_width) * band_width).cast("double")
     won = p.win
