@@ -106,6 +106,37 @@ FROM (
 """
 
 
+def impression_frequency_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel and impression count ``k``: the users who saw exactly ``k`` standard impressions there.
+
+    The same rule as ``impression_frequency``, counted within each channel
+    (``adplatformproviderid``), since frequency caps are usually set per supply channel.
+    Both aggregations are partial before their shuffles.
+    """
+    events = tables.bid_log(spark, tables_dir)
+    shown = events.where((F.col("requestmode") == 2) & (F.col("iseffective") == 1))
+    per_user = (
+        shown.select("adplatformproviderid", identity.user_key().alias("user_key"))
+        .where(F.col("user_key").isNotNull())
+        .groupBy("adplatformproviderid", "user_key")
+        .agg(F.count("*").alias("impressions"))
+    )
+    return per_user.groupBy("adplatformproviderid", "impressions").agg(
+        F.count("*").alias("users"), F.sum("impressions").cast("bigint").alias("total_impressions")
+    )
+
+
+IMPRESSION_FREQUENCY_BY_CHANNEL_SQL = f"""
+SELECT adplatformproviderid, impressions, CAST(count(*) AS BIGINT) AS users,
+  CAST(sum(impressions) AS BIGINT) AS total_impressions
+FROM (
+  SELECT adplatformproviderid, k, count(*) AS impressions FROM (
+    SELECT adplatformproviderid, {USER_KEY} AS k FROM bid_log WHERE requestmode = 2 AND iseffective = 1
+  ) WHERE k IS NOT NULL GROUP BY adplatformproviderid, k
+) GROUP BY adplatformproviderid, impressions
+"""
+
+
 def user_activity_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user key: distinct valid request days, and the first and last of them.
 

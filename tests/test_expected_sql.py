@@ -76,6 +76,7 @@ CHECKED = [
     (quality.app_name_conflicts, quality.APP_NAME_CONFLICTS_SQL),
     (reports.session_conversion_by_channel, reports.SESSION_CONVERSION_BY_CHANNEL_SQL),
     (audience.impression_frequency, audience.IMPRESSION_FREQUENCY_SQL),
+    (audience.impression_frequency_by_channel, audience.IMPRESSION_FREQUENCY_BY_CHANNEL_SQL),
     (audience.user_activity_days, audience.USER_ACTIVITY_DAYS_SQL),
     (audience.user_retention_by_first_day, audience.USER_RETENTION_BY_FIRST_DAY_SQL),
     (audience.daily_new_and_returning_users, audience.DAILY_NEW_AND_RETURNING_USERS_SQL),
