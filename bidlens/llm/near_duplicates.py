@@ -122,15 +122,19 @@ def candidates(lists: DataFrame, nodes: DataFrame, pivots: int, turn: int) -> tu
     return pairs.join(left, "a").join(right, "b").where(likely).select("a", "b"), chosen
 
 
-def texts_of(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """``node, text`` for the nodes in ``wanted``, from one document with each node's set."""
-    sources = tables.stored(wanted.select("node").distinct().join(nodes.select("node", "source"), "node").select("node", "source.*"), "compared-nodes")
+def listed_texts(lists: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node, text`` for the nodes in ``lists``, from one document with each node's set.
+
+    The only step that shuffles the texts of the corpus. The number of listed nodes has no bound, so the join sorts
+    both sides at every size instead of broadcasting them while they are few.
+    """
+    sources = lists.select("node").distinct().join(nodes.select("node", "source"), "node").select("node", "source.*")
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     same = texts["doc_id"].eqNullSafe(sources["doc_id"]) & (texts["text_key"] == sources["text_key"])
-    return texts.join(sources, same).select("node", "text").dropDuplicates(["node"])
+    return texts.join(sources.hint("merge"), same).select("node", "text").dropDuplicates(["node"])
 
 
-def without_loners(lists: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+def without_loners(lists: DataFrame, texts: DataFrame) -> DataFrame:
     """``lists`` without members that can reach no other: too many of their shingles are theirs alone.
 
     A common text with other edits in every copy leaves many members that resemble each other but fall short
@@ -144,7 +148,7 @@ def without_loners(lists: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataF
             if sets:
                 yield pd.DataFrame({"node": np.repeat(batch["node"].to_numpy(), [len(s) for s in sets]), "shingle": np.concatenate(sets).view(np.int64)})
 
-    held = tables.stored(texts_of(lists, nodes, docs).mapInPandas(explode, "node long, shingle long"), "open-shingles")
+    held = tables.stored(texts.join(lists.select("node").distinct(), "node").select("node", "text").mapInPandas(explode, "node long, shingle long"), "open-shingles")
     common = tables.stored(held.groupBy("shingle").count().where("count > 1").select("shingle"), "common-shingles")
     shared = tables.stored(held.join(common, "shingle").groupBy("node").agg(F.count("*").alias("shared")), "shared-counts")
     smallest = tables.stored(lists.groupBy("key").agg(F.min("n_shingles").alias("smallest")), "smallest-sets")
@@ -152,7 +156,7 @@ def without_loners(lists: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataF
     return lists.drop("shared").join(shared, "node").join(smallest, "key").where(_reachable(F.col("shared"), F.col("n_shingles"), other)).drop("smallest")
 
 
-def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``pairs`` whose full shingle sets are similar enough, as edges ``hi, lo``."""
 
     @F.pandas_udf("boolean")
@@ -162,7 +166,8 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
             common = [len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in zip(left, right)]
             yield pd.Series([100 * n >= SIMILAR * (len(sets[a]) + len(sets[b]) - n) for n, a, b in zip(common, left, right)], dtype=bool)
 
-    texts = tables.stored(texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), nodes, docs), "compared-texts")
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    texts = tables.stored(texts.join(compared, "node").select("node", "text"), "compared-texts")
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(left, "a").join(right, "b").where(similar("text_a", "text_b")).select(F.col("a").alias("hi"), F.col("b").alias("lo"))
@@ -192,12 +197,13 @@ def grouped(docs: DataFrame) -> DataFrame:
     lists = inverted_lists(nodes)
     shared = tables.stored(lists.groupBy("key").count().where("count > 1").select("key"), "shared-keys")
     lists = tables.stored(lists.join(shared, "key").withColumn("component", F.col("node")).withColumn("shared", F.col("n_shingles")), "inverted-lists")
+    texts = tables.stored(listed_texts(lists, nodes, docs), "listed-texts")
     links, roots = None, None
     for turn in count():
         if lists.isEmpty():
             break
         pairs, pivots = candidates(lists, nodes, MORE_PIVOTS**turn, turn)
-        found = tables.stored(confirmed(tables.stored(pairs, "candidates"), nodes, docs), "links")
+        found = tables.stored(confirmed(tables.stored(pairs, "candidates"), texts), "links")
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             roots = tables.stored(connected_components(links), "components")
@@ -207,7 +213,7 @@ def grouped(docs: DataFrame) -> DataFrame:
             lists = lists.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root")
         lists = _open_lists(lists)
         if turn == 0 and not lists.isEmpty():
-            lists = _open_lists(without_loners(lists, nodes, docs))
+            lists = _open_lists(without_loners(lists, texts))
     named = nodes.select("node", "first_id")
     if roots is not None:
         rooted = named.join(roots, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
