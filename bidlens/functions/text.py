@@ -18,6 +18,8 @@ _NON_BLANK_CHAR = r"\P{javaWhitespace}"
 # Integer.parseInt accepts an optional sign and decimal digits, nothing else.
 _JAVA_INT = r"\A[+-]?[0-9]+\z"
 
+_PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
+
 # Double.parseDouble: decimal digits with optional fraction and exponent, an optional
 # float/double suffix, or the words NaN and Infinity, each with an optional sign.
 _JAVA_DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?\z"
@@ -60,7 +62,8 @@ def lenient_int(c: Column | str) -> Column:
 
 def lenient_double(c: Column | str) -> Column:
     """Parse text as a double; anything ``Double.parseDouble`` rejects gives 0.0."""
-    s = F.regexp_replace(_col(c), _JAVA_TRIM, "")
+    raw = _col(c)
+    s = F.regexp_replace(raw, _JAVA_TRIM, "")
     digits = F.regexp_replace(s, r"[fFdD]\z", "")
     # The patterns exclude each other; the common decimal form is tested first.
     parsed = (
@@ -69,7 +72,9 @@ def lenient_double(c: Column | str) -> Column:
         .when(s.rlike(_JAVA_POS_INF), F.lit(float("inf")))
         .when(s.rlike(_JAVA_NEG_INF), F.lit(float("-inf")))
     )
-    return F.coalesce(parsed, F.lit(0.0))
+    # Nearly all values are missing or plain decimals and skip the full rules.
+    quick = F.when(raw == "", F.lit(0.0)).when(raw.rlike(_PLAIN_DECIMAL), raw.try_cast("double"))
+    return F.coalesce(quick.otherwise(parsed), F.lit(0.0))
 
 
 def number_or_zero(c: Column | str) -> Column:

@@ -10,8 +10,9 @@ Three resolutions are in use:
   ``appid`` itself; NULL when both are blank.
 
 A dictionary hit with an empty name is still a hit. The lookup is a left equi-join on
-``appid``; the lookup table is broadcast after a size check, so the event side is never
-shuffled for it, and a hot app ID cannot skew the join.
+``appid``, without a hint: Spark broadcasts a lookup table of moderate size. A larger one is
+joined by a shuffle, in which Spark splits a hot app ID if the table is read from storage
+(``session.stored``) rather than aggregated in the same query.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions.text import not_blank
-from bidlens.session import broadcast_if_small
 
 UNKNOWN_APP = "unknow"  # the literal the app reports print for an app ID not in the dictionary
 
@@ -34,7 +34,6 @@ def _lookup(events: DataFrame, table: DataFrame, name_col: str) -> DataFrame:
         F.col(name_col).alias("_lookup_name"),
         F.lit(True).alias("_lookup_hit"),
     )
-    right = broadcast_if_small(right)
     return events.join(right, events["appid"] == right["_lookup_appid"], "left")
 
 

@@ -138,9 +138,16 @@ def exact_price(c: str) -> Column:
     return F.col(c).try_cast(MONEY_TYPE)
 
 
-def money_total(total: Column) -> Column:
-    """An exact price total as the reported amount: a double, divided by 1000, 0.0 if none."""
-    return F.coalesce(total.cast("double"), F.lit(0.0)) / 1000
+def money_total(counts: Column, price: str) -> Column:
+    """The total of ``price`` over rows where ``counts`` holds, divided by 1000; 0.0 if none.
+
+    Prices are summed as exact decimals. Those that do not fit one, infinite or from 10^22 on, are summed
+    as doubles beside them. NULL and NaN add nothing.
+    """
+    exact = exact_price(price)
+    oversized = F.when(exact.isNull() & ~F.isnan(price), F.col(price))
+    totals = [F.coalesce(F.sum(F.when(counts, c)).cast("double"), F.lit(0.0)) for c in (exact, oversized)]
+    return (totals[0] + totals[1]) / 1000
 
 
 def funnel_aggregates(rules: str = STANDARD) -> list[Column]:
@@ -156,7 +163,7 @@ def funnel_aggregates(rules: str = STANDARD) -> list[Column]:
         F.count_if(p.click).alias("clicks"),
     ]
     money = [
-        money_total(F.sum(F.when(p.win_money, exact_price(price)))).alias(name)
+        money_total(p.win_money, price).alias(name)
         for name, price in (("win_spend", "winprice"), ("ad_payment", "adpayment"))
     ]
     return counts + money

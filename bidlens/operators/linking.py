@@ -11,7 +11,9 @@ the logarithm of the component size, not with its diameter. Edges are generated
 star per event (every ID to the event's smallest ID), never as all pairs, and a hot ID
 that sits on a third of all events only yields one edge per distinct partner. Each round's
 edges are checkpointed to the shared checkpoint folder, which cuts the lineage and
-lets a lost executor recompute one round, not the whole history.
+lets a lost executor recompute one round, not the whole history. The minima of each
+neighbourhood are checkpointed too: joined as a table of their own, Spark's skew handling can
+split the edges of a hot ID over many tasks.
 """
 
 from __future__ import annotations
@@ -49,7 +51,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
     return (
         both.join(smallest, "u")
         .where(F.col("v") > F.col("u"))
@@ -61,7 +63,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and all its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("hi").agg(F.min("lo").alias("m"))
+    smallest = edges.groupBy("hi").agg(F.min("lo").alias("m")).checkpoint()
     joined = edges.join(smallest, "hi")
     to_min = joined.select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
     self_to_min = smallest.select("hi", F.col("m").alias("lo"))

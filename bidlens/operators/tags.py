@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from bidlens.functions.text import not_blank, utf16_length
 from bidlens.operators.app_names import with_app_name_or_id
 from bidlens.operators.identity import identified_events
-from bidlens.session import broadcast_if_small
 
 STANDARD = "standard"
 AS_WRITTEN = "as_written"
@@ -179,7 +178,7 @@ def _tag_rows(events: DataFrame, keys: Sequence[str], rule_names: Sequence[str])
 
 
 def _drop_stop_words(tag_rows: DataFrame, stop_words: DataFrame) -> DataFrame:
-    stop = broadcast_if_small(stop_words.select(F.col("word").alias("_stop")).distinct())
+    stop = stop_words.select(F.col("word").alias("_stop"))
     kept = tag_rows.join(stop, tag_rows["word"] == stop["_stop"], "left_anti")
     return kept.drop("word")
 
@@ -230,5 +229,5 @@ def keyword_words(events: DataFrame, stop_words: DataFrame) -> DataFrame:
     """
     segments = F.split(F.col("keywords"), "\\" + KEYWORD_SEPARATOR, -1)
     words = events.select("sessionid", F.explode(segments).alias("word"))
-    stop = broadcast_if_small(stop_words.select(F.col("word").alias("_stop")).distinct())
+    stop = stop_words.select(F.col("word").alias("_stop"))
     return words.join(stop, words["word"] == stop["_stop"], "left_anti")

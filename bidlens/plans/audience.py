@@ -10,7 +10,6 @@ from bidlens.functions.dates import request_day
 from bidlens.operators import identity
 from bidlens.operators.profiles import distinct_estimate
 from bidlens.plans.sql_fragments import USER_KEY, VALID_REQUEST_TIME
-from bidlens.session import fits_broadcast
 from bidlens.sources import tables
 
 
@@ -253,62 +252,26 @@ FROM d JOIN f USING (k) GROUP BY d.dd
 """
 
 
-def _row_fingerprint(events: DataFrame) -> Column:
-    """A 64-bit hash of all columns; equal rows (NULL = NULL, NaN = NaN, -0.0 = 0.0) hash equally."""
+def _row_digest(events: DataFrame) -> Column:
+    """SHA-256 of all columns by name; equal rows (NULL = NULL, NaN = NaN, -0.0 = 0.0) agree."""
     cols = []
     for field in events.schema.fields:
-        c = F.col(field.name)
+        c = F.col(f"`{field.name}`")
         if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
             c = F.when(c == 0, F.lit(0.0)).otherwise(c)
-        cols.append(c)
-    return F.xxhash64(*cols)
-
-
-def _plain_repeat_summary(events: DataFrame) -> DataFrame:
-    per_row = events.groupBy(*events.columns).agg(F.count("*").alias("n"))
-    totals = per_row.agg(
-        F.coalesce(F.sum("n"), F.lit(0).cast("bigint")).cast("bigint").alias("total_rows"),
-        F.count("*").alias("distinct_rows"),
-    )
-    return totals.select(
-        "total_rows",
-        "distinct_rows",
-        (F.col("total_rows") - F.col("distinct_rows")).alias("repeated_rows"),
-    )
+        cols.append(c.alias(field.name))
+    return F.unhex(F.sha2(F.to_json(F.struct(*cols)), 256))
 
 
 def repeat_summary(events: DataFrame) -> DataFrame:
-    """``(total_rows, distinct_rows, repeated_rows)`` of a table, exactly.
-
-    Rows are first counted per 64-bit fingerprint, which shuffles 8 bytes a row. A
-    fingerprint seen once belongs to a row with no copy, so only rows whose fingerprint
-    repeats (true copies and hash collisions) are compared on all their columns; those
-    candidates reach the events through a size-checked broadcast semi-join. When the
-    repeating fingerprints are too many to broadcast, copies are common and a single
-    exact distinct over all columns is cheaper, so that is used instead. NULL equals
-    NULL and NaN equals NaN throughout.
+    """``(total_rows, distinct_rows, repeated_rows)`` of a table, in one scan.
+
+    Rows are counted per 32-byte digest of all their columns, so wide rows never cross the network.
     """
-    with_fp = events.withColumn("_fp", _row_fingerprint(events))
-    per_fp = with_fp.groupBy("_fp").agg(F.count("*").alias("n"))
-    repeated_fps = fits_broadcast(per_fp.where(F.col("n") > 1).select("_fp"))
-    if repeated_fps is None:
-        # Copies are too common for the two phases to pay off: one exact distinct instead.
-        return _plain_repeat_summary(events)
-    candidates = with_fp.join(F.broadcast(repeated_fps), "_fp", "left_semi")
-    distinct_candidates = candidates.groupBy(*events.columns).agg(F.count("*").alias("n"))
     zero = F.lit(0).cast("bigint")
-    parts = per_fp.agg(
-        F.sum("n").alias("rows"), F.count_if(F.col("n") == 1).alias("distinct")
-    ).unionByName(distinct_candidates.agg(zero.alias("rows"), F.count("*").alias("distinct")))
-    totals = parts.agg(
-        F.coalesce(F.sum("rows"), zero).cast("bigint").alias("total_rows"),
-        F.coalesce(F.sum("distinct"), zero).cast("bigint").alias("distinct_rows"),
-    )
-    return totals.select(
-        "total_rows",
-        "distinct_rows",
-        (F.col("total_rows") - F.col("distinct_rows")).alias("repeated_rows"),
-    )
+    per_row = events.groupBy(_row_digest(events)).agg(F.count("*").alias("n"))
+    totals = per_row.agg(F.coalesce(F.sum("n"), zero).alias("total_rows"), F.count("*").alias("distinct_rows"))
+    return totals.withColumn("repeated_rows", F.col("total_rows") - F.col("distinct_rows"))
 
 
 def bid_log_repeat_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

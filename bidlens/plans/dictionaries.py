@@ -9,7 +9,7 @@ from bidlens.functions.text import not_blank
 from bidlens.operators import app_names
 from bidlens.plans.sql_fragments import APP_DICTIONARY
 from bidlens.plans.sql_fragments import not_blank as sql_not_blank
-from bidlens.session import broadcast_if_small, new_output_path
+from bidlens.session import new_output_path
 from bidlens.sinks.files import write_parquet
 from bidlens.sources import side_inputs, tables
 
@@ -157,8 +157,8 @@ def dictionary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     store_ids = tables.app_store(spark, tables_dir).select(
         F.col("appid").alias("_s"), F.lit(True).alias("in_store")
     )
-    joined = per_app.join(broadcast_if_small(dict_ids), per_app["appid"] == F.col("_d"), "left").join(
-        broadcast_if_small(store_ids), per_app["appid"] == F.col("_s"), "left"
+    joined = per_app.join(dict_ids, per_app["appid"] == F.col("_d"), "left").join(
+        store_ids, per_app["appid"] == F.col("_s"), "left"
     )
     in_dict = F.coalesce(F.col("in_dict"), F.lit(False))
     in_store = F.coalesce(F.col("in_store"), F.lit(False))

@@ -20,7 +20,7 @@ from bidlens.plans.sql_fragments import (
     not_blank,
 )
 from bidlens.session import new_output_path
-from bidlens.sinks.files import write_text
+from bidlens.sinks.files import write_text_and_return
 from bidlens.sources import side_inputs, tables
 
 
@@ -127,11 +127,9 @@ def approx_tag_audience_sizes(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def user_profile_text(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Write ``user,tag,weight,...`` lines, one per user, and read them back as ``line``."""
+    """Write ``user,tag,weight,...`` lines, one per user, and return them as ``line``."""
     lines = profiles.profile_lines(user_profiles(spark, tables_dir))
-    path = target or new_output_path(spark, "user_profile_text")
-    write_text(lines, path)
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return write_text_and_return(lines, target or new_output_path(spark, "user_profile_text"))
 
 
 def linked_user_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Report jobs that deliver their result: JSON Lines, JDBC tables and text lines.
 
 Each job computes its report, writes it, and returns a DataFrame of what it delivered.
-File outputs go to a fresh folder under the session's output root and are read back,
-so the returned rows are exactly the written ones. JDBC outputs are appended to the
+File outputs go to a fresh folder under the session's output root, and the returned rows are
+exactly the written ones. JDBC outputs are appended to the
 database configured on the session (``bidlens.jdbc.url`` and friends); when none is
 configured the report is returned without being written anywhere. The JDBC jobs also
 take ``url=``, ``properties=`` and ``mode=`` keyword arguments, which win over the
@@ -11,15 +11,17 @@ session settings; the save mode is ``append`` unless the caller picks another.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.operators import funnel as fn
 from bidlens.operators.app_names import with_app_name, with_stored_app_name_as_written
 from bidlens.plans import reports
-from bidlens.session import new_output_path
-from bidlens.sinks.files import write_json_single_file, write_text
-from bidlens.sinks.jdbc import session_jdbc_target, write_jdbc
+from bidlens.session import new_output_path, stored
+from bidlens.sinks.files import write_json_single_file, write_text_and_return
+from bidlens.sinks.jdbc import JDBC_URL_CONF, session_jdbc_target, write_jdbc
 from bidlens.sinks.report_text import funnel_lines
 from bidlens.sources import side_inputs, tables
 
@@ -48,15 +50,16 @@ def _deliver_jdbc(
         url, session_props, session_mode = target
         properties = properties if properties is not None else session_props
         mode = mode or session_mode
-    if url is not None:
-        write_jdbc(report, url, table, properties or {}, mode or "append")
+    if url is None:
+        warnings.warn(f"no database is set ({JDBC_URL_CONF}): {table} is returned but not written", stacklevel=3)
+        return report
+    report = stored(report, table)
+    write_jdbc(report, url, table, properties or {}, mode or "append")
     return report
 
 
 def _deliver_text(spark: SparkSession, lines: DataFrame, name: str, target: str | None) -> DataFrame:
-    path = target or new_output_path(spark, name)
-    write_text(lines, path)
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return write_text_and_return(lines, target or new_output_path(spark, name))
 
 
 def region_count_json(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

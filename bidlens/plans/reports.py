@@ -406,7 +406,7 @@ def bid_landscape(spark: SparkSession, tables_dir: str, band_width: int = 1000)
     per_band = bids.groupBy(band.alias("bid_price_band")).agg(
         F.count("*").alias("bids"),
         F.count_if(won).alias("wins"),
-        fn.money_total(F.sum(F.when(won, fn.exact_price("winprice")))).alias("win_spend"),
+        fn.money_total(won, "winprice").alias("win_spend"),
     )
     return per_band.select(
         "bid_price_band", "bids", "wins", (F.col("wins") / F.col("bids")).alias("win_rate"), "win_spend"
@@ -438,7 +438,7 @@ def top_apps_by_win_spend(spark: SparkSession, tables_dir: str, k: int = 20) ->
     named = with_app_name(events, _dictionary(spark, tables_dir), fn.STANDARD)
     p = fn.predicates(fn.STANDARD)
     per_app = named.groupBy("app_name").agg(
-        fn.money_total(F.sum(F.when(p.win_money, fn.exact_price("winprice")))).alias("win_spend"),
+        fn.money_total(p.win_money, "winprice").alias("win_spend"),
         F.count_if(p.win).alias("wins"),
     )
     top = per_app.orderBy(F.col("win_spend").desc(), F.col("app_name").asc()).limit(k)
@@ -590,14 +590,10 @@ def approx_win_price_quantiles_by_channel(spark: SparkSession, tables_dir: str)
 
 LOG_VIEW = "log"
 
-# The region request report, as an example of caller SQL over the ``log`` view.
+# An example of caller SQL over the ``log`` view: how widely and at what price each carrier's users are bid on.
 DEFAULT_LOG_SQL = """
-SELECT provincename, cityname,
-  sum(CASE WHEN requestmode = 1 AND processnode >= 1 THEN 1 ELSE 0 END) AS raw_requests,
-  sum(CASE WHEN requestmode = 1 AND processnode >= 2 THEN 1 ELSE 0 END) AS valid_requests,
-  sum(CASE WHEN requestmode = 1 AND processnode = 3 THEN 1 ELSE 0 END) AS ad_requests,
-  count(*) AS events
-FROM log GROUP BY provincename, cityname
+SELECT ispname, count(DISTINCT appid) AS apps, count(*) AS bids, median(bidprice) AS median_bid
+FROM log WHERE isbid = 1 AND bidprice > 0 AND NOT isnan(bidprice) GROUP BY ispname
 """
 
 

@@ -21,8 +21,9 @@ def not_blank(x: str) -> str:
 def money(cond: str, price: str) -> str:
     """SQL of an exact price total over matching rows, divided by 1000, 0.0 when none."""
     return (
-        f"coalesce(CAST(sum(CASE WHEN {cond} THEN TRY_CAST({price} AS DECIMAL(28,6)) END)"
-        " AS DOUBLE), 0.0) / 1000"
+        f"(coalesce(CAST(sum(CASE WHEN {cond} THEN TRY_CAST({price} AS DECIMAL(28,6)) END) AS DOUBLE), 0.0)"
+        f" + coalesce(sum(CASE WHEN {cond} AND NOT isnan({price})"
+        f" AND TRY_CAST({price} AS DECIMAL(28,6)) IS NULL THEN {price} END), 0.0)) / 1000"
     )
 
 

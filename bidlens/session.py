@@ -1,4 +1,4 @@
-"""Where jobs keep their outputs and checkpoints, and how side inputs are shared.
+"""Where jobs keep their outputs, checkpoints and intermediate tables.
 
 On a cluster, ``spark.checkpoint.dir`` names a folder that every executor can reach
 (HDFS, S3, a shared mount). Written outputs, snapshots and lineage checkpoints all go
@@ -13,16 +13,10 @@ import tempfile
 import time
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 OUTPUT_DIR_CONF = "bidlens.output.dir"
-BROADCAST_ROWS_CONF = "bidlens.broadcast.maxRows"
-BROADCAST_BYTES_CONF = "bidlens.broadcast.maxBytes"
-DEFAULT_BROADCAST_ROWS = 2_000_000
-DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -97,40 +91,12 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def fits_broadcast(
-    df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None
-) -> DataFrame | None:
-    """The persisted ``df`` when it is within the broadcast bounds, else None.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet below the output root and read back.
 
-    One job counts the rows and the bytes of their JSON form with a parallel partial
-    aggregate (one row reaches the driver). Beyond the bounds the persisted copy is
-    released again.
+    The copy outlives lost executors and is computed once however often it is used. Spark knows its
+    size, so it broadcasts a small table and splits hot keys when it joins a large one.
     """
-    spark = df.sparkSession
-    if max_rows is None:
-        max_rows = int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-    if max_bytes is None:
-        max_bytes = int(spark.conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows, size = kept.agg(
-        F.count("*"), F.sum(F.octet_length(F.to_json(F.struct(*df.columns))))
-    ).first()
-    if rows <= max_rows and (size or 0) <= max_bytes:
-        return kept
-    kept.unpersist()
-    return None
-
-
-def broadcast_if_small(
-    df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None
-) -> DataFrame:
-    """Hint a broadcast of ``df`` only after measuring that it is small.
-
-    Side inputs such as the app dictionary or the stop-word list are small in every
-    deployment seen so far, but nothing guarantees it. Within the bounds of
-    ``fits_broadcast`` the persisted copy is broadcast, so the check and the join compute
-    the side input once. Beyond them the join is left to the planner, which shuffles
-    both sides and lets adaptive execution split skewed keys.
-    """
-    small = fits_broadcast(df, max_rows, max_bytes)
-    return df if small is None else F.broadcast(small)
+    path = new_output_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from bidlens.session import stored
+
 ERROR_IF_EXISTS = "errorifexists"
 
 
@@ -33,3 +35,14 @@ def write_text(df: DataFrame, path: str, column: str = "line", mode: str = ERROR
     """One line per row of the string column ``column``, as a set of part files."""
     df.select(column).write.mode(mode).text(path)
     return path
+
+
+def write_text_and_return(lines: DataFrame, path: str) -> DataFrame:
+    """Write ``line`` as text and return it, one row per line written.
+
+    Both come from one stored copy, so the lines are computed once, and a key that holds a line break stays
+    one row.
+    """
+    lines = stored(lines.select("line"), "text-lines")
+    write_text(lines, path)
+    return lines

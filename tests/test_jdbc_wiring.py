@@ -56,5 +56,18 @@ def test_session_settings_and_mode(spark, sf001, calls):
 
 
 def test_no_target_writes_nothing(spark, sf001, calls):
-    report = report_jobs.region_count_jdbc(spark, sf001)
+    with pytest.warns(UserWarning, match="not written"):
+        report = report_jobs.region_count_jdbc(spark, sf001)
     assert calls == [] and report.columns == ["provincename", "cityname", "cts"]
+
+
+def test_writer_passes_everything_to_spark(spark, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    seen = []
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda self, *args, **named: seen.append((args, named)))
+    # The URL and user are made up for the test.
+    jdbc.write_jdbc(spark.range(3), "jdbc:example://db/ads", "numbers", {"user": "reporter"}, "append")
+    ((args, named),) = seen
+    passed = [*args, *named.values()]
+    assert "jdbc:example://db/ads" in passed and "numbers" in passed and "append" in passed

@@ -150,17 +150,3 @@ def test_repeat_summary_counts_exactly_with_fingerprint_clashes(spark):
     got = repeat_summary(df).first()
     # Distinct: (a,NULL,1), (NULL,a,1), (b,c,NaN), (b,c,0.0), (NULL,NULL,NULL), (d,e,2.5).
     assert tuple(got) == (10, 6, 4)
-
-
-def test_repeat_summary_without_broadcast_room(spark, odd):
-    from bidlens.plans.audience import repeat_summary
-    from bidlens.session import BROADCAST_ROWS_CONF
-
-    events = tables.bid_log(spark, odd)
-    expected = tuple(repeat_summary(events).first())
-    spark.conf.set(BROADCAST_ROWS_CONF, "1")
-    try:
-        assert tuple(repeat_summary(events).first()) == expected
-    finally:
-        spark.conf.unset(BROADCAST_ROWS_CONF)
-    assert expected[2] > 0

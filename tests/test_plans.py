@@ -87,18 +87,31 @@ def test_top_k_limits_before_shuffle(spark, sf001, job):
     assert tree.count("WindowGroupLimit") == 2 and limit_below_exchange
 
 
-def test_large_side_inputs_fall_back_to_shuffle_join(spark, sf001):
-    from bidlens.session import BROADCAST_ROWS_CONF
-
-    small = as_bag(dictionaries.join_app_name(spark, sf001).collect())
-    previous_threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set(BROADCAST_ROWS_CONF, "10")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_hot_keys_of_large_side_inputs_are_split(spark, sf01):
+    """With no room to broadcast, the joins with the dictionary and the stop words split their hot key."""
+    from bidlens.operators import app_names, tags
+    from bidlens.session import stored
+    from bidlens.sources import side_inputs, tables
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    events = tables.bid_log(spark, sf01).repartition(8)
+    dictionary = stored(side_inputs.app_dictionary(tables.app_dict_lines(spark, sf01)), "dictionary")
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
-        df = dictionaries.join_app_name(spark, sf001)
-        plan = physical(df)
-        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
-        assert as_bag(df.collect()) == small
+        named = app_names.with_app_name(events.select("appid", "appname"), dictionary)
+        words = tags.event_tags(events, dictionary, tables.stop_words(spark, sf01))
+        for df in (named, words):
+            df.collect()
+            assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
     finally:
-        spark.conf.unset(BROADCAST_ROWS_CONF)
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous_threshold)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -33,15 +33,9 @@ def test_cluster_session_without_shared_folder_is_refused(spark, monkeypatch):
         session.shared_dir(spark)
 
 
-def test_broadcast_bounds(spark):
-    small = spark.range(10)
-    assert "ResolvedHint" in small.hint("broadcast")._jdf.queryExecution().analyzed().toString()
-    kept = session.broadcast_if_small(small, max_rows=100)
-    assert "broadcast" in kept._jdf.queryExecution().analyzed().toString().lower()
-    refused = session.broadcast_if_small(spark.range(1000), max_rows=100)
-    assert "broadcast" not in refused._jdf.queryExecution().analyzed().toString().lower()
-    refused_bytes = session.broadcast_if_small(spark.range(1000), max_rows=10_000, max_bytes=100)
-    assert "broadcast" not in refused_bytes._jdf.queryExecution().analyzed().toString().lower()
+def test_stored_table_is_a_copy(spark):
+    df = session.stored(spark.range(5), "numbers")
+    assert sorted(r.id for r in df.collect()) == list(range(5)) and df.inputFiles()
 
 
 def test_local_session_without_any_checkpoint_setting(sf001, tmp_path):
