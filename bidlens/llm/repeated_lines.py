@@ -96,7 +96,8 @@ def without_repeated_lines(docs: DataFrame, **limits: int) -> DataFrame:
     text = F.when(F.col("removed_runs").isNull(), F.col("text")).otherwise(F.when(F.rlike(kept, F.lit(tables.WORD)), kept).otherwise(""))
     others = [F.col(f"`{c}`") if c != "text" else text.alias("text") for c in docs.columns if c != "removed_runs"]
     hashed = docs.drop("removed_runs").withColumn("own_hash", F.xxhash64("text"))
-    return hashed.join(runs, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("own_hash") == F.col("of_text")), "left").select(*others, "removed_runs")
+    # Cut documents have no bound in number, so the join sorts both sides at every size instead of broadcasting a few.
+    return hashed.join(runs.hint("merge"), F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("own_hash") == F.col("of_text")), "left").select(*others, "removed_runs")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
