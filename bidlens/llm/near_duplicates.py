@@ -10,6 +10,10 @@ Documents with equal sets are one node from the start. In each list only a few p
 with the members that are not yet in their group, more in each pass; compared pivots leave the list, and a
 list ends when one group is left in it. So a large group of copies costs a few comparisons for each
 member, and still no pair that could join two groups is skipped.
+
+A text that was copied often, with other edits each time, leaves many copies that resemble each other but fall short
+of a link. After the first pass they are measured against what is usual among them: copies near the usual set are
+linked through the most usual one, and copies with too many differences of their own can have no partner and leave the lists.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from itertools import count
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidlens.llm import tables
@@ -96,9 +100,10 @@ def _estimate(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(F.array_intersect(a, b), union)) / F.size(union)
 
 
-def _reachable(common: Column, a: Column, b: Column) -> Column:
-    """Whether sets of ``a`` and ``b`` shingles are similar enough with ``common`` of them in both."""
-    return 100 * common >= SIMILAR * (a + b - common)
+def _excess(differences: Column | str, n_shingles: str) -> Column:
+    """Two sets are similar enough if their ``_excess`` by the shingles that only one of them has adds up to 0 or less."""
+    differences = F.col(differences) if isinstance(differences, str) else differences
+    return (100 + SIMILAR) * differences - (100 - SIMILAR) * F.col(n_shingles)
 
 
 def candidates(lists: DataFrame, nodes: DataFrame, pivots: int, turn: int) -> tuple[DataFrame, DataFrame]:
@@ -107,9 +112,10 @@ def candidates(lists: DataFrame, nodes: DataFrame, pivots: int, turn: int) -> tu
     ``lists`` gets its pivots from the least node in each of ``pivots`` parts of a list.
     """
     part = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(pivots))
-    chosen = lists.groupBy("key", part.alias("part")).agg(F.min(F.struct("node", "n_shingles", "shared", "component")).alias("pivot")).select("key", "pivot")
+    chosen = lists.groupBy("key", part.alias("part")).agg(F.min(F.struct("node", "n_shingles", "own", "shared", "component")).alias("pivot")).select("key", "pivot")
     chosen = tables.stored(chosen, "pivots")
-    close = _reachable(F.least("shared", "pivot.shared"), F.col("n_shingles"), F.col("pivot.n_shingles"))
+    gap = F.abs(F.col("shared") - F.col("pivot.shared"))
+    close = _excess(F.col("own") + gap, "n_shingles") + _excess("pivot.own", "pivot.n_shingles") <= 0
     pairs = (
         lists.join(chosen, "key")
         .where((F.col("component") != F.col("pivot.component")) & close)
@@ -134,26 +140,70 @@ def listed_texts(lists: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFra
     return texts.join(sources.hint("merge"), same).select("node", "text").dropDuplicates(["node"])
 
 
-def without_loners(lists: DataFrame, texts: DataFrame) -> DataFrame:
-    """``lists`` without members that can reach no other: too many of their shingles are theirs alone.
+def with_differences(lists: DataFrame, texts: DataFrame) -> DataFrame:
+    """``lists`` with ``own`` and ``shared`` counted against what is usual in each family.
 
-    A common text with other edits in every copy leaves many members that resemble each other but fall short
-    of a link. ``shared`` counts a member's shingles that any other member of an open list has; with at
-    most those in common, and given the smallest set in the list, the best possible similarity is known.
+    A shingle that more than half of a family's members have is usual. A member differs from the usual set by the
+    shingles it adds and by those it lacks: ``own`` counts the differences that no other member has, ``shared`` the others.
     """
 
     def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingles(t) for t in batch["text"]]
             if sets:
-                yield pd.DataFrame({"node": np.repeat(batch["node"].to_numpy(), [len(s) for s in sets]), "shingle": np.concatenate(sets).view(np.int64)})
+                sizes = [len(s) for s in sets]
+                yield pd.DataFrame({"family": np.repeat(batch["family"].to_numpy(), sizes), "node": np.repeat(batch["node"].to_numpy(), sizes), "shingle": np.concatenate(sets).view(np.int64)})
+
+    members = tables.stored(lists.select("family", "node", "n_shingles").distinct(), "family-members")
+    held = texts.join(members, "node").select("family", "node", "text").mapInPandas(explode, "family long, node long, shingle long")
+    held = tables.stored(held, "open-shingles")
+    sizes = tables.stored(members.groupBy("family").agg(F.count("*").alias("members")), "family-sizes")
+    usual, lacking = 2 * F.col("count") > F.col("members"), F.col("members") - F.col("count")
+    common = held.groupBy("family", "shingle").count().where("count > 1").join(sizes, "family")
+    common = common.select("family", "shingle", (~usual).alias("added"), (usual & (lacking == 1)).alias("lacked_once"), (usual & (lacking > 1)).alias("lacked"))
+    common = tables.stored(common, "common-shingles")
+    expected = common.groupBy("family").agg(F.count_if("lacked_once").alias("all_once"), F.count_if("lacked").alias("all_lacked"))
+    counted = held.join(common, ["family", "shingle"]).groupBy("family", "node")
+    counted = counted.agg(F.count("*").alias("common"), *[F.count_if(c).alias(c) for c in ("added", "lacked_once", "lacked")])
+    own = F.col("n_shingles") - F.col("common") + F.col("all_once") - F.col("lacked_once")
+    shared = F.col("added") + F.col("all_lacked") - F.col("lacked")
+    counted = counted.join(members, ["family", "node"]).join(tables.stored(expected, "usual-shingles"), "family")
+    counted = tables.stored(counted.select("node", own.alias("own"), shared.alias("shared")), "differences")
+    return lists.drop("own", "shared").join(counted, "node").where(SIMILAR * F.col("own") <= (100 - SIMILAR) * F.col("n_shingles"))
+
+
+def with_families(lists: DataFrame) -> DataFrame:
+    """``lists`` with ``family``: members that meet in a list, directly or through others, are of one family."""
+    first = lists.groupBy("key").agg(F.min("node").alias("lo"))
+    edges = lists.join(tables.stored(first, "first-members"), "key").select(F.col("node").alias("hi"), "lo").where("hi <> lo").distinct()
+    families = tables.stored(connected_components(edges), "families").withColumnRenamed("root", "family")
+    return lists.drop("family").join(families, "node", "left").withColumn("family", F.coalesce("family", "node"))
+
+
+def without_loners(lists: DataFrame) -> DataFrame:
+    """``lists`` without members whose own differences, and number of shared ones, rule out every member of their family.
+
+    For each number of shared differences the best partner is known from the least ``_excess`` at every other number.
+    """
+    step = 100 + SIMILAR
+    least = lists.groupBy("family", "shared").agg(F.min(_excess("own", "n_shingles")).alias("least"))
+    by_shared = Window.partitionBy("family").orderBy("shared")
+    below = F.min(F.col("least") - step * F.col("shared")).over(by_shared) + step * F.col("shared")
+    above = F.min(F.col("least") + step * F.col("shared")).over(by_shared.rowsBetween(0, Window.unboundedFollowing)) - step * F.col("shared")
+    best = tables.stored(least.select("family", "shared", F.least(below, above).alias("best")), "best-partners")
+    return lists.join(best, ["family", "shared"]).where(_excess("own", "n_shingles") + F.col("best") <= 0).drop("best")
+
 
-    held = tables.stored(texts.join(lists.select("node").distinct(), "node").select("node", "text").mapInPandas(explode, "node long, shingle long"), "open-shingles")
-    common = tables.stored(held.groupBy("shingle").count().where("count > 1").select("shingle"), "common-shingles")
-    shared = tables.stored(held.join(common, "shingle").groupBy("node").agg(F.count("*").alias("shared")), "shared-counts")
-    smallest = tables.stored(lists.groupBy("key").agg(F.min("n_shingles").alias("smallest")), "smallest-sets")
-    other = F.greatest("smallest", "shared")
-    return lists.drop("shared").join(shared, "node").join(smallest, "key").where(_reachable(F.col("shared"), F.col("n_shingles"), other)).drop("smallest")
+def central_pairs(lists: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of each family's most usual member and every member that must be similar to it.
+
+    Two sets differ from each other by no more than both differ from the usual set.
+    """
+    far = _excess(F.col("own") + F.col("shared"), "n_shingles")
+    members = tables.stored(lists.select("family", "node", "component", far.alias("far")).distinct(), "family-members")
+    centres = tables.stored(members.groupBy("family").agg(F.min(F.struct("far", "node", "component")).alias("centre")), "family-centres")
+    sure = (F.col("far") + F.col("centre.far") <= 0) & (F.col("component") != F.col("centre.component"))
+    return members.join(centres, "family").where(sure).select(F.greatest("node", "centre.node").alias("a"), F.least("node", "centre.node").alias("b"))
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -178,7 +228,7 @@ def _open_lists(lists: DataFrame) -> DataFrame:
     lists = tables.stored(lists, "compared-lists")
     groups = lists.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
     keys = tables.stored(groups.where("least <> most").select("key"), "open-keys")
-    return tables.stored(lists.join(keys, "key").select("key", "node", "n_shingles", "component", "shared"), "inverted-lists")
+    return tables.stored(lists.join(keys, "key").select(*lists.columns), "inverted-lists")
 
 
 def grouped(docs: DataFrame) -> DataFrame:
@@ -196,24 +246,29 @@ def grouped(docs: DataFrame) -> DataFrame:
     nodes = tables.stored(nodes, "nodes")
     lists = inverted_lists(nodes)
     shared = tables.stored(lists.groupBy("key").count().where("count > 1").select("key"), "shared-keys")
-    lists = tables.stored(lists.join(shared, "key").withColumn("component", F.col("node")).withColumn("shared", F.col("n_shingles")), "inverted-lists")
+    unknown = {"component": F.col("node"), "family": F.lit(0).cast("long"), "own": F.lit(0).cast("long"), "shared": F.col("n_shingles")}
+    lists = tables.stored(lists.join(shared, "key").withColumns(unknown), "inverted-lists")
     texts = tables.stored(listed_texts(lists, nodes, docs), "listed-texts")
     links, roots = None, None
     for turn in count():
         if lists.isEmpty():
             break
-        pairs, pivots = candidates(lists, nodes, MORE_PIVOTS**turn, turn)
+        if turn == 1:
+            lists = _open_lists(with_differences(lists, texts))
+            if lists.isEmpty():
+                break
+            lists = tables.stored(without_loners(with_differences(tables.stored(with_families(lists), "family-lists"), texts)), "near-lists")
+            pairs = central_pairs(lists)
+        else:
+            pairs, pivots = candidates(lists, nodes, MORE_PIVOTS ** max(turn - 1, 0), turn)
+            lists = lists.join(pivots.select("key", F.col("pivot.node").alias("node")), ["key", "node"], "left_anti")
         found = tables.stored(confirmed(tables.stored(pairs, "candidates"), texts), "links")
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             roots = tables.stored(connected_components(links), "components")
-        compared = pivots.select("key", F.col("pivot.node").alias("node"))
-        lists = lists.join(compared, ["key", "node"], "left_anti")
         if roots is not None:
             lists = lists.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root")
         lists = _open_lists(lists)
-        if turn == 0 and not lists.isEmpty():
-            lists = _open_lists(without_loners(lists, texts))
     named = nodes.select("node", "first_id")
     if roots is not None:
         rooted = named.join(roots, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))

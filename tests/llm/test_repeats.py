@@ -71,6 +71,20 @@ def test_groups_match_all_pairs(spark):
     assert got == _groups(rows)
 
 
+@pytest.mark.parametrize("most_edits", [5, 14])
+def test_groups_among_edited_copies_of_one_text(spark, most_edits):
+    draw = random.Random(most_edits)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(120):
+        copy = list(base)
+        for _ in range(draw.randrange(1, most_edits)):
+            copy[draw.randrange(len(copy))] = f"e{draw.randrange(40)}"
+        rows.append((i, " ".join(copy)))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.grouped(_docs(spark, rows)).collect()}
+    assert got == _groups(rows)
+
+
 def test_one_document_of_each_group_stays(spark):
     # Without words there is nothing to repeat: 4 and 5 stay.
     docs = _docs(spark, [(1, LONG), (2, LONG), (2, LONG), (3, OTHER), (4, None), (5, ""), (None, LONG)])
