@@ -42,3 +42,11 @@ def request_day(c: Column | str) -> Column:
     """``yyyy-MM-dd`` of a valid request time, NULL otherwise."""
     s = _col(c)
     return F.when(is_valid_request_time(s), F.substring(s, 1, 10))
+
+
+def request_second(c: Column | str) -> Column:
+    """Seconds from 1970-01-01 00:00:00 to a valid request time, each day having 86,400; NULL otherwise."""
+    s = _col(c)
+    day = F.unix_date(F.try_to_date(F.substring(s, 1, 10), REQUEST_DATE_FORMAT)).cast("long")
+    hour, minute, second = (F.substring(s, start, 2).try_cast("long") for start in (12, 15, 18))
+    return F.when(is_valid_request_time(s), day * 86400 + hour * 3600 + minute * 60 + second)

@@ -6,6 +6,8 @@
 * ``dictionaries`` - the app dictionary, stop words, app-name lookups, store publishing
   and dictionary coverage.
 * ``audience`` - user keys, distinct users, key-type mix and row repeats.
+* ``behaviour`` - click bursts, home cells, devices behind hashed IDs and look-alike users.
+* ``predictions`` - click probability and winning price, each with a saved model.
 * ``profiles`` - tags, user profiles and their views, and person linking.
 * ``ingest`` - raw log lines to the typed event table, with a quarantine of rejects.
 * ``quality`` - collector lateness, app-name conflicts and store publish previews.

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bidlens.functions.dates import request_day
+from bidlens.functions.rows import row_digest
 from bidlens.operators import identity
 from bidlens.operators.profiles import distinct_estimate
 from bidlens.plans.sql_fragments import USER_KEY, VALID_REQUEST_TIME
@@ -252,24 +252,13 @@ FROM d JOIN f USING (k) GROUP BY d.dd
 """
 
 
-def _row_digest(events: DataFrame) -> Column:
-    """SHA-256 of all columns by name; equal rows (NULL = NULL, NaN = NaN, -0.0 = 0.0) agree."""
-    cols = []
-    for field in events.schema.fields:
-        c = F.col(f"`{field.name}`")
-        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
-        cols.append(c.alias(field.name))
-    return F.unhex(F.sha2(F.to_json(F.struct(*cols)), 256))
-
-
 def repeat_summary(events: DataFrame) -> DataFrame:
     """``(total_rows, distinct_rows, repeated_rows)`` of a table, in one scan.
 
     Rows are counted per 32-byte digest of all their columns, so wide rows never cross the network.
     """
     zero = F.lit(0).cast("bigint")
-    per_row = events.groupBy(_row_digest(events)).agg(F.count("*").alias("n"))
+    per_row = events.groupBy(row_digest(events)).agg(F.count("*").alias("n"))
     totals = per_row.agg(F.coalesce(F.sum("n"), zero).alias("total_rows"), F.count("*").alias("distinct_rows"))
     return totals.withColumn("repeated_rows", F.col("total_rows") - F.col("distinct_rows"))
 

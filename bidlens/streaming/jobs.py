@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bidlens.functions.dates import request_hour
+from bidlens.functions.dates import is_valid_request_time, request_hour, request_second
 from bidlens.operators import funnel as fn
 from bidlens.operators import tags
 from bidlens.schema import EVENT_SCHEMA
+from bidlens.plans.sql_fragments import VALID_REQUEST_TIME
 from bidlens.session import is_file, new_output_path
 from bidlens.sources import side_inputs, tables
 from bidlens.streaming.updates import compact_updates, current_result, run_updates
@@ -135,6 +136,37 @@ def user_profiles_stream(
     return current_result(spark, output, keys, ["weight"], schema)
 
 
+def ad_sessions_stream(
+    spark: SparkSession,
+    source: str,
+    checkpoint: str | None = None,
+    output: str | None = None,
+    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
+    compact: bool = False,
+) -> DataFrame:
+    """One row per ad session over streamed events: its first request, impression and click, and the seconds between the last two.
+
+    Minima don't depend on order or repeats, so late and replayed rows change nothing. The state holds one row per session.
+    """
+    checkpoint, output = _folders(spark, "stream_ad_sessions", checkpoint, output)
+    effective = F.col("iseffective") == 1
+    steps = {
+        "request_at": (F.col("requestmode") == 1) & (F.col("processnode") >= 1),
+        "impression_at": (F.col("requestmode") == 2) & effective,
+        "click_at": (F.col("requestmode") == 3) & effective,
+    }
+    first = [F.min(F.when(step & is_valid_request_time("requestdate"), F.col("requestdate"))).alias(name) for name, step in steps.items()]
+    events = event_stream(spark, source, max_files_per_trigger)
+    sessions = events.groupBy("sessionid").agg(F.min("adplatformproviderid").alias("adplatformproviderid"), *first)
+    values = ["adplatformproviderid", *steps]
+    schema = "sessionid string, adplatformproviderid int, request_at string, impression_at string, click_at string"
+    run_updates(sessions, checkpoint, output)
+    if compact:
+        compact_updates(spark, output, ["sessionid"], values, schema)
+    result = current_result(spark, output, ["sessionid"], values, schema)
+    return result.withColumn("seconds_to_click", request_second("click_at") - request_second("impression_at"))
+
+
 def stream_region_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The region funnel kept up to date over ``bid_log`` read as a stream."""
     return region_funnel_stream(spark, tables.table_path(tables_dir, tables.BID_LOG))
@@ -154,3 +186,20 @@ def stream_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
         dictionary,
         tables.stop_words(spark, tables_dir),
     )
+
+
+def stream_ad_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each session's request, impression and click in one row, kept up to date over ``bid_log`` read as a stream."""
+    return ad_sessions_stream(spark, tables.table_path(tables_dir, tables.BID_LOG))
+
+
+STREAM_AD_SESSIONS_SQL = f"""
+SELECT *, date_diff('second', strptime(impression_at, '%Y-%m-%d %H:%M:%S'), strptime(click_at, '%Y-%m-%d %H:%M:%S')) AS seconds_to_click
+FROM (
+  SELECT sessionid, min(adplatformproviderid) AS adplatformproviderid,
+    min(requestdate) FILTER (requestmode = 1 AND processnode >= 1 AND {VALID_REQUEST_TIME}) AS request_at,
+    min(requestdate) FILTER (requestmode = 2 AND iseffective = 1 AND {VALID_REQUEST_TIME}) AS impression_at,
+    min(requestdate) FILTER (requestmode = 3 AND iseffective = 1 AND {VALID_REQUEST_TIME}) AS click_at
+  FROM bid_log GROUP BY sessionid
+)
+"""

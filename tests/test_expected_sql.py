@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from bidlens.plans import audience, dictionaries, ingest, profiles, quality, report_jobs, reports
+from bidlens.plans import audience, behaviour, dictionaries, ingest, profiles, quality, report_jobs, reports
 from bidlens.streaming import jobs as streams
 
 from .conftest import assert_same_rows
 
 CHECKED = [
+    (behaviour.click_bursts, behaviour.CLICK_BURSTS_SQL),
+    (behaviour.hashed_id_matches, behaviour.HASHED_ID_MATCHES_SQL),
+    (streams.stream_ad_sessions, streams.STREAM_AD_SESSIONS_SQL),
     (reports.funnel_by_region, reports.FUNNEL_BY_REGION_SQL),
     (reports.funnel_by_carrier, reports.FUNNEL_BY_CARRIER_SQL),
     (reports.funnel_by_network, reports.FUNNEL_BY_NETWORK_SQL),

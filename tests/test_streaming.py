@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from bidlens.functions.dates import request_hour
 from bidlens.operators import funnel as fn
 from bidlens.operators import profiles, tags
 from bidlens.sources import side_inputs, tables
-from bidlens.streaming import jobs
+from bidlens.streaming import jobs, updates
 
 from .conftest import as_bag
 
@@ -166,3 +167,36 @@ def test_result_reader_ignores_interrupted_attempts(spark, sf01, tmp_path):
     (tmp_path / "out" / "batch=99" / "run=interrupted" / "_temporary" / "0").mkdir(parents=True)
     again = jobs.region_funnel_stream(spark, str(source), checkpoint, output)
     assert as_bag(again.collect()) == as_bag(first.collect())
+
+
+@pytest.mark.parametrize("name", ["region", "hourly", "profiles", "sessions"])
+def test_batch_that_fails_after_its_write_counts_once(spark, sf001, tmp_path, monkeypatch, name):
+    """The second batch is written and then fails; a restart with the same folders equals an undisturbed run."""
+    source = tmp_path / "incoming"
+    source.mkdir()
+    _split_source(sf001, str(source), 4)
+    sides = side_inputs.app_dictionary(tables.app_dict_lines(spark, sf001)), tables.stop_words(spark, sf001)
+    stream, extra = {
+        "region": (jobs.region_funnel_stream, ()),
+        "hourly": (jobs.hourly_funnel_stream, ()),
+        "profiles": (jobs.user_profiles_stream, sides),
+        "sessions": (jobs.ad_sessions_stream, ()),
+    }[name]
+    run = lambda folder: stream(spark, str(source), *extra, str(tmp_path / folder / "ckpt"), str(tmp_path / folder / "out"), max_files_per_trigger=1)
+    plain_writer = updates._writer
+
+    def failing_writer(output):
+        write = plain_writer(output)
+
+        def write_then_fail(rows, batch_id):
+            write(rows, batch_id)
+            if batch_id == 1:
+                raise OSError("made up for the test: the batch fails after its write")
+
+        return write_then_fail
+
+    with monkeypatch.context() as patched:
+        patched.setattr(updates, "_writer", failing_writer)
+        with pytest.raises(Exception, match="made up for the test"):
+            run("failed")
+    assert as_bag(run("failed").collect()) == as_bag(run("undisturbed").collect())
