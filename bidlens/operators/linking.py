@@ -10,10 +10,10 @@ is two joins and two aggregations over an edge list; the number of rounds grows
 the logarithm of the component size, not with its diameter. Edges are generated as a
 star per event (every ID to the event's smallest ID), never as all pairs, and a hot ID
 that sits on a third of all events only yields one edge per distinct partner. Each round's
-edges are checkpointed to the shared checkpoint folder, which cuts the lineage and
-lets a lost executor recompute one round, not the whole history. The minima of each
-neighbourhood are checkpointed too: joined as a table of their own, Spark's skew handling can
-split the edges of a hot ID over many tasks.
+edges are stored in the shared folder, which cuts the lineage and lets a lost executor
+recompute one round, not the whole history. The minima of each neighbourhood are stored
+too: joined as a table of their own, Spark's skew handling can split the edges of a hot ID
+over many tasks.
 """
 
 from __future__ import annotations
@@ -24,8 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.operators.identity import ID_PREFIXES, prefixed_id
-from bidlens.session import ensure_checkpoint_dir
-
+from bidlens.session import stored
 
 
 def id_nodes(events: DataFrame) -> DataFrame:
@@ -51,7 +50,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
+    smallest = stored(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "least-neighbours")
     return (
         both.join(smallest, "u")
         .where(F.col("v") > F.col("u"))
@@ -63,7 +62,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and all its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("hi").agg(F.min("lo").alias("m")).checkpoint()
+    smallest = stored(edges.groupBy("hi").agg(F.min("lo").alias("m")), "least-neighbours")
     joined = edges.join(smallest, "hi")
     to_min = joined.select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
     self_to_min = smallest.select("hi", F.col("m").alias("lo"))
@@ -96,21 +95,19 @@ def round_limit(edge_count: int) -> int:
 
 
 def connected_components(
-    edges: DataFrame, max_rounds: int | None = None, checkpointed: bool = False
+    edges: DataFrame, max_rounds: int | None = None, is_stored: bool = False
 ) -> DataFrame:
     """``(node, root)`` for every node of an undirected edge list ``(hi, lo)``, hi > lo.
 
     ``root`` is the smallest node of the component. Nodes without edges are not listed.
-    Pass ``checkpointed=True`` when ``edges`` already reads from a checkpoint. Without
+    Pass ``is_stored=True`` when ``edges`` already reads from a stored table. Without
     ``max_rounds`` the bound grows with the number of edges (``round_limit``).
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    current = edges if checkpointed else edges.checkpoint()
+    current = edges if is_stored else stored(edges, "edges")
     if max_rounds is None:
         max_rounds = round_limit(current.count())
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
+        current = stored(_small_star(stored(_large_star(current), "edges")), "edges")
         if _is_star_forest(current):
             break
     else:
@@ -120,10 +117,9 @@ def connected_components(
 
 def linked_user_keys(events: DataFrame) -> DataFrame:
     """``(user_key, person_key)`` for every prefixed device ID seen on any event."""
-    ensure_checkpoint_dir(events.sparkSession)
-    pairs = _star_pairs(id_nodes(events)).checkpoint()
+    pairs = stored(_star_pairs(id_nodes(events)), "id-pairs")
     all_keys = pairs.select(F.col("hi").alias("user_key")).distinct()
-    roots = connected_components(pairs.where(F.col("hi") != F.col("lo")), checkpointed=True)
+    roots = connected_components(pairs.where(F.col("hi") != F.col("lo")), is_stored=True)
     return all_keys.join(roots, all_keys["user_key"] == roots["node"], "left").select(
         "user_key", F.coalesce(F.col("root"), F.col("user_key")).alias("person_key")
     )

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 OUTPUT_DIR_CONF = "bidlens.output.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -79,11 +80,6 @@ def list_folder(spark: SparkSession, path: str) -> list[tuple[str, str, bool]]:
     ]
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable in this session."""
-    shared_dir(spark)
-
-
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A folder no earlier run used, under the output root, for one sink run."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None) or f"{shared_dir(spark)}/bidlens-output"
@@ -95,8 +91,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet below the output root and read back.
 
     The copy outlives lost executors and is computed once however often it is used. Spark knows its
-    size, so it broadcasts a small table and splits hot keys when it joins a large one.
+    size, so it broadcasts a small table and splits hot keys when it joins a large one. The write's shuffle
+    files are removed as soon as it ends, so a job of many steps only holds those of one.
     """
-    path = new_output_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_output_path(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+    return spark.read.schema(df.schema).parquet(path)
