@@ -14,6 +14,7 @@ member, and still no pair that could join two groups is skipped.
 A text that was copied often, with other edits each time, leaves many copies that resemble each other but fall short
 of a link. After the first pass they are measured against what is usual among them: copies near the usual set are
 linked through the most usual one, and copies with too many differences of their own can have no partner and leave the lists.
+The rest share most of their lists, so from then on a family is one list, in which each pair meets once.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ RETAINED = 48
 #: Estimates spread by about 0.05; pairs estimated this much lower than ``SIMILAR`` cannot reach it.
 MARGIN = 0.27
 #: Factor by which the pivots of a list grow from pass to pass.
-MORE_PIVOTS = 16
+MORE_PIVOTS = 64
 SKETCHED = "doc_id long, text_key long, n_shingles long, node long, sketch array<bigint>"
 
 _FACTOR, _MIX_1, _MIX_2 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53))
@@ -172,12 +173,13 @@ def with_differences(lists: DataFrame, texts: DataFrame) -> DataFrame:
     return lists.drop("own", "shared").join(counted, "node").where(SIMILAR * F.col("own") <= (100 - SIMILAR) * F.col("n_shingles"))
 
 
-def with_families(lists: DataFrame) -> DataFrame:
-    """``lists`` with ``family``: members that meet in a list, directly or through others, are of one family."""
+def by_family(lists: DataFrame) -> DataFrame:
+    """The members of ``lists`` with ``family`` as their only list: those that meet, directly or through others, are of one family."""
     first = lists.groupBy("key").agg(F.min("node").alias("lo"))
     edges = lists.join(tables.stored(first, "first-members"), "key").select(F.col("node").alias("hi"), "lo").where("hi <> lo").distinct()
     families = tables.stored(connected_components(edges), "families").withColumnRenamed("root", "family")
-    return lists.drop("family").join(families, "node", "left").withColumn("family", F.coalesce("family", "node"))
+    members = lists.drop("key", "family").distinct().join(families, "node", "left").withColumn("family", F.coalesce("family", "node"))
+    return members.withColumn("key", F.col("family"))
 
 
 def without_loners(lists: DataFrame) -> DataFrame:
@@ -200,7 +202,7 @@ def central_pairs(lists: DataFrame) -> DataFrame:
     Two sets differ from each other by no more than both differ from the usual set.
     """
     far = _excess(F.col("own") + F.col("shared"), "n_shingles")
-    members = tables.stored(lists.select("family", "node", "component", far.alias("far")).distinct(), "family-members")
+    members = lists.select("family", "node", "component", far.alias("far"))
     centres = tables.stored(members.groupBy("family").agg(F.min(F.struct("far", "node", "component")).alias("centre")), "family-centres")
     sure = (F.col("far") + F.col("centre.far") <= 0) & (F.col("component") != F.col("centre.component"))
     return members.join(centres, "family").where(sure).select(F.greatest("node", "centre.node").alias("a"), F.least("node", "centre.node").alias("b"))
@@ -257,7 +259,7 @@ def grouped(docs: DataFrame) -> DataFrame:
             lists = _open_lists(with_differences(lists, texts))
             if lists.isEmpty():
                 break
-            lists = tables.stored(without_loners(with_differences(tables.stored(with_families(lists), "family-lists"), texts)), "near-lists")
+            lists = tables.stored(without_loners(with_differences(tables.stored(by_family(lists), "families"), texts)), "near-members")
             pairs = central_pairs(lists)
         else:
             pairs, pivots = candidates(lists, nodes, MORE_PIVOTS ** max(turn - 1, 0), turn)
