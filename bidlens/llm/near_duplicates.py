@@ -1,8 +1,8 @@
 """Near-duplicate documents by bottom-k sketches of one hash function.
 
 A document's set is its distinct five-word shingles. Its sketch keeps the least hashes of the set. Documents
-meet in inverted lists of three neighbouring retained values: two sets that share 85% of their
-union have such a triple in common, while documents with only a passage in common seldom
+meet in inverted lists of three neighbouring retained values: two sets that are similar enough to
+link have such a triple in common, while documents with only a passage in common seldom
 do. A pair goes on if the sketch of its union estimates enough overlap, and is linked if the Jaccard
 similarity of the full sets confirms it. Linked documents form groups.
 
@@ -32,11 +32,13 @@ from bidlens.llm import tables
 from bidlens.operators.linking import connected_components
 
 SHINGLE = 5
-#: Linked at this percentage of the union, or more.
+#: Linked at this percentage of the union, or more, unless a caller names another one.
 SIMILAR = 85
-#: Retained values per sketch. At the least similarity, the chance to share no triple is below 1e-9.
+#: The least percentage that the inverted lists can serve.
+LEAST_SIMILAR = 80
+#: Fewest retained values per sketch.
 RETAINED = 48
-#: Estimates spread by about 0.05; pairs estimated this much lower than ``SIMILAR`` cannot reach it.
+#: Estimates spread by about 0.05; pairs estimated this much lower than the least similarity cannot reach it.
 MARGIN = 0.27
 #: Factor by which the pivots of a list grow from pass to pass.
 MORE_PIVOTS = 64
@@ -65,8 +67,20 @@ def shingles(text: str) -> np.ndarray:
     return np.unique(joined ^ (joined >> _SHIFT))
 
 
-def sketched(docs: DataFrame) -> DataFrame:
-    """``SKETCHED`` rows, one per row of ``docs``: set size, a hash of the whole set, and the least ``RETAINED`` values."""
+def retained(similar: int) -> int:
+    """Values per sketch with which sets that are ``similar`` % alike share no triple with a chance below 1e-9."""
+    share, n = similar / 100, 0
+    # Chances that no three neighbours were common so far, by the number of common ones at the end.
+    chances = [1.0, 0.0, 0.0]
+    while n < RETAINED or n % 4 or sum(chances) >= 1e-9:
+        chances = [(1 - share) * sum(chances), share * chances[0], share * chances[1]]
+        n += 1
+    return n
+
+
+def sketched(docs: DataFrame, similar: int) -> DataFrame:
+    """``SKETCHED`` rows, one per row of ``docs``: set size, a hash of the whole set, and its least values."""
+    size = retained(similar)
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for docs in batches:
@@ -78,36 +92,41 @@ def sketched(docs: DataFrame) -> DataFrame:
                     "text_key": docs["text_key"],
                     "n_shingles": [len(s) for s in sets],
                     "node": nodes,
-                    "sketch": [(s[:RETAINED] ^ np.uint64(1 << 63)).astype(np.int64) for s in sets],
+                    "sketch": [(s[:size] ^ np.uint64(1 << 63)).astype(np.int64) for s in sets],
                 }
             )
 
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInPandas(sketch, SKETCHED)
 
 
-def inverted_lists(nodes: DataFrame) -> DataFrame:
+def inverted_lists(nodes: DataFrame, similar: int) -> DataFrame:
     """``key, node, n_shingles``: one row per triple of neighbouring retained values.
 
-    Sets of fewer than six shingles reach the similarity with no set but their own.
+    The smallest sets reach the similarity with no set but their own and are left out. At 80% a set of four links with
+    the same four and a fifth, which can part every triple; so these sets also meet in lists of four values.
     """
+    least = -(-similar // (100 - similar))
     triple = lambda i: F.xxhash64(*[F.get("sketch", i + k) for k in range(3)])
     keys = F.transform(F.sequence(F.lit(0), F.size("sketch") - 3), triple)
-    return nodes.where("n_shingles >= 6").select(F.explode(keys).alias("key"), "node", "n_shingles")
+    if least == 4:
+        fours = [F.xxhash64(F.concat(F.slice("sketch", 1, k), F.slice("sketch", k + 2, 5))) for k in range(5)]
+        keys = F.when(F.col("n_shingles") == 4, F.concat(keys, F.array(fours[4]))).when(F.col("n_shingles") == 5, F.concat(keys, F.array(*fours))).otherwise(keys)
+    return nodes.where(F.col("n_shingles") >= least).select(F.explode(keys).alias("key"), "node", "n_shingles")
 
 
-def _estimate(a: Column, b: Column) -> Column:
+def _estimate(a: Column, b: Column, similar: int) -> Column:
     """Share of the least values of the union that both sketches hold."""
-    union = F.slice(F.sort_array(F.array_union(a, b)), 1, RETAINED)
+    union = F.slice(F.sort_array(F.array_union(a, b)), 1, retained(similar))
     return F.size(F.array_intersect(F.array_intersect(a, b), union)) / F.size(union)
 
 
-def _excess(differences: Column | str, n_shingles: str) -> Column:
+def _excess(differences: Column | str, n_shingles: str, similar: int) -> Column:
     """Two sets are similar enough if their ``_excess`` by the shingles that only one of them has adds up to 0 or less."""
     differences = F.col(differences) if isinstance(differences, str) else differences
-    return (100 + SIMILAR) * differences - (100 - SIMILAR) * F.col(n_shingles)
+    return (100 + similar) * differences - (100 - similar) * F.col(n_shingles)
 
 
-def candidates(lists: DataFrame, nodes: DataFrame, pivots: int, turn: int) -> tuple[DataFrame, DataFrame]:
+def candidates(lists: DataFrame, nodes: DataFrame, pivots: int, turn: int, similar: int) -> tuple[DataFrame, DataFrame]:
     """Distinct pairs ``a, b`` of a pivot and a list member of another group that may be similar, and the pivots.
 
     ``lists`` gets its pivots from the least node in each of ``pivots`` parts of a list.
@@ -116,7 +135,7 @@ def candidates(lists: DataFrame, nodes: DataFrame, pivots: int, turn: int) -> tu
     chosen = lists.groupBy("key", part.alias("part")).agg(F.min(F.struct("node", "n_shingles", "own", "shared", "component")).alias("pivot")).select("key", "pivot")
     chosen = tables.stored(chosen, "pivots")
     gap = F.abs(F.col("shared") - F.col("pivot.shared"))
-    close = _excess(F.col("own") + gap, "n_shingles") + _excess("pivot.own", "pivot.n_shingles") <= 0
+    close = _excess(F.col("own") + gap, "n_shingles", similar) + _excess("pivot.own", "pivot.n_shingles", similar) <= 0
     pairs = (
         lists.join(chosen, "key")
         .where((F.col("component") != F.col("pivot.component")) & close)
@@ -125,7 +144,7 @@ def candidates(lists: DataFrame, nodes: DataFrame, pivots: int, turn: int) -> tu
     )
     left = nodes.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a"))
     right = nodes.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b"))
-    likely = _estimate(F.col("sketch_a"), F.col("sketch_b")) >= SIMILAR / 100 - MARGIN
+    likely = _estimate(F.col("sketch_a"), F.col("sketch_b"), similar) >= similar / 100 - MARGIN
     return pairs.join(left, "a").join(right, "b").where(likely).select("a", "b"), chosen
 
 
@@ -141,7 +160,7 @@ def listed_texts(lists: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFra
     return texts.join(sources.hint("merge"), same).select("node", "text").dropDuplicates(["node"])
 
 
-def with_differences(lists: DataFrame, texts: DataFrame) -> DataFrame:
+def with_differences(lists: DataFrame, texts: DataFrame, similar: int) -> DataFrame:
     """``lists`` with ``own`` and ``shared`` counted against what is usual in each family.
 
     A shingle that more than half of a family's members have is usual. A member differs from the usual set by the
@@ -170,7 +189,7 @@ def with_differences(lists: DataFrame, texts: DataFrame) -> DataFrame:
     shared = F.col("added") + F.col("all_lacked") - F.col("lacked")
     counted = counted.join(members, ["family", "node"]).join(tables.stored(expected, "usual-shingles"), "family")
     counted = tables.stored(counted.select("node", own.alias("own"), shared.alias("shared")), "differences")
-    return lists.drop("own", "shared").join(counted, "node").where(SIMILAR * F.col("own") <= (100 - SIMILAR) * F.col("n_shingles"))
+    return lists.drop("own", "shared").join(counted, "node").where(similar * F.col("own") <= (100 - similar) * F.col("n_shingles"))
 
 
 def by_family(lists: DataFrame) -> DataFrame:
@@ -182,33 +201,33 @@ def by_family(lists: DataFrame) -> DataFrame:
     return members.withColumn("key", F.col("family"))
 
 
-def without_loners(lists: DataFrame) -> DataFrame:
+def without_loners(lists: DataFrame, similar: int) -> DataFrame:
     """``lists`` without members whose own differences, and number of shared ones, rule out every member of their family.
 
     For each number of shared differences the best partner is known from the least ``_excess`` at every other number.
     """
-    step = 100 + SIMILAR
-    least = lists.groupBy("family", "shared").agg(F.min(_excess("own", "n_shingles")).alias("least"))
+    step = 100 + similar
+    least = lists.groupBy("family", "shared").agg(F.min(_excess("own", "n_shingles", similar)).alias("least"))
     by_shared = Window.partitionBy("family").orderBy("shared")
     below = F.min(F.col("least") - step * F.col("shared")).over(by_shared) + step * F.col("shared")
     above = F.min(F.col("least") + step * F.col("shared")).over(by_shared.rowsBetween(0, Window.unboundedFollowing)) - step * F.col("shared")
     best = tables.stored(least.select("family", "shared", F.least(below, above).alias("best")), "best-partners")
-    return lists.join(best, ["family", "shared"]).where(_excess("own", "n_shingles") + F.col("best") <= 0).drop("best")
+    return lists.join(best, ["family", "shared"]).where(_excess("own", "n_shingles", similar) + F.col("best") <= 0).drop("best")
 
 
-def central_pairs(lists: DataFrame) -> DataFrame:
+def central_pairs(lists: DataFrame, similar: int) -> DataFrame:
     """Pairs ``a, b`` of each family's most usual member and every member that must be similar to it.
 
     Two sets differ from each other by no more than both differ from the usual set.
     """
-    far = _excess(F.col("own") + F.col("shared"), "n_shingles")
+    far = _excess(F.col("own") + F.col("shared"), "n_shingles", similar)
     members = lists.select("family", "node", "component", far.alias("far"))
     centres = tables.stored(members.groupBy("family").agg(F.min(F.struct("far", "node", "component")).alias("centre")), "family-centres")
     sure = (F.col("far") + F.col("centre.far") <= 0) & (F.col("component") != F.col("centre.component"))
     return members.join(centres, "family").where(sure).select(F.greatest("node", "centre.node").alias("a"), F.least("node", "centre.node").alias("b"))
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame, least: int) -> DataFrame:
     """The ``pairs`` whose full shingle sets are similar enough, as edges ``hi, lo``."""
 
     @F.pandas_udf("boolean")
@@ -216,7 +235,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         for left, right in batches:
             sets = {t: shingles(t) for t in {*left, *right}}
             common = [len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in zip(left, right)]
-            yield pd.Series([100 * n >= SIMILAR * (len(sets[a]) + len(sets[b]) - n) for n, a, b in zip(common, left, right)], dtype=bool)
+            yield pd.Series([100 * n >= least * (len(sets[a]) + len(sets[b]) - n) for n, a, b in zip(common, left, right)], dtype=bool)
 
     compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     texts = tables.stored(texts.join(compared, "node").select("node", "text"), "compared-texts")
@@ -233,20 +252,23 @@ def _open_lists(lists: DataFrame) -> DataFrame:
     return tables.stored(lists.join(keys, "key").select(*lists.columns), "inverted-lists")
 
 
-def grouped(docs: DataFrame) -> DataFrame:
+def grouped(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
     """``doc_id, text_key, n_shingles, component_id`` for each row of ``docs``.
 
+    Documents that share ``similar`` % of their union or more are linked; ``similar`` is 80 to 99.
     ``component_id`` is the least ``doc_id`` that links lead to. NULL, empty and blank texts have no shingle and
     are linked with nothing. Rows without ``doc_id`` join groups but name none.
     """
-    rows = tables.stored(sketched(docs), "sketches")
+    if not LEAST_SIMILAR <= similar < 100:
+        raise ValueError(f"similar must be {LEAST_SIMILAR} to 99, not {similar}")
+    rows = tables.stored(sketched(docs, similar), "sketches")
     nodes = (
         rows.where("n_shingles > 0")
         .groupBy("node")
         .agg(F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "text_key")).alias("source"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
     )
     nodes = tables.stored(nodes, "nodes")
-    lists = inverted_lists(nodes)
+    lists = inverted_lists(nodes, similar)
     shared = tables.stored(lists.groupBy("key").count().where("count > 1").select("key"), "shared-keys")
     unknown = {"component": F.col("node"), "family": F.lit(0).cast("long"), "own": F.lit(0).cast("long"), "shared": F.col("n_shingles")}
     lists = tables.stored(lists.join(shared, "key").withColumns(unknown), "inverted-lists")
@@ -256,15 +278,15 @@ def grouped(docs: DataFrame) -> DataFrame:
         if lists.isEmpty():
             break
         if turn == 1:
-            lists = _open_lists(with_differences(lists, texts))
+            lists = _open_lists(with_differences(lists, texts, similar))
             if lists.isEmpty():
                 break
-            lists = tables.stored(without_loners(with_differences(tables.stored(by_family(lists), "families"), texts)), "near-members")
-            pairs = central_pairs(lists)
+            lists = tables.stored(without_loners(with_differences(tables.stored(by_family(lists), "families"), texts, similar), similar), "near-members")
+            pairs = central_pairs(lists, similar)
         else:
-            pairs, pivots = candidates(lists, nodes, MORE_PIVOTS ** max(turn - 1, 0), turn)
+            pairs, pivots = candidates(lists, nodes, MORE_PIVOTS ** max(turn - 1, 0), turn, similar)
             lists = lists.join(pivots.select("key", F.col("pivot.node").alias("node")), ["key", "node"], "left_anti")
-        found = tables.stored(confirmed(tables.stored(pairs, "candidates"), texts), "links")
+        found = tables.stored(confirmed(tables.stored(pairs, "candidates"), texts, similar), "links")
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             roots = tables.stored(connected_components(links), "components")
@@ -283,12 +305,12 @@ def grouped(docs: DataFrame) -> DataFrame:
     return joined.select("doc_id", "text_key", "n_shingles", own.alias("component_id"))
 
 
-def one_of_each(docs: DataFrame) -> DataFrame:
+def one_of_each(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
     """``docs`` without near duplicates: of each group the document with the least id stays.
 
     Documents without words stay; of rows that repeat both id and text one stays.
     """
-    leaders = tables.stored(grouped(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "text_key").distinct(), "group-leaders")
+    leaders = tables.stored(grouped(docs, similar).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "text_key").distinct(), "group-leaders")
     keyed = docs.withColumn("own_key", F.xxhash64("text"))
     same = keyed["doc_id"].eqNullSafe(leaders["doc_id"]) & (keyed["own_key"] == leaders["text_key"])
     return keyed.join(leaders, same, "left_semi").dropDuplicates(["doc_id", "own_key"]).drop("own_key")

@@ -37,7 +37,7 @@ def test_later_runs_of_lines_go(spark):
     assert repeated_lines.without_repeated_lines(docs.limit(0)).count() == 0
 
 
-def _groups(rows):
+def _groups(rows, similar=85):
     sets = []
     for doc_id, text in rows:
         words = (text or "").lower().split()
@@ -51,7 +51,7 @@ def _groups(rows):
 
     for i, (_, a) in enumerate(sets):
         for j, (_, b) in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 85 * len(a | b):
+            if a and b and 100 * len(a & b) >= similar * len(a | b):
                 leader[find(i)] = find(j)
     return {d: (len(s), min(sets[j][0] for j in range(len(sets)) if find(j) == find(i))) for i, (d, s) in enumerate(sets)}
 
@@ -85,6 +85,27 @@ def test_groups_among_edited_copies_of_one_text(spark, most_edits):
     assert got == _groups(rows)
 
 
+def test_groups_at_a_lower_similarity(spark):
+    draw = random.Random(8)
+    words = [f"w{i}" for i in range(5000)]
+    rows = []
+    # Four and five shingles: whether they share three neighbouring hashes depends on the words.
+    for _ in range(40):
+        base = draw.sample(words, 9)
+        rows += [(len(rows), " ".join(base)), (len(rows) + 1, " ".join(base[:8]))]
+    for _ in range(30):
+        base = draw.sample(words, 200)
+        for edits in range(4, 7):
+            copy = list(base)
+            for k in range(edits):
+                copy[10 + 30 * k] = "edited"
+            rows.append((len(rows), " ".join(copy)))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.grouped(_docs(spark, rows), similar=80).collect()}
+    assert got == _groups(rows, 80) != _groups(rows, 85)
+    with pytest.raises(ValueError):
+        near_duplicates.grouped(_docs(spark, rows), similar=79)
+
+
 def test_one_document_of_each_group_stays(spark):
     # Without words there is nothing to repeat: 4 and 5 stay.
     docs = _docs(spark, [(1, LONG), (2, LONG), (2, LONG), (3, OTHER), (4, None), (5, ""), (None, LONG)])
