@@ -1,10 +1,9 @@
 """Removing runs of lines that an earlier document, or an earlier part of the same one, already has.
 
-Winnowing: at every line starts a gram, the fewest following lines with ``GRAM_WORDS`` words; of the
-grams inside each stretch of ``RUN_WORDS`` words only the one with the least hash is kept as a
-fingerprint. Two texts that share a run of ``RUN_WORDS`` words pick the same gram in it, so no such run
-escapes. Where a fingerprint has an earlier occurrence, the match grows both ways over lines that
-all occur earlier, and the whole run is deleted.
+At every line starts a stretch, the fewest following lines with ``RUN_WORDS`` words, and at every line ends
+one. A stretch that occurs earlier, line for line, is deleted. Every longer run that occurs earlier
+consists of such stretches, so it goes as a whole, while a line beside it stays unless it
+continues the run in an earlier place too.
 """
 
 from __future__ import annotations
@@ -14,9 +13,8 @@ from pyspark.sql import functions as F
 
 from bidlens.llm import tables
 
-#: Shortest repeated run that is removed, and the words of one gram in it.
+#: Shortest repeated run that is removed.
 RUN_WORDS = 24
-GRAM_WORDS = 12
 DOC = ["doc_id", "text_hash"]
 
 
@@ -41,13 +39,27 @@ def worded_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def fingerprints(lines: DataFrame, run_words: int, gram_words: int) -> DataFrame:
-    """``doc_id, text_hash, line, gram``: the least gram of each stretch of ``run_words`` words."""
-    within = lambda words: Window.partitionBy(*DOC).orderBy("before").rangeBetween(0, words - 1)
-    gram = F.when(F.sum("words").over(within(gram_words)) >= gram_words, F.xxhash64(F.collect_list("hash").over(within(gram_words))))
-    least = F.min(F.when(F.col("gram").isNotNull(), F.struct("gram", "line"))).over(within(run_words - gram_words + 1))
-    whole = F.sum("words").over(within(run_words)) >= run_words
-    return lines.withColumn("gram", gram).select(*DOC, F.when(whole, least).alias("least")).where("least IS NOT NULL").select(*DOC, "least.*").distinct()
+def stretches(lines: DataFrame, run_words: int) -> DataFrame:
+    """``doc_id, text_hash, line, end, first_rank, last_rank, key``: the shortest stretches of ``run_words`` words from and up to each line.
+
+    ``key`` is a hash of the lines in it; ranks count the document's lines with words.
+    """
+    in_doc = Window.partitionBy(*DOC)
+    after = in_doc.orderBy("before").rangeBetween(0, run_words - 1)
+    ahead = in_doc.orderBy("upto").rangeBetween(1 - run_words, 0)
+    part = lambda over: F.struct(
+        F.min("line").over(over).alias("line"),
+        F.max("line").over(over).alias("end"),
+        F.min("rank").over(over).alias("first_rank"),
+        F.max("rank").over(over).alias("last_rank"),
+        F.xxhash64(F.collect_list("hash").over(over)).alias("key"),
+    )
+    ranked = lines.withColumn("upto", F.col("before") + F.col("words")).withColumn("rank", F.row_number().over(in_doc.orderBy("before")))
+    total = F.sum("words").over(ahead)
+    from_line = F.when(F.sum("words").over(after) >= run_words, part(after))
+    # Without its last line a stretch up to here is mostly too short; then it is also the stretch from its first line.
+    up_to_line = F.when(total - F.col("words") >= run_words, part(ahead))
+    return ranked.select(*DOC, F.array_compact(F.array(from_line, up_to_line)).alias("found")).select(*DOC, F.inline("found"))
 
 
 def _repeats(places: DataFrame, key: str, name: str) -> DataFrame:
@@ -59,24 +71,17 @@ def _repeats(places: DataFrame, key: str, name: str) -> DataFrame:
     return places.join(tables.stored(first, name), key).where(_place("line") > F.col("first")).drop("first")
 
 
-def repeated_runs(docs: DataFrame, run_words: int = RUN_WORDS, gram_words: int = GRAM_WORDS) -> DataFrame:
+def repeated_runs(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     """``doc_id, text_hash, runs``: per document the first and last line of each run to delete."""
-    lines = tables.stored(worded_lines(docs), "lines")
-    seeds = _repeats(tables.stored(fingerprints(lines, run_words, gram_words), "fingerprints"), "gram", "first-grams").select(*DOC, "line").withColumn("seed", F.lit(True))
-    in_doc = Window.partitionBy(*DOC).orderBy("line")
-    known = _repeats(lines.select(*DOC, "line", "hash", "words"), "hash", "first-lines")
-    same = [F.col(f"k.{c}").eqNullSafe(F.col(f"s.{c}")) for c in (*DOC, "line")]
-    ranked = lines.select(*DOC, "line", F.row_number().over(in_doc).alias("rank"))
-    match = [F.col(f"r.{c}").eqNullSafe(F.col(f"m.{c}")) for c in (*DOC, "line")]
-    matched = known.alias("k").join(seeds.alias("s"), same, "left").select("k.*", "s.seed")
+    repeats = _repeats(tables.stored(stretches(worded_lines(docs), run_words), "stretches"), "key", "first-stretches")
+    in_doc = Window.partitionBy(*DOC).orderBy("first_rank", "last_rank")
+    reached = F.max("last_rank").over(in_doc.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.when(F.col("first_rank") <= reached + 1, 0).otherwise(1)
     return (
-        ranked.alias("r")
-        .join(matched.alias("m"), match)
-        .select("r.*", "m.words", "m.seed")
-        .withColumn("run", F.col("rank") - F.row_number().over(in_doc))
+        repeats.withColumn("apart", apart)
+        .withColumn("run", F.sum("apart").over(in_doc.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*DOC, "run")
-        .agg(F.min("line").alias("start"), F.max("line").alias("end"), F.sum("words").alias("words"), F.max("seed").alias("seed"))
-        .where(F.col("seed") & (F.col("words") >= run_words))
+        .agg(F.min("line").alias("start"), F.max("end").alias("end"))
         .groupBy(*DOC)
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("runs"))
     )

@@ -37,6 +37,34 @@ def test_later_runs_of_lines_go(spark):
     assert repeated_lines.without_repeated_lines(docs.limit(0)).count() == 0
 
 
+def _without_runs(rows, least=24):
+    """Every run of ``least`` words that an earlier place has line for line, found by comparing all places."""
+    texts = [(d, text.split("\n")) for d, text in rows]
+    left = {}
+    for at, (doc_id, lines) in enumerate(texts):
+        gone = set()
+        for i in range(len(lines)):
+            for other, (_, earlier) in enumerate(texts[: at + 1]):
+                for j in range(len(earlier) if other < at else i):
+                    n = 0
+                    while i + n < len(lines) and j + n < len(earlier) and lines[i + n] == earlier[j + n]:
+                        n += 1
+                    if sum(len(x.split()) for x in lines[i : i + n]) >= least:
+                        gone.update(range(i, i + n))
+        left[doc_id] = "\n".join(x for i, x in enumerate(lines) if i not in gone)
+    return left
+
+
+def test_lines_beside_a_repeated_run_stay(spark):
+    draw = random.Random(5)
+    common = [" ".join(f"c{i}w{k}" for k in range(draw.choice([1, 4, 11, 13, 30]))) for i in range(9)]
+    rows = [(1, f"{LONG}\none"), (2, f"two\n{OTHER}\nfrequent line"), (3, f"frequent line\n{LONG}\nfrequent line\nthree")]
+    rows += [(i, "\n".join(draw.choices(common, k=draw.randrange(1, 14)))) for i in range(4, 40)]
+    got = {r.doc_id: r.text for r in repeated_lines.without_repeated_lines(_docs(spark, rows)).collect()}
+    assert got[3] == "frequent line\nfrequent line\nthree"
+    assert got == _without_runs(rows)
+
+
 def _groups(rows, similar=85):
     sets = []
     for doc_id, text in rows:
