@@ -1,7 +1,8 @@
 """Document fingerprints from spot signatures.
 
 A signature is a chain of content words that follows a common word. Common words are spread over natural
-prose and rare in menus and lists, so the signatures sit in the text proper. The set of a
+prose and rare in menus and lists, so most signatures sit in the text proper. Where no common word
+is near, every word starts one; that depends on the words just before only, so edits elsewhere change nothing. The set of a
 document's signatures is its fingerprint; two fingerprints are alike as their sets are (Jaccard).
 """
 
@@ -26,6 +27,8 @@ ANCHORS = frozenset(
     "el los las una en y de es por con para del se".split()
 )
 CHAIN = 3
+#: After so many words without an anchor, and ahead of the first one, every word starts a signature.
+REACH = 10
 WORD = re.compile(r"\w+")
 #: Documents sorted together; also the bound on what one task holds of a run of ids.
 DOCS_PER_RANGE = 2048
@@ -35,19 +38,22 @@ RESULT = "n_chars long, edited_sha256 string, fingerprint string, edited_fingerp
 def signatures(text: str, anchors: frozenset[str] = ANCHORS, chain: int = CHAIN) -> np.ndarray:
     """Sorted distinct 32-bit hashes of the text's spot signatures.
 
-    A text with fewer anchors than one word in 50 has no prose to rely on: there every word is an anchor.
-    A chain that meets the end of the text is cut short, so any text with a word has a signature.
+    In a text of anchors only, every word starts one. A chain that meets the end of the text is cut short, so any
+    text with a word has a signature.
     """
     words = WORD.findall(text.lower())
-    content = [w for w in words if w not in anchors]
-    found, position = set(), 0
-    starts = []
+    found, content, starts = set(), [], []
+    since = REACH
     for w in words:
         if w in anchors:
-            starts.append(position)
+            starts.append(len(content))
+            since = 0
         else:
-            position += 1
-    if len(starts) * 50 < len(words) or not content:
+            if since >= REACH:
+                starts.append(len(content))
+            content.append(w)
+            since += 1
+    if not content:
         content, starts = words, range(len(words))
     for at in starts:
         if link := " ".join(content[at : at + chain]):

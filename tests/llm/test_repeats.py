@@ -156,3 +156,14 @@ def test_fingerprints_survive_as_text(text):
     found = spot_signatures.signatures(text)
     assert (spot_signatures.from_text(spot_signatures.as_text(found)) == found).all()
     assert spot_signatures.likeness(found, found) == 1.0 and (len(found) > 0) == bool(text)
+
+
+def test_half_a_list_matches_after_prose_replaced_the_rest():
+    dishes = [f"dish{i}" for i in range(100)]
+    prose = " ".join(f"the cat{i} and a dog{i}" for i in range(10))
+    whole, edited = (spot_signatures.signatures(t) for t in (" ".join(dishes), " ".join(dishes[:50]) + " " + prose))
+    assert spot_signatures.likeness(whole, edited) > 0.3
+
+
+def test_texts_that_end_in_an_anchor_differ():
+    assert spot_signatures.as_text(spot_signatures.signatures("left the")) != spot_signatures.as_text(spot_signatures.signatures("right the")) != ""
