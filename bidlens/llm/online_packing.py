@@ -13,6 +13,7 @@ from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ MERGED_TOGETHER = 1024
 ID_BYTES = 4
 #: Longer words are tokenized anew each time, so the remembered ones take bounded memory.
 REMEMBERED_BYTES, REMEMBERED_WORDS = 64, 500_000
+PUNCTUATION = b".,;:!?"
 
 _PIECE = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("offset", pa.int64()), ("doc_tokens", pa.int64())])
 _SEQUENCE = pa.schema([("sequence_id", pa.int64()), ("n_tokens", pa.int32()), ("ids", pa.binary()), ("pieces", pa.list_(_PIECE))])
@@ -54,7 +56,8 @@ class Piece(NamedTuple):
 class WordTokenizer:
     """Token numbers of whole texts, remembering those of each word.
 
-    For vocabularies whose tokens never span white space, where a text's tokens are those of its words in turn.
+    For vocabularies whose tokens never span white space, nor a letter and the punctuation after it. There a text's tokens are those
+    of its parts in turn.
     """
 
     def __init__(self, file: str):
@@ -62,23 +65,40 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(file)
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._ids: dict[bytes, bytes] = {}
 
-    def _encode(self, words: list[bytes]) -> dict[bytes, bytes]:
-        found = self._tokenizer.encode_batch([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        return {w: b"".join(i.to_bytes(ID_BYTES, "little") for i in e.ids) for w, e in zip(words, found)}
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _remember(self, words: Iterable[bytes]) -> None:
+        """Tokenizes words made of letters together, which is faster; their last tokens tell them apart."""
+        texts = {w: w.decode("utf-8", "replace") for w in words}
+        letters = [w for w, text in texts.items() if text.isalpha()]
+        (ids,) = self._encode([" ".join([texts[w] for w in letters])])
+        ends = (np.flatnonzero(self._ends_word[ids]) + 1).tolist()
+        if len(ends) == len(letters):
+            packed = ids.tobytes()
+            for word, start, end in zip(letters, [0, *ends], ends):
+                self._ids[word] = packed[start * ID_BYTES : end * ID_BYTES]
+                del texts[word]
+        self._ids.update(zip(texts, [ids.tobytes() for ids in self._encode(list(texts.values()))]))
 
     def ids(self, text: str) -> bytes:
         words = text.encode("utf-8", "replace").split()
-        new = list(set(words).difference(self._ids))
-        if new:
-            if len(self._ids) + len(new) > REMEMBERED_WORDS:
-                self._ids.clear()
-                new = list(set(words))
-            fresh = self._encode(new)
-            self._ids.update(fresh)
-        ids = b"".join(map(self._ids.__getitem__, words))
-        for word in new:
+        if len(self._ids) > REMEMBERED_WORDS:
+            self._ids.clear()
+        new = set(words).difference(self._ids)
+        ended = [w for w in new if w[-1] in PUNCTUATION and w[-2:-1].isalnum()]
+        parts = new.difference(ended).union([w[:-1] for w in ended], [w[-1:] for w in ended])
+        self._remember(parts.difference(self._ids))
+        for word in ended:
+            self._ids[word] = self._ids[word[:-1]] + self._ids[word[-1:]]
+        ids = b"".join([self._ids[w] for w in words])
+        for word in new | parts:
             if len(word) > REMEMBERED_BYTES:
                 del self._ids[word]
         return ids
