@@ -69,6 +69,8 @@ class WordTokenizer:
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        normalizer = self._tokenizer.normalizer
+        self._ignores_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
         self._ids: dict[bytes, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -88,7 +90,8 @@ class WordTokenizer:
         self._ids.update(zip(texts, [ids.tobytes() for ids in self._encode(list(texts.values()))]))
 
     def ids(self, text: str) -> bytes:
-        words = text.encode("utf-8", "replace").split()
+        data = text.encode("utf-8", "replace")
+        words = (data.lower() if self._ignores_case else data).split()
         if len(self._ids) > REMEMBERED_WORDS:
             self._ids.clear()
         new = set(words).difference(self._ids)
