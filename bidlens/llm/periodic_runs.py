@@ -36,10 +36,11 @@ _INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
 
 def z_function(items: Sequence) -> list[int]:
     """For each place, how many items from there on equal those at the beginning; 0 for the first place."""
-    z, left, right = [0] * len(items), 0, 0
-    for i in range(1, len(items)):
+    count = len(items)
+    z, left, right = [0] * count, 0, 0
+    for i in range(1, count):
         same = min(right - i, z[i - left]) if i < right else 0
-        while i + same < len(items) and items[same] == items[i + same]:
+        while i + same < count and items[same] == items[i + same]:
             same += 1
         z[i] = same
         if i + same > right:
@@ -47,14 +48,17 @@ def z_function(items: Sequence) -> list[int]:
     return z
 
 
-def _window_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """A number for each stretch of ``length`` words; equal stretches have equal numbers."""
-    scale = np.full(len(words), _ODD)
-    scale[0] = 1
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.view(np.uint64) * np.cumprod(scale))])
-    scale = np.full(len(words) - length + 1, _INVERSE)
-    scale[0] = 1
-    return (sums[length:] - sums[:-length]) * np.cumprod(scale)
+class _Stretches:
+    """Numbers for all stretches of a tile's words; equal stretches of one length have equal numbers."""
+
+    def __init__(self, words: np.ndarray):
+        powers = np.full((2, len(words)), [[_ODD], [_INVERSE]])
+        powers[:, 0] = 1
+        scale, self._back = np.cumprod(powers, axis=1)
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.view(np.uint64) * scale)])
+
+    def of(self, length: int) -> np.ndarray:
+        return (self._sums[length:] - self._sums[:-length]) * self._back[: len(self._back) - length + 1]
 
 
 def _repeats_inside(z: list[int], period: int) -> bool:
@@ -62,7 +66,7 @@ def _repeats_inside(z: list[int], period: int) -> bool:
     return any(period % p == 0 and z[p] >= period - p for p in range(1, period // 2 + 1))
 
 
-def _agreeing(words: np.ndarray, places: range, periods: range, step: int, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+def _agreeing(words: np.ndarray, stretches: _Stretches, places: range, periods: range, step: int, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """``(period, start, end)`` of stretches that equal those one period on, as seen from each of ``places``.
 
     A stretch of ``2 * step - 1`` words holds a place whose next ``step`` words are all in it, so others need no closer look.
@@ -70,13 +74,12 @@ def _agreeing(words: np.ndarray, places: range, periods: range, step: int, known
     """
     if len(words) < step + periods.start or not places:
         return []
-    hashes = _window_hashes(words, step)
+    hashes = stretches.of(step)
     at = np.array(places)
     at = at[at + periods.start < len(hashes)]
     padded = np.concatenate([hashes, np.zeros(periods.stop, np.uint64)])
-    ahead = np.lib.stride_tricks.sliding_window_view(padded, len(periods))
     found = []
-    rows, columns = np.nonzero(ahead[at + periods.start] == hashes[at][:, None])
+    rows, columns = np.nonzero(padded[at[:, None] + np.arange(periods.start, periods.stop)] == hashes[at][:, None])
     hits: dict[int, list[int]] = {}
     for place, period in zip(at[rows].tolist(), (columns + periods.start).tolist()):
         if place + period < len(hashes) and not any(period % p == 0 and start <= place and place + period <= end + p for p, start, end in known):
@@ -110,11 +113,13 @@ def tile_stretches(words: np.ndarray, first: int, new_words: int, longest: int,
     short for a run are left out unless they may go on in a neighbouring tile.
     """
     found: list[tuple[int, int, int]] = []
+    stretches = _Stretches(words)
     low = 1 if longest <= SHORT_PERIODS else longest // 2
-    while low < longest:
+    whole_text = first == 0 and at_end
+    while low < longest and (2 * low <= len(words) or not whole_text):
         high, step = (FIRST_PERIODS, FIRST_STEP) if low == 1 else (2 * low, low // 2)
         places = range(first, min(first + new_words, len(words)), step)
-        found += _joined(_agreeing(words, places, range(low, high), step, found))
+        found += _joined(_agreeing(words, stretches, places, range(low, high), step, found))
         low = high
     inside = lambda start, end: (first == 0 or start > first) and (at_end or end < first + new_words)
     return [(p, start, end) for p, start, end in found if end - start >= max(LEAST_WORDS - p, p) or not inside(start, end)]
