@@ -218,3 +218,28 @@ def impression_click_flags(events: DataFrame, rules: str = STANDARD) -> DataFram
         p.impression.cast("int").alias("impression"),
         p.click.cast("int").alias("click"),
     )
+
+
+MONEY_PARTS = {"win_spend": "winprice", "ad_payment": "adpayment"}
+
+
+def funnel_parts(events: DataFrame, keys: Sequence[str | Column], rules: str = STANDARD) -> DataFrame:
+    """The funnel of some of the events in a form that adds up exactly with the parts of others.
+
+    Money stays an exact decimal, in ``win_spend_exact``, beside the sum of the prices that don't fit one, in ``win_spend_oversized``.
+    """
+    counts_money = predicates(rules).win_money
+    money = []
+    for name, price in MONEY_PARTS.items():
+        exact = exact_price(price)
+        oversized = F.when(exact.isNull() & ~F.isnan(price), F.col(price))
+        money += [F.sum(F.when(counts_money, exact)).alias(f"{name}_exact"), F.sum(F.when(counts_money, oversized)).alias(f"{name}_oversized")]
+    return events.groupBy(*keys).agg(*funnel_aggregates(rules)[: len(COUNT_METRICS)], *money)
+
+
+def funnel_of_parts(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The funnel over all events behind ``parts``, equal to one computed from the events at once."""
+    counts = [F.sum(name).alias(name) for name in COUNT_METRICS]
+    total = lambda column: F.coalesce(F.sum(column).cast("double"), F.lit(0.0))
+    money = [((total(f"{name}_exact") + total(f"{name}_oversized")) / 1000).alias(name) for name in MONEY_PARTS]
+    return parts.groupBy(*keys).agg(*counts, *money)

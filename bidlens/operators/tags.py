@@ -217,6 +217,13 @@ def event_tags(
     return _drop_stop_words(rows, stop_words)
 
 
+def tags_of_events(events: DataFrame, dictionary: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``(event, tag)`` for every distinct tag of every identified event; ``event`` numbers the events, repeats apart."""
+    keyed = identified_events(events).withColumn("event", F.monotonically_increasing_id())
+    rows = _tag_rows(with_app_name_or_id(keyed, dictionary), ["event"], rules_for(STANDARD))
+    return _drop_stop_words(rows, stop_words).select("event", "tag").distinct()
+
+
 def keyword_tags(events: DataFrame, stop_words: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``(*keys, tag, weight)`` for every keyword tag of every event, repeats kept."""
     return _drop_stop_words(_tag_rows(events, list(keys), ["keywords"]), stop_words)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.functions.text import not_blank
-from bidlens.operators import app_names
-from bidlens.plans.sql_fragments import APP_DICTIONARY
+from bidlens.operators import app_names, name_history
+from bidlens.plans.sql_fragments import APP_DICTIONARY, VALID_REQUEST_TIME
 from bidlens.plans.sql_fragments import not_blank as sql_not_blank
-from bidlens.session import new_output_path
+from bidlens.session import new_output_path, stored
 from bidlens.sinks.files import write_parquet
 from bidlens.sources import side_inputs, tables
 
@@ -183,3 +183,25 @@ SELECT CAST(count(*) AS BIGINT) AS events,
         AND b.appid NOT IN (SELECT appid FROM app_store) THEN b.appid END) AS BIGINT) AS missing_appids
 FROM bid_log b
 """
+
+
+def app_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event: the app name valid at its time, and from when to when the app kept it. Stores the history, one row per app and name span."""
+    events = tables.bid_log(spark, tables_dir)
+    spans = stored(name_history.name_spans(events, tables.app_store(spark, tables_dir)), "app-name-history")
+    return name_history.with_valid_name(events, spans)
+
+
+APP_NAME_HISTORY_SQL = f"""
+WITH l AS (SELECT *, CASE WHEN {VALID_REQUEST_TIME} THEN try_strptime(requestdate, '%Y-%m-%d %H:%M:%S') END AS t FROM bid_log),
+s AS (
+  SELECT appid, t, min(name) AS name
+  FROM (SELECT appid, t, appname AS name FROM l UNION ALL SELECT appid, date_trunc('second', updated_at), app_name FROM app_store)
+  WHERE t IS NOT NULL AND {sql_not_blank("appid")} AND {sql_not_blank("name")} GROUP BY ALL
+),
+c AS (SELECT *, lag(name) OVER (PARTITION BY appid ORDER BY t) AS earlier FROM s),
+h AS (SELECT appid, name, t, lead(t) OVER (PARTITION BY appid ORDER BY t) AS until FROM c WHERE earlier IS DISTINCT FROM name)
+SELECT l.sessionid, l.appid, l.requestdate, h.name AS app_name,
+  strftime(h.t, '%Y-%m-%d %H:%M:%S') AS name_from, strftime(h.until, '%Y-%m-%d %H:%M:%S') AS name_to
+FROM l LEFT JOIN h ON h.appid = l.appid AND h.t <= l.t AND (h.until IS NULL OR l.t < h.until)
+"""

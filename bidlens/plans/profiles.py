@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidlens.functions.dates import request_day
-from bidlens.operators import linking, profiles, tags
+from bidlens.operators import linking, profiles, tag_sets, tags
+from bidlens.operators.identity import identified_events
 from bidlens.plans.sql_fragments import (
     APP_DICTIONARY,
     ID_PREFIXES,
@@ -204,6 +205,24 @@ SELECT user_key, CAST(rank AS INTEGER) AS rank, tag, weight FROM (
 """
 
 
+def audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair of tags that share a user: both audiences and the users in both, so that campaigns don't pay twice for the same people."""
+    return tag_sets.audience_overlap(user_profiles(spark, tables_dir))
+
+
+AUDIENCE_OVERLAP_SQL = f"""
+WITH p AS MATERIALIZED (SELECT user_key, tag, count(*) OVER (PARTITION BY tag) AS users FROM ({USER_PROFILES_SQL}))
+SELECT a.tag AS tag_a, b.tag AS tag_b, a.users AS users_a, b.users AS users_b, count(*) AS shared_users
+FROM p a JOIN p b ON a.user_key = b.user_key AND a.tag < b.tag GROUP BY ALL
+"""
+
+
+def frequent_tag_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per set of tags on at least one in a hundred events: how many events have them all, to define target groups."""
+    events, dictionary, stop = _inputs(spark, tables_dir)
+    return tag_sets.frequent_tag_sets(tags.tags_of_events(events, dictionary, stop), identified_events(events).count())
+
+
 def _rule_sql(select_tag: str, weight: str = "1", where: str = "true") -> str:
     return (
         f"SELECT sessionid, tag, CAST({weight} AS INTEGER) AS weight FROM "

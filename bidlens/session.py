@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 OUTPUT_DIR_CONF = "bidlens.output.dir"
+SUCCESS_MARKER = "_SUCCESS"
 SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -80,6 +81,19 @@ def list_folder(spark: SparkSession, path: str) -> list[tuple[str, str, bool]]:
     ]
 
 
+def complete_runs(spark: SparkSession, folder: str) -> dict[str, str]:
+    """For each ``<name>=<value>`` in ``folder``, by its value: one run in it whose write was completed.
+
+    Runs of the same value hold the same rows, since each repeats a write that may have failed.
+    """
+    found = {}
+    for name, path, _ in list_folder(spark, folder) if path_exists(spark, folder) else []:
+        runs = [run for _, run, _ in list_folder(spark, path) if path_exists(spark, f"{run}/{SUCCESS_MARKER}")]
+        if runs:
+            found[name.split("=", 1)[1]] = min(runs)
+    return found
+
+
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A folder no earlier run used, under the output root, for one sink run."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None) or f"{shared_dir(spark)}/bidlens-output"

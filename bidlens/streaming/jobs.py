@@ -69,7 +69,7 @@ def event_stream(
     return parquet_stream(spark, source, schema, max_files_per_trigger)
 
 
-def _folders(spark: SparkSession, name: str, checkpoint: str | None, output: str | None) -> tuple[str, str]:
+def output_folders(spark: SparkSession, name: str, checkpoint: str | None, output: str | None) -> tuple[str, str]:
     if checkpoint and output:
         return checkpoint, output
     base = new_output_path(spark, name)
@@ -85,7 +85,7 @@ def region_funnel_stream(
     compact: bool = False,
 ) -> DataFrame:
     """Standard funnel per province and city over the events streamed from ``source``."""
-    checkpoint, output = _folders(spark, "stream_region_funnel", checkpoint, output)
+    checkpoint, output = output_folders(spark, "stream_region_funnel", checkpoint, output)
     events = event_stream(spark, source, max_files_per_trigger)
     keys = ["provincename", "cityname"]
     schema = f"provincename string, cityname string, {FUNNEL_TYPES}"
@@ -104,7 +104,7 @@ def hourly_funnel_stream(
     compact: bool = False,
 ) -> DataFrame:
     """Standard funnel per request hour over streamed events; late rows join their own hour."""
-    checkpoint, output = _folders(spark, "stream_hourly_funnel", checkpoint, output)
+    checkpoint, output = output_folders(spark, "stream_hourly_funnel", checkpoint, output)
     events = event_stream(spark, source, max_files_per_trigger)
     report = fn.funnel(events, [request_hour("requestdate").alias("hour")])
     schema = f"hour string, {FUNNEL_TYPES}"
@@ -125,7 +125,7 @@ def user_profiles_stream(
     compact: bool = False,
 ) -> DataFrame:
     """``(user_key, tag, weight)`` profiles over streamed events with fixed side inputs."""
-    checkpoint, output = _folders(spark, "stream_user_profiles", checkpoint, output)
+    checkpoint, output = output_folders(spark, "stream_user_profiles", checkpoint, output)
     events = event_stream(spark, source, max_files_per_trigger)
     tag_rows = tags.event_tags(events, dictionary, stop_words)
     profiles = tag_rows.groupBy("user_key", "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
@@ -148,7 +148,7 @@ def ad_sessions_stream(
 
     Minima don't depend on order or repeats, so late and replayed rows change nothing. The state holds one row per session.
     """
-    checkpoint, output = _folders(spark, "stream_ad_sessions", checkpoint, output)
+    checkpoint, output = output_folders(spark, "stream_ad_sessions", checkpoint, output)
     effective = F.col("iseffective") == 1
     steps = {
         "request_at": (F.col("requestmode") == 1) & (F.col("processnode") >= 1),

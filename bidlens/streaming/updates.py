@@ -23,11 +23,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlens.session import list_folder, path_exists
+from bidlens.session import SUCCESS_MARKER, list_folder, path_exists
 
 BATCH_COLUMN = "batch"
 SNAPSHOT_SUFFIX = ".snapshots"
-SUCCESS_MARKER = "_SUCCESS"
 
 
 def _latest_snapshot(spark: SparkSession, output: str) -> tuple[int, str] | None:

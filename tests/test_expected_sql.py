@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import pytest
 
-from bidlens.plans import audience, behaviour, dictionaries, ingest, profiles, quality, report_jobs, reports
+from bidlens.plans import audience, behaviour, channels, dictionaries, ingest, profiles, quality, report_jobs, reports
 from bidlens.streaming import jobs as streams
+from bidlens.streaming import visits
 
 from .conftest import assert_same_rows
 
 CHECKED = [
+    (channels.last_touch_attribution, channels.LAST_TOUCH_ATTRIBUTION_SQL),
+    (channels.market_price_curve, channels.MARKET_PRICE_CURVE_SQL),
+    (dictionaries.app_name_history, dictionaries.APP_NAME_HISTORY_SQL),
+    (profiles.audience_overlap, profiles.AUDIENCE_OVERLAP_SQL),
+    (visits.stream_user_visits, visits.STREAM_USER_VISITS_SQL),
     (behaviour.click_bursts, behaviour.CLICK_BURSTS_SQL),
     (behaviour.hashed_id_matches, behaviour.HASHED_ID_MATCHES_SQL),
     (streams.stream_ad_sessions, streams.STREAM_AD_SESSIONS_SQL),

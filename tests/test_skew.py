@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from bidlens.plans import audience, profiles, reports
+from bidlens.plans import audience, channels, dictionaries, profiles, reports
 from bidlens.sources import tables
 
 from .conftest import TABLES, assert_same_rows
@@ -37,6 +37,8 @@ def skewed(spark, sf01, scratch):
     "job,sql",
     [
         (reports.funnel_by_app, reports.FUNNEL_BY_APP_SQL),
+        (channels.last_touch_attribution, channels.LAST_TOUCH_ATTRIBUTION_SQL),
+        (dictionaries.app_name_history, dictionaries.APP_NAME_HISTORY_SQL),
         (audience.distinct_users_by_region, audience.DISTINCT_USERS_BY_REGION_SQL),
         (audience.impression_frequency_by_channel, audience.IMPRESSION_FREQUENCY_BY_CHANNEL_SQL),
         (audience.user_retention_by_first_day, audience.USER_RETENTION_BY_FIRST_DAY_SQL),
