@@ -148,3 +148,32 @@ def removal_effects(events: DataFrame) -> DataFrame:
         effect = 1 - click_chances(steps, channel) / chance if chance else None
         rows.append((channel[0], effect, (effect or 0.0) * clicks_on_paths))
     return spark.createDataFrame(rows, f"{CHANNEL} int, removal_effect double, lost_clicks double")
+
+
+def reach_plan(events: DataFrame) -> DataFrame:
+    """``position, adplatformproviderid, users, new_users, total_users``: channels in the order in which each adds most users not yet reached.
+
+    A channel reaches a user who saw an effective impression on it. Ties go to the smallest channel; channels that add nobody come last.
+
+    Users are first grouped by the set of channels that reach them. The search then takes one small count for each position, of which
+    the driver sees one row per channel.
+    """
+    spark = events.sparkSession
+    seen = impressions(events).select(user_key().alias("user_key"), CHANNEL).where(f"user_key IS NOT NULL AND {CHANNEL} IS NOT NULL")
+    sets = seen.groupBy("user_key").agg(F.sort_array(F.collect_set(CHANNEL)).alias("channels")).groupBy("channels").agg(F.count("*").alias("users"))
+    sets = stored(sets, "channel-sets")
+
+    def reached(by: DataFrame) -> dict[int, int]:
+        return dict(map(tuple, by.select(F.explode("channels").alias("channel"), "users").groupBy("channel").agg(F.sum("users")).collect()))
+
+    users = left = reached(sets)
+    plan, total = [], 0
+    while left:
+        channel = min(left, key=lambda c: (-left[c], c))
+        total += left[channel]
+        plan.append((channel, left[channel], total))
+        sets = sets.where(~F.array_contains("channels", channel))
+        left = reached(sets)
+    plan += [(channel, 0, total) for channel in sorted(users.keys() - {p[0] for p in plan})]
+    rows = [(i, channel, users[channel], new, so_far) for i, (channel, new, so_far) in enumerate(plan, 1)]
+    return spark.createDataFrame(rows, f"position int, {CHANNEL} int, users bigint, new_users bigint, total_users bigint")

@@ -47,3 +47,8 @@ FROM r QUALIFY wins > 0
 def channel_removal_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per channel: the clicks that would be lost if it vanished, crediting all channels on the way to a click."""
     return channels.removal_effects(tables.bid_log(spark, tables_dir))
+
+
+def channel_reach_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel: its place in the order in which each adds most users not yet reached, to decide where to buy ads first."""
+    return channels.reach_plan(tables.bid_log(spark, tables_dir))

@@ -8,6 +8,9 @@
   way, with the most common spelling; input for curating the app dictionary.
 * ``app_store_publish_diff`` - what publishing the dictionary export would change in
   the published store, app by app, before it is published.
+* ``event_column_profile`` - what is in each column, to notice a load with shifted,
+  empty or broken fields.
+* ``anonymous_event_export`` - events for partners, none traceable to fewer than ten users.
 """
 
 from __future__ import annotations
@@ -17,7 +20,11 @@ from pyspark.sql import functions as F
 
 from bidlens.functions.dates import is_valid_request_time
 from bidlens.functions.text import not_blank
-from bidlens.plans.sql_fragments import APP_DICTIONARY, VALID_REQUEST_TIME
+from bidlens.operators.anonymity import anonymous_events
+from bidlens.operators.column_profile import column_profile
+from bidlens.plans.sql_fragments import APP_DICTIONARY, USER_KEY, VALID_REQUEST_TIME
+from bidlens.plans.sql_fragments import not_blank as sql_not_blank
+from bidlens.schema import EVENT_SCHEMA
 from bidlens.plans.sql_fragments import not_blank as sql_not_blank
 from bidlens.schema import EVENT_COLUMN_NAMES, FIELD_COUNT
 from bidlens.sources import raw_log, side_inputs, tables
@@ -155,3 +162,42 @@ SELECT coalesce(s.appid, d.appid) AS appid,
   s.app_name AS old_name, d.dict_name AS new_name
 FROM app_store s FULL OUTER JOIN ({APP_DICTIONARY}) d ON s.appid = d.appid
 """
+
+
+def event_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per column of the event table: missing, blank and broken values, distinct values and the most frequent one, to notice a bad load."""
+    return column_profile(tables.bid_log(spark, tables_dir))
+
+
+def _column_sql(position: int, name: str, kind: str) -> str:
+    blanks = f"count_if({name} IS NOT NULL AND NOT {sql_not_blank(name)})" if kind == "string" else "0"
+    value = f"CASE WHEN {name} = 0 THEN 0 ELSE {name} END" if kind == "double" else name
+    return (
+        f"SELECT '{name}' AS column_name, {position} AS position, count_if({name} IS NULL) AS nulls, {blanks} AS blanks, "
+        f"{f'count_if(isnan({name}))' if kind == 'double' else '0'} AS nans, count(DISTINCT {value}) AS distinct_values, "
+        f"(SELECT coalesce(max(n), 0) FROM (SELECT count(*) AS n FROM bid_log WHERE {name} IS NOT NULL GROUP BY {value})) AS top_rows FROM bid_log"
+    )
+
+
+EVENT_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    _column_sql(i, field.name, field.dataType.typeName()) for i, field in enumerate(EVENT_SCHEMA.fields, 1)
+)
+
+
+def anonymous_event_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The events that can be shared with partners, since every combination of their day, place and device comes from ten users or more."""
+    return anonymous_events(tables.bid_log(spark, tables_dir))
+
+
+ANONYMOUS_EVENT_EXPORT_SQL = f"""
+WITH a AS (
+  SELECT CASE WHEN {VALID_REQUEST_TIME} THEN substr(requestdate, 1, 10) END AS day, provincename AS p, cityname AS c, client, devicetype,
+    adplatformproviderid, requestmode, processnode, iseffective, isbilling, isbid, iswin, {USER_KEY} AS k
+  FROM bid_log
+),
+n1 AS (SELECT *, count(DISTINCT k) OVER (PARTITION BY day, p, c, client, devicetype) >= 10 AS safe FROM a),
+n2 AS (SELECT * EXCLUDE (safe, c), '*' AS c, count(DISTINCT k) OVER (PARTITION BY day, p, client, devicetype) >= 10 AS safe FROM n1 WHERE NOT safe),
+n3 AS (SELECT * EXCLUDE (safe, p), '*' AS p, count(DISTINCT k) OVER (PARTITION BY day, client, devicetype) >= 10 AS safe FROM n2 WHERE NOT safe)
+SELECT day, p AS provincename, c AS cityname, client, devicetype, adplatformproviderid, requestmode, processnode, iseffective, isbilling, isbid, iswin
+FROM (SELECT * FROM n1 WHERE safe UNION ALL BY NAME SELECT * FROM n2 WHERE safe UNION ALL BY NAME SELECT * FROM n3 WHERE safe)
+"""

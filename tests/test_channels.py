@@ -111,3 +111,21 @@ def test_a_placeholder_device_is_spread_over_many_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(r["count"] for r in spread) == 24 * 60 and max(r["count"] for r in spread) < 24 * 60 / 2
     assert jobs.last_touch_attribution.__doc__
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_reach_plan_equals_greedy_search_over_user_sets(spark, data_root, table_set):
+    log = tables.bid_log(spark, os.path.join(data_root, table_set))
+    reached = defaultdict(set)
+    for user, channel in channels.impressions(log).select(channels.user_key(), channels.CHANNEL).distinct().collect():
+        if user is not None and channel is not None:
+            reached[channel].add(user)
+    want, known = [], set()
+    while len(want) < len(reached):
+        placed = {row[1] for row in want}
+        channel = min(reached.keys() - placed, key=lambda c: (-len(reached[c] - known), c))
+        new = len(reached[channel] - known)
+        known |= reached[channel]
+        want.append((len(want) + 1, channel, len(reached[channel]), new, len(known)))
+    assert [tuple(r) for r in channels.reach_plan(log).orderBy("position").collect()] == want
+    assert channels.reach_plan(log.where("false")).count() == 0

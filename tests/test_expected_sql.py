@@ -15,6 +15,8 @@ CHECKED = [
     (channels.market_price_curve, channels.MARKET_PRICE_CURVE_SQL),
     (dictionaries.app_name_history, dictionaries.APP_NAME_HISTORY_SQL),
     (profiles.audience_overlap, profiles.AUDIENCE_OVERLAP_SQL),
+    (quality.event_column_profile, quality.EVENT_COLUMN_PROFILE_SQL),
+    (quality.anonymous_event_export, quality.ANONYMOUS_EVENT_EXPORT_SQL),
     (visits.stream_user_visits, visits.STREAM_USER_VISITS_SQL),
     (behaviour.click_bursts, behaviour.CLICK_BURSTS_SQL),
     (behaviour.hashed_id_matches, behaviour.HASHED_ID_MATCHES_SQL),
