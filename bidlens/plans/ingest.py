@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.session import new_output_path
+from bidlens.sinks import clustered
 from bidlens.sinks.files import write_parquet
 from bidlens.sources import raw_log, tables
 
@@ -34,3 +35,11 @@ SELECT file_name, line_no, value,
 FROM log_lines
 WHERE length(value) - length(replace(value, ',', '')) + 1 < 85
 """
+
+
+def clustered_event_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the events so that lookups by province, app or day skip most files; returns how many files each value needs."""
+    events = tables.bid_log(spark, tables_dir)
+    path = new_output_path(spark, "clustered-events")
+    clustered.write_clustered(events, path)
+    return clustered.lookup_costs(events, path)
