@@ -9,8 +9,10 @@ the task that reads them.
 from __future__ import annotations
 
 import os
+import sys
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
+from types import ModuleType
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +31,7 @@ OPEN_SEQUENCES = 256
 MERGED_TOGETHER = 1024
 ID_BYTES = 4
 #: Longer words are tokenized anew each time, so the remembered ones take bounded memory.
-REMEMBERED_BYTES, REMEMBERED_WORDS = 64, 500_000
+REMEMBERED_BYTES, REMEMBERED_WORDS = 64, 1_000_000
 PUNCTUATION = b".,;:!?"
 
 _PIECE = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("offset", pa.int64()), ("doc_tokens", pa.int64())])
@@ -107,6 +109,14 @@ class WordTokenizer:
         return ids
 
 
+def worker_tokenizer(file: str) -> WordTokenizer:
+    """The tokenizer of this worker process, with the words it remembers from earlier tasks."""
+    kept = vars(sys.modules.setdefault("bidlens_worker_tokenizers", ModuleType("bidlens_worker_tokenizers")))
+    if file not in kept:
+        kept[file] = WordTokenizer(file)
+    return kept[file]
+
+
 class OpenSequences:
     """A bounded set of sequences being filled by best fit."""
 
@@ -193,7 +203,7 @@ def pack_tokens(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_T
     schema = _SEQUENCE.append(pa.field("closed", pa.bool_()))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_file)
+        tokenizer = worker_tokenizer(tokenizer_file)
         packed = OpenSequences(capacity, open_sequences)
         first_id = TaskContext.get().partitionId() << 32
 
