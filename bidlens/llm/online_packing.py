@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import sys
+import uuid
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from types import ModuleType
@@ -109,12 +110,12 @@ class WordTokenizer:
         return ids
 
 
-def worker_tokenizer(file: str) -> WordTokenizer:
-    """The tokenizer of this worker process, with the words it remembers from earlier tasks."""
-    kept = vars(sys.modules.setdefault("bidlens_worker_tokenizers", ModuleType("bidlens_worker_tokenizers")))
-    if file not in kept:
-        kept[file] = WordTokenizer(file)
-    return kept[file]
+def worker_tokenizer(file: str, run: str) -> WordTokenizer:
+    """The tokenizer of this worker process, with the words it remembers from earlier tasks of the same run."""
+    kept = vars(sys.modules.setdefault("bidlens_worker_tokenizer", ModuleType("bidlens_worker_tokenizer")))
+    if kept.get("run") != run:
+        kept.update(run=run, tokenizer=WordTokenizer(file))
+    return kept["tokenizer"]
 
 
 class OpenSequences:
@@ -201,9 +202,10 @@ def pack_tokens(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_T
     """
     end = END_OF_DOCUMENT.to_bytes(ID_BYTES, "little")
     schema = _SEQUENCE.append(pa.field("closed", pa.bool_()))
+    run = uuid.uuid4().hex
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = worker_tokenizer(tokenizer_file)
+        tokenizer = worker_tokenizer(tokenizer_file, run)
         packed = OpenSequences(capacity, open_sequences)
         first_id = TaskContext.get().partitionId() << 32
 
