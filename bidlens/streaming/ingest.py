@@ -58,9 +58,11 @@ def ingest_stream(
     Call again with the same folders to pick up lines that arrived since.
     """
     lines = line_stream(spark, source, max_files_per_trigger)
-    _run(raw_log.typed_events(lines), events_out, f"{checkpoint}/events")
-    _run(raw_log.rejected_lines(lines), rejected_out, f"{checkpoint}/rejected")
-    return spark.read.parquet(events_out), spark.read.parquet(rejected_out)
+    events, rejected = raw_log.typed_events(lines), raw_log.rejected_lines(lines)
+    _run(events, events_out, f"{checkpoint}/events")
+    _run(rejected, rejected_out, f"{checkpoint}/rejected")
+    # With a fixed schema the result can be read before the first line has arrived.
+    return spark.read.schema(events.schema).parquet(events_out), spark.read.schema(rejected.schema).parquet(rejected_out)
 
 
 def stream_ingest_raw_log(spark: SparkSession, tables_dir: str) -> DataFrame:

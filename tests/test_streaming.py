@@ -200,3 +200,12 @@ def test_batch_that_fails_after_its_write_counts_once(spark, sf001, tmp_path, mo
         with pytest.raises(Exception, match="made up for the test"):
             run("failed")
     assert as_bag(run("failed").collect()) == as_bag(run("undisturbed").collect())
+
+
+def test_streaming_ingest_starts_on_an_empty_folder(spark, tmp_path):
+    from bidlens.streaming.ingest import ingest_stream
+
+    source = tmp_path / "incoming"
+    source.mkdir()
+    events, rejected = ingest_stream(spark, str(source), str(tmp_path / "events"), str(tmp_path / "rejected"), str(tmp_path / "ckpt"))
+    assert events.count() == rejected.count() == 0
