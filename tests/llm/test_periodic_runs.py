@@ -59,7 +59,7 @@ def test_finds_every_run_across_tiles(spark, monkeypatch, short_periods):
 
 def test_odd_rows_keep_their_columns(spark):
     rows = [(1, None, 5), (2, "", 6), (None, " a" * 20, 7), (3, "b " * 20, 8), (3, "b " * 20, 8), (3, "c d", 9)]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string, Runs int").withColumn("row", docs_column := periodic_runs.F.lit("own")).withColumn("of_doc", docs_column)
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, Runs int").selectExpr("*", "'own' AS row", "'own' AS of_doc")
     got = sorted(((r["doc_id"], r["text"], r["Runs"], r["row"], r["of_doc"], len(r["periodic"]["runs"])) for r in periodic_runs.without_periodic_runs(docs).collect()), key=str)
     assert got == sorted(((*r, "own", "own", int(bool(r[1]) and len(r[1]) > 20)) for r in rows), key=str)
     assert periodic_runs.run_report(docs.where("false")).count() == 0
