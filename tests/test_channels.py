@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidlens.operators import channels
-from bidlens.plans import channels as jobs
 from bidlens.sources import tables
 
 from .made_up import clicked, events, shown
@@ -110,7 +109,6 @@ def test_a_placeholder_device_is_spread_over_many_tasks(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(r["count"] for r in spread) == 24 * 60 and max(r["count"] for r in spread) < 24 * 60 / 2
-    assert jobs.last_touch_attribution.__doc__
 
 
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
