@@ -99,19 +99,20 @@ def connected_components(
 ) -> DataFrame:
     """``(node, root)`` for every node of an undirected edge list ``(hi, lo)``, hi > lo.
 
-    ``root`` is the smallest node of the component. Nodes without edges are not listed.
+    ``root`` is the smallest node of the component. Nodes without edges are not listed. The result
+    reads from a stored table, and edges that are settled from the start take no round.
     Pass ``is_stored=True`` when ``edges`` already reads from a stored table. Without
     ``max_rounds`` the bound grows with the number of edges (``round_limit``).
     """
     current = edges if is_stored else stored(edges, "edges")
-    if max_rounds is None:
-        max_rounds = round_limit(current.count())
-    for _ in range(max_rounds):
+    rounds = 0
+    while not _is_star_forest(current):
+        if max_rounds is None:
+            max_rounds = round_limit(current.count())
+        if rounds == max_rounds:
+            raise RuntimeError(f"components did not settle within {max_rounds} rounds")
         current = stored(_small_star(stored(_large_star(current), "edges")), "edges")
-        if _is_star_forest(current):
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+        rounds += 1
     return current.select(F.col("hi").alias("node"), F.col("lo").alias("root"))
 
 
