@@ -126,8 +126,15 @@ def _excess(differences: Column | str, n_shingles: str, similar: int) -> Column:
     return (100 + similar) * differences - (100 - similar) * F.col(n_shingles)
 
 
+def _pair(pivot: str) -> list[Column]:
+    """A list member and the struct ``pivot`` as ``a, b`` with their groups, the greater node first."""
+    ends = [F.struct("node", "component"), F.struct(f"{pivot}.node", f"{pivot}.component")]
+    a, b = F.greatest(*ends), F.least(*ends)
+    return [a["node"].alias("a"), b["node"].alias("b"), a["component"].alias("group_a"), b["component"].alias("group_b")]
+
+
 def candidates(lists: DataFrame, nodes: DataFrame, pivots: int, turn: int, similar: int) -> tuple[DataFrame, DataFrame]:
-    """Distinct pairs ``a, b`` of a pivot and a list member of another group that may be similar, and the pivots.
+    """Distinct pairs of a pivot and a list member of another group that may be similar, and the pivots.
 
     ``lists`` gets its pivots from the least node in each of ``pivots`` parts of a list.
     """
@@ -136,16 +143,11 @@ def candidates(lists: DataFrame, nodes: DataFrame, pivots: int, turn: int, simil
     chosen = tables.stored(chosen, "pivots")
     gap = F.abs(F.col("shared") - F.col("pivot.shared"))
     close = _excess(F.col("own") + gap, "n_shingles", similar) + _excess("pivot.own", "pivot.n_shingles", similar) <= 0
-    pairs = (
-        lists.join(chosen, "key")
-        .where((F.col("component") != F.col("pivot.component")) & close)
-        .select(F.greatest("node", "pivot.node").alias("a"), F.least("node", "pivot.node").alias("b"))
-        .distinct()
-    )
+    pairs = lists.join(chosen, "key").where((F.col("component") != F.col("pivot.component")) & close).select(*_pair("pivot")).distinct()
     left = nodes.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a"))
     right = nodes.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b"))
     likely = _estimate(F.col("sketch_a"), F.col("sketch_b"), similar) >= similar / 100 - MARGIN
-    return pairs.join(left, "a").join(right, "b").where(likely).select("a", "b"), chosen
+    return pairs.join(left, "a").join(right, "b").where(likely).select(*pairs.columns), chosen
 
 
 def listed_texts(lists: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -160,45 +162,71 @@ def listed_texts(lists: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFra
     return texts.join(sources.hint("merge"), same).select("node", "text").dropDuplicates(["node"])
 
 
-def with_differences(lists: DataFrame, texts: DataFrame, similar: int) -> DataFrame:
-    """``lists`` with ``own`` and ``shared`` counted against what is usual in each family.
-
-    A shingle that more than half of a family's members have is usual. A member differs from the usual set by the
-    shingles it adds and by those it lacks: ``own`` counts the differences that no other member has, ``shared`` the others.
-    """
+def shingle_rows(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """``node, shingle`` for every shingle of the nodes in ``members``."""
 
     def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingles(t) for t in batch["text"]]
             if sets:
-                sizes = [len(s) for s in sets]
-                yield pd.DataFrame({"family": np.repeat(batch["family"].to_numpy(), sizes), "node": np.repeat(batch["node"].to_numpy(), sizes), "shingle": np.concatenate(sets).view(np.int64)})
+                yield pd.DataFrame({"node": np.repeat(batch["node"].to_numpy(), [len(s) for s in sets]), "shingle": np.concatenate(sets).view(np.int64)})
+
+    return texts.join(members.select("node"), "node").select("node", "text").mapInPandas(explode, "node long, shingle long")
+
+
+def with_possible_partners(lists: DataFrame, members: DataFrame, held: DataFrame, similar: int) -> DataFrame:
+    """``lists`` without members that have too many shingles which no other member has.
+
+    ``members`` are the nodes in ``lists`` and ``held`` their shingles.
+    """
+    common = tables.stored(held.groupBy("shingle").count().where("count > 1").select("shingle"), "common-shingles")
+    counted = held.join(common, "shingle").groupBy("node").agg(F.count("*").alias("common"))
+    near = members.join(counted, "node").where(100 * F.col("common") >= similar * F.col("n_shingles"))
+    return lists.join(tables.stored(near.select("node"), "possible-partners"), "node")
+
 
-    members = tables.stored(lists.select("family", "node", "n_shingles").distinct(), "family-members")
-    held = texts.join(members, "node").select("family", "node", "text").mapInPandas(explode, "family long, node long, shingle long")
-    held = tables.stored(held, "open-shingles")
+def by_family(lists: DataFrame) -> DataFrame:
+    """The members of ``lists`` that meet another group, with ``family`` as their only list.
+
+    Groups that meet, directly or through others, are of one family.
+    """
+    first = lists.groupBy("key").agg(F.min("component").alias("lo"))
+    edges = lists.join(tables.stored(first, "first-groups"), "key").select(F.col("component").alias("hi"), "lo").where("hi <> lo").distinct()
+    settled = connected_components(edges)
+    families = settled.select(F.col("node").alias("component"), F.col("root").alias("family"))
+    families = families.unionByName(settled.select(F.col("root").alias("component"), F.col("root").alias("family")).distinct())
+    members = lists.select("node", "n_shingles", "component").distinct()
+    return members.join(tables.stored(families, "families"), "component").withColumn("key", F.col("family"))
+
+
+def with_differences(members: DataFrame, held: DataFrame, similar: int) -> DataFrame:
+    """``members`` with ``own`` and ``shared`` counted against what is usual in each family.
+
+    A shingle that more than half of a family's members have is usual. A member differs from the usual set by the
+    shingles it adds and by those it lacks: ``own`` counts the differences that no other member has, ``shared`` the others.
+    """
+    held = tables.stored(held.join(members.select("node", "family"), "node"), "family-shingles")
     sizes = tables.stored(members.groupBy("family").agg(F.count("*").alias("members")), "family-sizes")
     usual, lacking = 2 * F.col("count") > F.col("members"), F.col("members") - F.col("count")
     common = held.groupBy("family", "shingle").count().where("count > 1").join(sizes, "family")
     common = common.select("family", "shingle", (~usual).alias("added"), (usual & (lacking == 1)).alias("lacked_once"), (usual & (lacking > 1)).alias("lacked"))
-    common = tables.stored(common, "common-shingles")
+    common = tables.stored(common, "usual-shingles")
     expected = common.groupBy("family").agg(F.count_if("lacked_once").alias("all_once"), F.count_if("lacked").alias("all_lacked"))
-    counted = held.join(common, ["family", "shingle"]).groupBy("family", "node")
+    counted = held.join(common, ["family", "shingle"]).groupBy("node")
     counted = counted.agg(F.count("*").alias("common"), *[F.count_if(c).alias(c) for c in ("added", "lacked_once", "lacked")])
     own = F.col("n_shingles") - F.col("common") + F.col("all_once") - F.col("lacked_once")
     shared = F.col("added") + F.col("all_lacked") - F.col("lacked")
-    counted = counted.join(members, ["family", "node"]).join(tables.stored(expected, "usual-shingles"), "family")
-    counted = tables.stored(counted.select("node", own.alias("own"), shared.alias("shared")), "differences")
-    return lists.drop("own", "shared").join(counted, "node").where(similar * F.col("own") <= (100 - similar) * F.col("n_shingles"))
+    counted = members.join(counted, "node").join(tables.stored(expected, "family-differences"), "family")
+    counted = counted.select(*members.columns, own.alias("own"), shared.alias("shared"))
+    return counted.where(similar * F.col("own") <= (100 - similar) * F.col("n_shingles"))
 
 
-def by_family(lists: DataFrame) -> DataFrame:
-    """The members of ``lists`` with ``family`` as their only list: those that meet, directly or through others, are of one family."""
-    first = lists.groupBy("key").agg(F.min("node").alias("lo"))
-    edges = lists.join(tables.stored(first, "first-members"), "key").select(F.col("node").alias("hi"), "lo").where("hi <> lo").distinct()
-    families = tables.stored(connected_components(edges), "families").withColumnRenamed("root", "family")
-    members = lists.drop("key", "family").distinct().join(families, "node", "left").withColumn("family", F.coalesce("family", "node"))
-    return members.withColumn("key", F.col("family"))
+def near_members(lists: DataFrame, texts: DataFrame, similar: int) -> DataFrame:
+    """The members of ``lists`` that may still have a partner, by family and with their differences."""
+    members = tables.stored(lists.select("node", "n_shingles").distinct(), "members")
+    held = tables.stored(shingle_rows(texts, members), "open-shingles")
+    families = tables.stored(by_family(tables.stored(with_possible_partners(lists, members, held, similar), "near-lists")), "family-members")
+    return tables.stored(without_loners(tables.stored(with_differences(families, held, similar), "differences"), similar), "near-members")
 
 
 def without_loners(lists: DataFrame, similar: int) -> DataFrame:
@@ -216,7 +244,7 @@ def without_loners(lists: DataFrame, similar: int) -> DataFrame:
 
 
 def central_pairs(lists: DataFrame, similar: int) -> DataFrame:
-    """Pairs ``a, b`` of each family's most usual member and every member that must be similar to it.
+    """Pairs of each family's most usual member and every member that must be similar to it.
 
     Two sets differ from each other by no more than both differ from the usual set.
     """
@@ -224,11 +252,11 @@ def central_pairs(lists: DataFrame, similar: int) -> DataFrame:
     members = lists.select("family", "node", "component", far.alias("far"))
     centres = tables.stored(members.groupBy("family").agg(F.min(F.struct("far", "node", "component")).alias("centre")), "family-centres")
     sure = (F.col("far") + F.col("centre.far") <= 0) & (F.col("component") != F.col("centre.component"))
-    return members.join(centres, "family").where(sure).select(F.greatest("node", "centre.node").alias("a"), F.least("node", "centre.node").alias("b"))
+    return members.join(centres, "family").where(sure).select(*_pair("centre"))
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, least: int) -> DataFrame:
-    """The ``pairs`` whose full shingle sets are similar enough, as edges ``hi, lo``."""
+    """Edges ``hi, lo`` between the groups of those ``pairs`` whose full shingle sets are similar enough."""
 
     @F.pandas_udf("boolean")
     def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -241,7 +269,14 @@ def confirmed(pairs: DataFrame, texts: DataFrame, least: int) -> DataFrame:
     texts = tables.stored(texts.join(compared, "node").select("node", "text"), "compared-texts")
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(left, "a").join(right, "b").where(similar("text_a", "text_b")).select(F.col("a").alias("hi"), F.col("b").alias("lo"))
+    linked = pairs.join(left, "a").join(right, "b").where(similar("text_a", "text_b"))
+    return linked.select(F.greatest("group_a", "group_b").alias("hi"), F.least("group_a", "group_b").alias("lo")).distinct()
+
+
+def _merged(groups: DataFrame, joined: DataFrame) -> DataFrame:
+    """``groups`` with each ``component`` renamed to the one that ``joined`` (``node, root``) made it part of."""
+    renamed = joined.select(F.col("node").alias("component"), "root")
+    return groups.join(renamed, "component", "left").withColumn("component", F.coalesce("root", "component")).drop("root")
 
 
 def _open_lists(lists: DataFrame) -> DataFrame:
@@ -270,36 +305,27 @@ def grouped(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
     nodes = tables.stored(nodes, "nodes")
     lists = inverted_lists(nodes, similar)
     shared = tables.stored(lists.groupBy("key").count().where("count > 1").select("key"), "shared-keys")
-    unknown = {"component": F.col("node"), "family": F.lit(0).cast("long"), "own": F.lit(0).cast("long"), "shared": F.col("n_shingles")}
+    unknown = {"component": F.col("node"), "own": F.lit(0).cast("long"), "shared": F.col("n_shingles")}
     lists = tables.stored(lists.join(shared, "key").withColumns(unknown), "inverted-lists")
     texts = tables.stored(listed_texts(lists, nodes, docs), "listed-texts")
-    links, roots = None, None
+    named = nodes.select("node", "first_id", F.col("node").alias("component"))
     for turn in count():
         if lists.isEmpty():
             break
         if turn == 1:
-            lists = _open_lists(with_differences(lists, texts, similar))
-            if lists.isEmpty():
-                break
-            lists = tables.stored(without_loners(with_differences(tables.stored(by_family(lists), "families"), texts, similar), similar), "near-members")
+            lists = near_members(lists, texts, similar)
             pairs = central_pairs(lists, similar)
         else:
             pairs, pivots = candidates(lists, nodes, MORE_PIVOTS ** max(turn - 1, 0), turn, similar)
             lists = lists.join(pivots.select("key", F.col("pivot.node").alias("node")), ["key", "node"], "left_anti")
         found = tables.stored(confirmed(tables.stored(pairs, "candidates"), texts, similar), "links")
         if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            roots = tables.stored(connected_components(links), "components")
-        if roots is not None:
-            lists = lists.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root")
+            joined = connected_components(found, is_stored=True)
+            lists, named = _merged(lists, joined), _merged(named, joined)
         lists = _open_lists(lists)
-    named = nodes.select("node", "first_id")
-    if roots is not None:
-        rooted = named.join(roots, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
-        names = tables.stored(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "group-names")
-        named = rooted.join(names, "root").select("node", "component_id")
-    else:
-        named = named.withColumnRenamed("first_id", "component_id")
+    named = tables.stored(named, "named-groups")
+    names = tables.stored(named.groupBy("component").agg(F.min("first_id").alias("component_id")), "group-names")
+    named = named.join(names, "component").select("node", "component_id")
     joined = rows.join(tables.stored(named, "node-groups"), "node", "left")
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     return joined.select("doc_id", "text_key", "n_shingles", own.alias("component_id"))
@@ -311,9 +337,9 @@ def one_of_each(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
     Documents without words stay; of rows that repeat both id and text one stays.
     """
     leaders = tables.stored(grouped(docs, similar).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "text_key").distinct(), "group-leaders")
-    keyed = docs.withColumn("own_key", F.xxhash64("text"))
-    same = keyed["doc_id"].eqNullSafe(leaders["doc_id"]) & (keyed["own_key"] == leaders["text_key"])
-    return keyed.join(leaders, same, "left_semi").dropDuplicates(["doc_id", "own_key"]).drop("own_key")
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("own_key"))
+    same = keyed["id"].eqNullSafe(leaders["doc_id"]) & (keyed["own_key"] == leaders["text_key"])
+    return keyed.join(leaders, same, "left_semi").dropDuplicates(["id", "own_key"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
