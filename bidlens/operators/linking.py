@@ -45,12 +45,12 @@ def _star_pairs(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, most_rows: int) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node of its neighbourhood."""
     both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
-    smallest = stored(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "least-neighbours")
+    smallest = stored(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "least-neighbours", most_rows)
     return (
         both.join(smallest, "u")
         .where(F.col("v") > F.col("u"))
@@ -60,9 +60,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, most_rows: int) -> DataFrame:
     """Link a node and all its smaller neighbours to the smallest of them."""
-    smallest = stored(edges.groupBy("hi").agg(F.min("lo").alias("m")), "least-neighbours")
+    smallest = stored(edges.groupBy("hi").agg(F.min("lo").alias("m")), "least-neighbours", most_rows)
     joined = edges.join(smallest, "hi")
     to_min = joined.select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
     self_to_min = smallest.select("hi", F.col("m").alias("lo"))
@@ -105,13 +105,17 @@ def connected_components(
     ``max_rounds`` the bound grows with the number of edges (``round_limit``).
     """
     current = edges if is_stored else stored(edges, "edges")
+    edge_count = current.count()
+    if max_rounds is None:
+        max_rounds = round_limit(edge_count)
+    # No star step adds edges, and each reads an edge twice at most.
+    most_rows = 2 * edge_count
     rounds = 0
     while not _is_star_forest(current):
-        if max_rounds is None:
-            max_rounds = round_limit(current.count())
         if rounds == max_rounds:
             raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-        current = stored(_small_star(stored(_large_star(current), "edges")), "edges")
+        for star in (_large_star, _small_star):
+            current = stored(star(current, most_rows), "edges", most_rows)
         rounds += 1
     return current.select(F.col("hi").alias("node"), F.col("lo").alias("root"))
 

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 OUTPUT_DIR_CONF = "bidlens.output.dir"
 SUCCESS_MARKER = "_SUCCESS"
+#: Rows of narrow tables that go into one file, where their number is known.
+ROWS_PER_FILE = 250_000
 SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -101,14 +103,19 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, most_rows: int | None = None) -> DataFrame:
     """``df`` written once as Parquet below the output root and read back.
 
     The copy outlives lost executors and is computed once however often it is used. Spark knows its
     size, so it broadcasts a small table and splits hot keys when it joins a large one. The write's shuffle
     files are removed as soon as it ends, so a job of many steps only holds those of one.
+
+    ``most_rows`` bounds the rows that the last shuffle delivers. With it the number of files follows the rows;
+    otherwise a table of a few rows can become a file for each shuffle partition.
     """
     spark = df.sparkSession
+    if most_rows is not None:
+        df = df.coalesce(most_rows // ROWS_PER_FILE + 1)
     path = new_output_path(spark, name)
     before = spark.conf.get(SHUFFLE_CLEANUP_CONF)
     spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
