@@ -140,7 +140,7 @@ def candidates(lists: DataFrame, nodes: DataFrame, pivots: int, turn: int, simil
     """
     part = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(pivots))
     chosen = lists.groupBy("key", part.alias("part")).agg(F.min(F.struct("node", "n_shingles", "own", "shared", "component")).alias("pivot")).select("key", "pivot")
-    chosen = tables.stored(chosen, "pivots")
+    chosen = tables.stored(chosen, "pivots", lists.count())
     gap = F.abs(F.col("shared") - F.col("pivot.shared"))
     close = _excess(F.col("own") + gap, "n_shingles", similar) + _excess("pivot.own", "pivot.n_shingles", similar) <= 0
     pairs = lists.join(chosen, "key").where((F.col("component") != F.col("pivot.component")) & close).select(*_pair("pivot")).distinct()
@@ -179,10 +179,11 @@ def with_possible_partners(lists: DataFrame, members: DataFrame, held: DataFrame
 
     ``members`` are the nodes in ``lists`` and ``held`` their shingles.
     """
-    common = tables.stored(held.groupBy("shingle").count().where("count > 1").select("shingle"), "common-shingles")
+    n_held = held.count()
+    common = tables.stored(held.groupBy("shingle").count().where("count > 1").select("shingle"), "common-shingles", n_held)
     counted = held.join(common, "shingle").groupBy("node").agg(F.count("*").alias("common"))
     near = members.join(counted, "node").where(100 * F.col("common") >= similar * F.col("n_shingles"))
-    return lists.join(tables.stored(near.select("node"), "possible-partners"), "node")
+    return lists.join(tables.stored(near.select("node"), "possible-partners", n_held), "node")
 
 
 def by_family(lists: DataFrame) -> DataFrame:
@@ -191,12 +192,13 @@ def by_family(lists: DataFrame) -> DataFrame:
     Groups that meet, directly or through others, are of one family.
     """
     first = lists.groupBy("key").agg(F.min("component").alias("lo"))
-    edges = lists.join(tables.stored(first, "first-groups"), "key").select(F.col("component").alias("hi"), "lo").where("hi <> lo").distinct()
-    settled = connected_components(edges)
+    n_listed = lists.count()
+    edges = lists.join(tables.stored(first, "first-groups", n_listed), "key").select(F.col("component").alias("hi"), "lo").where("hi <> lo").distinct()
+    settled = connected_components(tables.stored(edges, "edges", n_listed), is_stored=True)
     families = settled.select(F.col("node").alias("component"), F.col("root").alias("family"))
     families = families.unionByName(settled.select(F.col("root").alias("component"), F.col("root").alias("family")).distinct())
     members = lists.select("node", "n_shingles", "component").distinct()
-    return members.join(tables.stored(families, "families"), "component").withColumn("key", F.col("family"))
+    return members.join(tables.stored(families, "families", 2 * settled.count()), "component").withColumn("key", F.col("family"))
 
 
 def with_differences(members: DataFrame, held: DataFrame, similar: int) -> DataFrame:
@@ -206,27 +208,31 @@ def with_differences(members: DataFrame, held: DataFrame, similar: int) -> DataF
     shingles it adds and by those it lacks: ``own`` counts the differences that no other member has, ``shared`` the others.
     """
     held = tables.stored(held.join(members.select("node", "family"), "node"), "family-shingles")
-    sizes = tables.stored(members.groupBy("family").agg(F.count("*").alias("members")), "family-sizes")
+    n_held, n_members = held.count(), members.count()
+    sizes = tables.stored(members.groupBy("family").agg(F.count("*").alias("members")), "family-sizes", n_members)
     usual, lacking = 2 * F.col("count") > F.col("members"), F.col("members") - F.col("count")
     common = held.groupBy("family", "shingle").count().where("count > 1").join(sizes, "family")
     common = common.select("family", "shingle", (~usual).alias("added"), (usual & (lacking == 1)).alias("lacked_once"), (usual & (lacking > 1)).alias("lacked"))
-    common = tables.stored(common, "usual-shingles")
+    common = tables.stored(common, "usual-shingles", n_held)
     expected = common.groupBy("family").agg(F.count_if("lacked_once").alias("all_once"), F.count_if("lacked").alias("all_lacked"))
     counted = held.join(common, ["family", "shingle"]).groupBy("node")
     counted = counted.agg(F.count("*").alias("common"), *[F.count_if(c).alias(c) for c in ("added", "lacked_once", "lacked")])
     own = F.col("n_shingles") - F.col("common") + F.col("all_once") - F.col("lacked_once")
     shared = F.col("added") + F.col("all_lacked") - F.col("lacked")
-    counted = members.join(counted, "node").join(tables.stored(expected, "family-differences"), "family")
+    counted = members.join(counted, "node").join(tables.stored(expected, "family-differences", n_held), "family")
     counted = counted.select(*members.columns, own.alias("own"), shared.alias("shared"))
     return counted.where(similar * F.col("own") <= (100 - similar) * F.col("n_shingles"))
 
 
 def near_members(lists: DataFrame, texts: DataFrame, similar: int) -> DataFrame:
     """The members of ``lists`` that may still have a partner, by family and with their differences."""
-    members = tables.stored(lists.select("node", "n_shingles").distinct(), "members")
+    n_listed = lists.count()
+    members = tables.stored(lists.select("node", "n_shingles").distinct(), "members", n_listed)
     held = tables.stored(shingle_rows(texts, members), "open-shingles")
-    families = tables.stored(by_family(tables.stored(with_possible_partners(lists, members, held, similar), "near-lists")), "family-members")
-    return tables.stored(without_loners(tables.stored(with_differences(families, held, similar), "differences"), similar), "near-members")
+    lists = tables.stored(with_possible_partners(lists, members, held, similar), "near-lists")
+    families = tables.stored(by_family(lists), "family-members", n_listed)
+    families = tables.stored(with_differences(families, held, similar), "differences", held.count())
+    return tables.stored(without_loners(families, similar), "near-members", n_listed)
 
 
 def without_loners(lists: DataFrame, similar: int) -> DataFrame:
@@ -239,7 +245,7 @@ def without_loners(lists: DataFrame, similar: int) -> DataFrame:
     by_shared = Window.partitionBy("family").orderBy("shared")
     below = F.min(F.col("least") - step * F.col("shared")).over(by_shared) + step * F.col("shared")
     above = F.min(F.col("least") + step * F.col("shared")).over(by_shared.rowsBetween(0, Window.unboundedFollowing)) - step * F.col("shared")
-    best = tables.stored(least.select("family", "shared", F.least(below, above).alias("best")), "best-partners")
+    best = tables.stored(least.select("family", "shared", F.least(below, above).alias("best")), "best-partners", lists.count())
     return lists.join(best, ["family", "shared"]).where(_excess("own", "n_shingles", similar) + F.col("best") <= 0).drop("best")
 
 
@@ -250,7 +256,7 @@ def central_pairs(lists: DataFrame, similar: int) -> DataFrame:
     """
     far = _excess(F.col("own") + F.col("shared"), "n_shingles", similar)
     members = lists.select("family", "node", "component", far.alias("far"))
-    centres = tables.stored(members.groupBy("family").agg(F.min(F.struct("far", "node", "component")).alias("centre")), "family-centres")
+    centres = tables.stored(members.groupBy("family").agg(F.min(F.struct("far", "node", "component")).alias("centre")), "family-centres", lists.count())
     sure = (F.col("far") + F.col("centre.far") <= 0) & (F.col("component") != F.col("centre.component"))
     return members.join(centres, "family").where(sure).select(*_pair("centre"))
 
@@ -283,7 +289,7 @@ def _open_lists(lists: DataFrame) -> DataFrame:
     """The lists that still hold more than one group."""
     lists = tables.stored(lists, "compared-lists")
     groups = lists.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    keys = tables.stored(groups.where("least <> most").select("key"), "open-keys")
+    keys = tables.stored(groups.where("least <> most").select("key"), "open-keys", lists.count())
     return tables.stored(lists.join(keys, "key").select(*lists.columns), "inverted-lists")
 
 
@@ -304,29 +310,34 @@ def grouped(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
     )
     nodes = tables.stored(nodes, "nodes")
     lists = inverted_lists(nodes, similar)
-    shared = tables.stored(lists.groupBy("key").count().where("count > 1").select("key"), "shared-keys")
+    n_nodes = nodes.count()
+    shared = tables.stored(lists.groupBy("key").count().where("count > 1").select("key"), "shared-keys", n_nodes * retained(similar))
     unknown = {"component": F.col("node"), "own": F.lit(0).cast("long"), "shared": F.col("n_shingles")}
     lists = tables.stored(lists.join(shared, "key").withColumns(unknown), "inverted-lists")
     texts = tables.stored(listed_texts(lists, nodes, docs), "listed-texts")
     named = nodes.select("node", "first_id", F.col("node").alias("component"))
     for turn in count():
-        if lists.isEmpty():
+        most_pairs = lists.count()
+        if not most_pairs:
             break
         if turn == 1:
             lists = near_members(lists, texts, similar)
             pairs = central_pairs(lists, similar)
         else:
-            pairs, pivots = candidates(lists, nodes, MORE_PIVOTS ** max(turn - 1, 0), turn, similar)
+            per_list = MORE_PIVOTS ** max(turn - 1, 0)
+            most_pairs *= per_list
+            pairs, pivots = candidates(lists, nodes, per_list, turn, similar)
             lists = lists.join(pivots.select("key", F.col("pivot.node").alias("node")), ["key", "node"], "left_anti")
-        found = tables.stored(confirmed(tables.stored(pairs, "candidates"), texts, similar), "links")
+        pairs = tables.stored(pairs, "candidates", most_pairs)
+        found = tables.stored(confirmed(pairs, texts, similar), "links", pairs.count())
         if not found.isEmpty():
             joined = connected_components(found, is_stored=True)
             lists, named = _merged(lists, joined), _merged(named, joined)
         lists = _open_lists(lists)
-    named = tables.stored(named, "named-groups")
-    names = tables.stored(named.groupBy("component").agg(F.min("first_id").alias("component_id")), "group-names")
+    named = tables.stored(named, "named-groups", n_nodes)
+    names = tables.stored(named.groupBy("component").agg(F.min("first_id").alias("component_id")), "group-names", n_nodes)
     named = named.join(names, "component").select("node", "component_id")
-    joined = rows.join(tables.stored(named, "node-groups"), "node", "left")
+    joined = rows.join(tables.stored(named, "node-groups", n_nodes), "node", "left")
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     return joined.select("doc_id", "text_key", "n_shingles", own.alias("component_id"))
 
