@@ -3,6 +3,9 @@
 A document is toxic if at least one of its sentences is. Each sentence gets a probability from its words and
 their beginnings; a noisy-or combines them, ``1 - product(1 - p)``. The weights are fitted to
 document labels only, and afterwards point out the sentences that made a document toxic.
+
+Harmless sentences have a small chance too, and in a long text many of them would add up to a certainty. So what they
+show on average is learned as well, and twice that is taken off for each sentence.
 """
 
 from __future__ import annotations
@@ -36,10 +39,11 @@ def features_of(word: str) -> list[str]:
 
 @dataclass
 class SentenceScorer:
-    """Weights of words and stems, and the log-odds of a sentence without any of them."""
+    """Weights of words and stems, the log-odds of a sentence without any of them, and what a harmless sentence adds."""
 
     weights: dict[str, float]
     bias: float
+    background: float = 0.0
     known: dict[str, float] = field(default_factory=dict, repr=False)
 
     def _weight(self, word: str) -> float:
@@ -50,14 +54,18 @@ class SentenceScorer:
         return self.known[word]
 
     def score(self, text: str) -> tuple[float, list[tuple[int, int, float]]]:
-        """The document's probability, and the span and probability of each sentence at 0.5 or more."""
-        clean, found = 0.0, []
+        """The document's probability, and the span and probability of each sentence at 0.5 or more.
+
+        Texts that show no more than harmless ones are still ranked, below 0.1.
+        """
+        shown, sentences, found = 0.0, 0, []
         for m in SENTENCE.finditer(text):
             odds = self.bias + sum(map(self._weight, WORD.findall(m[0].lower())))
-            clean -= math.log1p(math.exp(min(odds, 30.0)))
+            shown += math.log1p(math.exp(min(odds, 30.0)))
+            sentences += 1
             if odds >= 0:
                 found.append((m.start(), m.end(), 1 / (1 + math.exp(-odds))))
-        return abs(math.expm1(clean)), found
+        return abs(math.expm1(-max(shown - 2 * self.background * sentences, -0.1 * math.expm1(-shown)))), found
 
 
 def fit(sample: list[tuple[str, int]], most_features: int = 3000, steps: int = 300, rate: float = 0.1, ridge: float = 1e-4) -> SentenceScorer:
@@ -100,7 +108,8 @@ def fit(sample: list[tuple[str, int]], most_features: int = 3000, steps: int = 3
         slope = np.append(np.bincount(col, pull[row], len(chosen)), pull.sum()) / len(truth) - ridge * np.append(theta[:-1], 0)
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         theta += rate * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-    return SentenceScorer({f: float(w) for f, w in zip(chosen, theta) if abs(w) > 1e-3}, float(theta[-1]))
+    background = -np.log1p(-np.minimum(p, 1 - 1e-12))[truth[doc_of] == 0]
+    return SentenceScorer({f: float(w) for f, w in zip(chosen, theta) if abs(w) > 1e-3}, float(theta[-1]), float(background.mean()) if len(background) else 0.0)
 
 
 def with_toxicity(docs: DataFrame, scorer: SentenceScorer, name: str = "toxicity") -> DataFrame:

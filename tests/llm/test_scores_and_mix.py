@@ -52,6 +52,16 @@ def test_toxic_sentences_are_found():
     assert scorer.score("") == (0.0, []) and scorer.score("fine day")[0] < 0.5
 
 
+def test_length_alone_is_not_toxic(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    docs, labels = tables.read(spark, folder, "documents").where("text IS NOT NULL"), tables.read(spark, folder, "labels")
+    scorer = toxicity.fit_on_labels(docs, labels)
+    texts = {y: [r.text for r in docs.join(labels.where(F.col("toxic") == y), "doc_id").select("text").collect()] for y in (0, 1)}
+    harmless = "\n".join(texts[0] * 5)
+    worst = max(texts[1], key=lambda t: scorer.score(t)[0])
+    assert scorer.score(harmless)[0] < 0.5 <= scorer.score(f"{harmless}\n{worst}")[0]
+
+
 def test_scorers_without_labels(spark):
     docs = spark.createDataFrame([(1, None), (2, "text")], "doc_id long, text string")
     labels = spark.createDataFrame([(None, 1), (1, None), (2, 7)], "doc_id long, toxic int")
