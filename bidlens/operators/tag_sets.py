@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from bidlens.session import stored
@@ -29,20 +34,78 @@ def audience_overlap(profiles: DataFrame) -> DataFrame:
     return named.select("tag_a", "tag_b", "users_a", "users_b", "shared_users")
 
 
+class ClosedSet(NamedTuple):
+    """Tags that no further tag accompanies on all their events.
+
+    ``near`` holds the other tags that are frequent together with the set. Only those above ``last`` extend it, so no set is found twice.
+    """
+
+    tags: frozenset[int]
+    events: int
+    near: list[int]
+    last: int
+
+
+def _tags_beside(sets: list[ClosedSet], n_tags: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts, for each of ``sets`` and two tags near it, the events of a partition that have them all."""
+    wanted = [(sorted(s.tags), s.near, [tag for tag in s.near if tag > s.last]) for s in sets]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [np.zeros((len(added), len(near)), np.int64) for _, near, added in wanted]
+        for batch in batches:
+            tags = batch.column("tags")
+            has = np.zeros((n_tags, len(tags)), bool)
+            has[tags.flatten().to_numpy(), np.repeat(np.arange(len(tags)), tags.value_lengths().to_numpy())] = True
+            for counts, (inside, near, added) in zip(found, wanted):
+                events = np.flatnonzero(np.logical_and.reduce(has[inside], axis=0)) if inside else slice(None)
+                beside = has[near][:, events].astype(np.float32)  # exact: a batch has far fewer than 2^24 events
+                counts += (beside[-len(added) :] @ beside.T).astype(np.int64)
+        for i, (counts, (_, near, added)) in enumerate(zip(found, wanted)):
+            row, column = counts.nonzero()
+            columns = [np.full(len(row), i), np.array(added)[row], np.array(near)[column], counts[row, column]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["set", "tag", "other", "n"])
+
+    return count
+
+
+def _larger_sets(sets: list[ClosedSet], counted: list[Row], least: float) -> list[ClosedSet]:
+    """The closed sets that come from adding one tag to each of ``sets``, and all tags that are always with it."""
+    beside: dict[tuple[int, int], dict[int, int]] = defaultdict(dict)
+    for i, tag, other, n in counted:
+        beside[i, tag][other] = n
+    larger = []
+    for (i, tag), counts in beside.items():
+        events = counts[tag]
+        always = [other for other, n in counts.items() if n == events]
+        if events >= least and min(always) == tag:  # otherwise the lowest of these tags leads to the same set
+            near = sorted(other for other, n in counts.items() if least <= n < events)
+            larger.append(ClosedSet(sets[i].tags.union(always), events, near, tag))
+    return larger
+
+
 def frequent_tag_sets(event_tags: DataFrame, events: int, percent: int = FREQUENT_PERCENT) -> DataFrame:
     """``tags, events`` for each set of two or more tags that at least ``percent`` of all ``events`` have, unless a further tag is on all of those.
 
     ``event_tags`` has one row for each event and distinct tag. Only tags that are frequent alone can be in a frequent set; there are at
     most ``100 / percent`` times as many as tags on an average event, so the others are dropped before events are put together.
+
+    Sets grow by one tag in each pass over the events, and take in at once every tag that is always with them. So many tags that
+    occur only together make one set instead of all their combinations. The driver holds the sets found, whose number
+    depends on the share asked for and not on the number of events.
     """
+    spark = event_tags.sparkSession
     event_tags = stored(event_tags, "tags-of-events")
-    single = event_tags.groupBy("tag").agg(F.count("*").alias("n")).where(F.col("n") * 100 >= percent * events).select("tag")
-    sets = event_tags.join(single, "tag", "left_semi").groupBy("event").agg(F.collect_list("tag").alias("tags")).select("tags")
-    # The miner's share is a rounded number, so it is asked for slightly more and the exact rule follows.
-    share = percent / 100 * (1 - 1e-9) * events / max(sets.count(), 1)
-    partitions = int(event_tags.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    miner = FPGrowth(itemsCol="tags", minSupport=min(share, 1.0), numPartitions=partitions)
-    found = miner.fit(sets).freqItemsets.where(F.col("freq") * 100 >= percent * events)
-    found = stored(found.select(F.array_sort("items").alias("tags"), F.col("freq").alias("events")), "frequent-tag-sets")
-    smaller = found.select(F.explode(F.transform("tags", lambda tag: F.array_remove("tags", tag))).alias("tags"), "events")
-    return found.where(F.size("tags") > 1).join(smaller, ["tags", "events"], "left_anti").select("tags", "events")
+    least = percent * events / 100
+    single = event_tags.groupBy("tag").agg(F.count("*").alias("n")).where(F.col("n") * 100 >= percent * events)
+    names = sorted(row["tag"] for row in single.select("tag").collect())
+    numbers = F.broadcast(spark.createDataFrame(list(enumerate(names)), "number int, tag string"))
+    coded = event_tags.join(numbers, "tag").groupBy("event").agg(F.collect_list("number").alias("tags")).select("tags")
+    coded = stored(coded, "frequent-tags-of-events")
+    found: list[ClosedSet] = []
+    grown = [ClosedSet(frozenset(), events, list(range(len(names))), -1)]
+    while grown := [s for s in grown if s.near and s.near[-1] > s.last]:
+        counted = coded.mapInArrow(_tags_beside(grown, len(names)), "set long, tag long, other long, n long")
+        grown = _larger_sets(grown, counted.groupBy("set", "tag", "other").agg(F.sum("n")).collect(), least)
+        found += grown
+    rows = [([names[tag] for tag in sorted(s.tags)], s.events) for s in found if len(s.tags) > 1]
+    return spark.createDataFrame(rows, "tags array<string>, events long")

@@ -47,3 +47,10 @@ def test_small_and_empty_inputs(spark):
     assert tag_sets.frequent_tag_sets(rows.where("false"), 0).count() == 0
     profiles = spark.createDataFrame([("u", "b"), ("u", "a"), ("v", "a"), ("w", "c")], "user_key string, tag string")
     assert [tuple(r) for r in tag_sets.audience_overlap(profiles).collect()] == [("a", "b", 2, 1, 1)]
+
+
+def test_many_tags_that_only_occur_together_make_one_set(spark):
+    together = [(event, f"t{i:02}") for event in range(4) for i in range(40)]
+    rows = spark.createDataFrame([*together, (4, "t00"), (4, "t39"), (5, "t39")], "event long, tag string")
+    want = [([f"t{i:02}" for i in range(40)], 4), (["t00", "t39"], 5)]
+    assert sorted(map(tuple, tag_sets.frequent_tag_sets(rows, 6).collect()), key=lambda r: r[1]) == want
