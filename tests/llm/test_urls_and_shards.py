@@ -53,6 +53,39 @@ def test_shards_are_equal_and_slots_have_no_gaps(spark):
     assert sharding.reshard(items.limit(0), 4).count() == 0
 
 
+def test_blocks_follow_the_cheapest_transfers():
+    blocks = [(i, k, 1 + (k * 37 + i) % 50) for i, n in enumerate([900, 40, 0, 300, 10]) for k in range(n)]
+    old = [sum(size for i, _, size in blocks if i == shard) for shard in range(5)]
+    sent = Counter()
+    for (i, _, size), j in zip(blocks, sharding.place_blocks(blocks, 5)):
+        sent[i, j] += size
+    flow = sharding.cheapest_transfers(old, [sum(old) / 5] * 5)
+    assert all(abs(sent[pair] - flow.get(pair, 0)) <= 50 for pair in {*sent, *flow})
+
+
+def test_changed_shards_are_written_and_hold_every_document(spark, tmp_path):
+    texts = [None, "", "é ü", *["word " * (i % 40) for i in range(500)]]
+    docs = spark.createDataFrame([(i, t, "web" if i % 5 else None) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    before = spark.conf.get("bidlens.output.dir")
+    spark.conf.set("bidlens.output.dir", str(tmp_path / "out"))
+    try:
+        rows = sharding.equal_byte_shards(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("bidlens.output.dir", before)
+    (folder,) = (tmp_path / "out" / "document-shards").iterdir()
+    stored = spark.read.parquet(str(folder)).collect()
+    assert {(r.doc_id, r.text, r.shard, r.slot) for r in stored} == {(r.doc_id, texts[r.doc_id], r.shard, r.slot) for r in rows}
+    assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
+
+
+def test_unchanged_shards_keep_their_files(spark, tmp_path):
+    rows = [(1, "a", 0, 0), (2, "b", 0, 1), (3, "c", 2, 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, old_shard int, shard int")
+    assert sorted(map(tuple, sharding.write_changed_shards(docs, str(tmp_path / "new")).select(docs.columns).collect())) == rows
+    assert {f.name for f in (tmp_path / "new").glob("shard=*")} == {"shard=0", "shard=1"}
+
+
 @pytest.mark.parametrize("sizes", [[], [1], [4096], [4000, 100, 96, 3, 3, 250], [7] * 1000])
 def test_best_fit_places_each_item_once(sizes):
     bins = packing.best_fit(sizes, packing.LENGTH_COSTS)
