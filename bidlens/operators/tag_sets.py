@@ -15,20 +15,36 @@ from bidlens.session import stored
 
 #: A set of tags is frequent if this percentage of all events has all of them.
 FREQUENT_PERCENT = 1
+#: Pairs of tags that one task makes and counts, about 70 bytes of memory each.
+PAIRS_PER_TASK = 4_000_000
+
+
+def _tag_pairs(coded: DataFrame, per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """``number, other`` for every two tags of a user, the lower one first, from a stored table ``user_key, number``.
+
+    A few tags make many pairs, so tasks are cut by the pairs they will make. A user with more than ``per_task`` is spread over several.
+    """
+    n = F.col("n")
+    users = stored(coded.groupBy("user_key").agg(F.count("*").alias("n")), "tags-of-users")
+    tasks = (users.agg(F.sum(n * (n - 1) / 2)).first()[0] or 0) // per_task + 1
+    hot = users.select("user_key", F.ceil(n * (n - 1) / 2 / per_task).cast("int").alias("pieces")).where("pieces > 1")
+    rows = coded.join(hot, "user_key", "left").withColumn("pieces", F.coalesce("pieces", F.lit(1)))
+    lower = rows.select("user_key", "number", F.pmod(F.xxhash64("number"), "pieces").cast("int").alias("piece"))
+    other = rows.select("user_key", F.col("number").alias("other"), F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"))
+    lower, other = (side.repartition(int(tasks), "user_key", "piece") for side in (lower, other))
+    return lower.join(other, ["user_key", "piece"]).where("number < other").select("number", "other")
 
 
 def audience_overlap(profiles: DataFrame) -> DataFrame:
     """``tag_a, tag_b, users_a, users_b, shared_users`` for every pair of tags that share a user; ``tag_a`` comes first in code-point order.
 
     ``profiles`` has one row for each user and tag. Tags are numbered in order, so pairs are counted as two numbers and named afterwards.
-    Both sides are stored tables, whose hot users Spark splits when it joins them.
     """
     members = stored(profiles.select("user_key", "tag"), "tag-members")
     sizes = members.groupBy("tag").agg(F.count("*").alias("users")).orderBy("tag").withColumn("number", F.monotonically_increasing_id())
     sizes = stored(sizes, "numbered-tags")
     coded = stored(members.join(sizes, "tag").select("user_key", "number"), "numbered-members")
-    other = coded.select("user_key", F.col("number").alias("other"))
-    pairs = coded.join(other, "user_key").where("number < other").groupBy("number", "other").agg(F.count("*").alias("shared_users"))
+    pairs = _tag_pairs(coded).groupBy("number", "other").agg(F.count("*").alias("shared_users"))
     side = lambda name, number: sizes.select(F.col("tag").alias(f"tag_{name}"), F.col("users").alias(f"users_{name}"), F.col("number").alias(number))
     named = pairs.join(side("a", "number"), "number").join(side("b", "other"), "other")
     return named.select("tag_a", "tag_b", "users_a", "users_b", "shared_users")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections import Counter
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from bidlens.operators import tag_sets, tags
 from bidlens.operators.identity import identified_events
 from bidlens.sources import side_inputs, tables
@@ -54,3 +56,11 @@ def test_many_tags_that_only_occur_together_make_one_set(spark):
     rows = spark.createDataFrame([*together, (4, "t00"), (4, "t39"), (5, "t39")], "event long, tag string")
     want = [([f"t{i:02}" for i in range(40)], 4), (["t00", "t39"], 5)]
     assert sorted(map(tuple, tag_sets.frequent_tag_sets(rows, 6).collect()), key=lambda r: r[1]) == want
+
+
+def test_pairs_of_a_user_with_many_tags_are_spread_over_tasks(spark):
+    tags_of = {"hot": range(200), **{f"u{i}": range(i, i + 20) for i in range(100)}}
+    coded = spark.createDataFrame([(user, n) for user, numbers in tags_of.items() for n in numbers], "user_key string, number long")
+    pairs = tag_sets._tag_pairs(coded, per_task=2000).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((p.number, p.other) for p in pairs) == Counter(pair for numbers in tags_of.values() for pair in combinations(numbers, 2))
+    assert max(Counter(p.task for p in pairs).values()) < 10_000
