@@ -97,17 +97,19 @@ class WordTokenizer:
         words = (data.lower() if self._ignores_case else data).split()
         if len(self._ids) > REMEMBERED_WORDS:
             self._ids.clear()
-        new = set(words).difference(self._ids)
-        ended = [w for w in new if w[-1] in PUNCTUATION and w[-2:-1].isalnum()]
-        parts = new.difference(ended).union([w[:-1] for w in ended], [w[-1:] for w in ended])
-        self._remember(parts.difference(self._ids))
-        for word in ended:
-            self._ids[word] = self._ids[word[:-1]] + self._ids[word[-1:]]
-        ids = b"".join([self._ids[w] for w in words])
-        for word in new | parts:
-            if len(word) > REMEMBERED_BYTES:
-                del self._ids[word]
-        return ids
+        found = list(map(self._ids.get, words))
+        new = {word for word, ids in zip(words, found) if ids is None}
+        if new:
+            ended = [w for w in new if w[-1] in PUNCTUATION and w[-2:-1].isalnum()]
+            parts = new.difference(ended).union([w[:-1] for w in ended], [w[-1:] for w in ended])
+            self._remember(parts.difference(self._ids))
+            for word in ended:
+                self._ids[word] = self._ids[word[:-1]] + self._ids[word[-1:]]
+            found = [self._ids[word] if ids is None else ids for word, ids in zip(words, found)]
+            for word in new | parts:
+                if len(word) > REMEMBERED_BYTES:
+                    del self._ids[word]
+        return b"".join(found)
 
 
 def worker_tokenizer(file: str, run: str) -> WordTokenizer:
