op13_periodic_runs: cut and hash each text once

Symptom: the search for periodic runs takes 340 JVM CPU seconds a GB, most of them before any run is looked for.
Evidence: the filter on texts of fewer than 12 words was pushed below the column of word hashes, so the optimized plan cut and hashed every text once for the filter and again for the tiles, and built the text itself twice.
Fix: short texts give no tiles inside the same expression instead of in a filter of their own.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 854 -> 750 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 56 -> 44 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 6078 -> 4536 s, shuffle 6.73 -> 6.73 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 127 -> 84 s, peak JVM execution memory of a task 111 -> 111 MB; with hot keys, at 0.6 GB of input CPU 588 -> 485 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 37 -> 34 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -131,7 +131,7 @@ def tiles(docs: DataFrame) -> DataFrame:
     Words are 64-bit hashes. Tile length grows with its longest period, so the tiles of one octave hold each word once or twice.
     """
     words = F.transform(F.regexp_extract_all("text", F.lit(tables.WORD), F.lit(0)), lambda w: F.xxhash64(w))
-    coded = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), words.alias("words")).where(F.size("words") >= LEAST_WORDS)
+    coded = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), words.alias("words"))
     octaves = F.when(F.size("words") < 2 * SHORT_PERIODS, 0).otherwise(F.floor(F.log2(F.size("words") / SHORT_PERIODS)) + 1).cast("int")
     longest = F.transform(F.sequence(F.lit(0), octaves), lambda o: (SHORT_PERIODS * F.pow(F.lit(2), o)).cast("int"))
 
@@ -153,7 +153,8 @@ def tiles(docs: DataFrame) -> DataFrame:
 
         return F.transform(starts, tile)
 
-    return coded.select(*DOC, F.inline(F.flatten(F.transform(longest, of_octave))))
+    # As a filter, the condition would move below the words and cut and hash every text a second time.
+    return coded.select(*DOC, F.inline(F.when(F.size("words") >= LEAST_WORDS, F.flatten(F.transform(longest, of_octave)))))
 
 
 def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

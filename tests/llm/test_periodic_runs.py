@@ -71,3 +71,10 @@ def test_report_names_the_longest_run(spark):
     sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
     assert tuple(first) == (1, 2, 1, 16, 2, 8000, sha("1,16,2\n18,16,1\n"), sha("x a b y c z"))
     assert tuple(second) == (2, 0, None, None, None, None, sha(""), sha("no run here"))
+
+
+def test_each_text_is_cut_into_words_once(spark):
+    docs = spark.range(30).selectExpr("id AS doc_id", "repeat('a ', int(id)) AS text")
+    tiles = periodic_runs.tiles(docs)
+    assert tiles._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+    assert sorted(r["doc_id"] for r in tiles.collect()) == list(range(periodic_runs.LEAST_WORDS, 30))
