op13_periodic_runs: sort out explained repeats as arrays

Symptom: the search for periodic runs takes 268 Python CPU seconds a GB.
Evidence: a profile of 5,876 texts shows half a million places that repeat with some period, each compared in a Python loop with the stretches already found, and array set-up for period ranges without any repeat.
Fix: places that a known shorter period explains are masked out with NumPy, and a range without repeats ends at once. The stretches found are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 854 -> 750 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 56 -> 44 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 6078 -> 4536 s, shuffle 6.73 -> 6.73 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 127 -> 84 s, peak JVM execution memory of a task 111 -> 111 MB; with hot keys, at 0.6 GB of input CPU 588 -> 485 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 37 -> 34 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -75,15 +75,21 @@ def _agreeing(words: np.ndarray, stretches: _Stretches, places: range, periods:
     if len(words) < step + periods.start or not places:
         return []
     hashes = stretches.of(step)
-    at = np.array(places)
+    at = np.arange(places.start, places.stop, places.step)
     at = at[at + periods.start < len(hashes)]
     padded = np.concatenate([hashes, np.zeros(periods.stop, np.uint64)])
-    found = []
     rows, columns = np.nonzero(padded[at[:, None] + np.arange(periods.start, periods.stop)] == hashes[at][:, None])
+    if not len(rows):
+        return []
+    seen_from, distance = at[rows], columns + periods.start
+    unexplained = seen_from + distance < len(hashes)
+    for p, start, end in known:
+        if end + p - start >= periods.start:  # a shorter one holds no place together with the words a period on
+            unexplained &= (distance % p != 0) | (seen_from < start) | (seen_from + distance > end + p)
     hits: dict[int, list[int]] = {}
-    for place, period in zip(at[rows].tolist(), (columns + periods.start).tolist()):
-        if place + period < len(hashes) and not any(period % p == 0 and start <= place and place + period <= end + p for p, start, end in known):
-            hits.setdefault(place, []).append(period)
+    for place, period in zip(seen_from[unexplained].tolist(), distance[unexplained].tolist()):
+        hits.setdefault(place, []).append(period)
+    found = []
     for place, its_periods in hits.items():
         forward = z_function(words[place : place + periods.stop + 2 * step].tolist())
         before = words[max(place - step, 0) : place][::-1].tolist()
